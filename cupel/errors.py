@@ -41,3 +41,7 @@ class UpdateFailed(CupelError):
     def by_rules_alone(self) -> bool:
         """Whether every failure was a broken critical rule, rather than a fault of the job or its storage."""
         return bool(self.causes) and all(isinstance(cause, FatalRows) for cause in self.causes.values())
+
+
+class ChecksFailed(CupelError):
+    """A report holds at least one failed check."""

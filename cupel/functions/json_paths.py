@@ -16,20 +16,16 @@ def parse_document(text: Column | str) -> Column:
 
 
 def string_at(document: Column | str, path: str = "$") -> Column:
-    """The JSON string at ``path`` of a variant."""
-    return _typed(document, path, "STRING")
+    """The JSON string at ``path`` of a variant. Every JSON value converts to a string, but only a string to binary."""
+    return F.try_variant_get(document, path, "binary").cast("string")
 
 
 def integer_at(document: Column | str, path: str = "$") -> Column:
     """The JSON integer at ``path`` of a variant, if it fits 64 bits."""
-    return _typed(document, path, "BIGINT")
+    found_type = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    return F.when(found_type == "BIGINT", F.try_variant_get(document, path, "bigint"))
 
 
 def items_at(document: Column | str, path: str = "$") -> Column:
     """The JSON list at ``path`` of a variant, as an array of variants."""
     return F.try_variant_get(document, path, "array<variant>")
-
-
-def _typed(document: Column | str, path: str, sql_type: str) -> Column:
-    found_type = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(found_type == sql_type, F.try_variant_get(document, path, sql_type))

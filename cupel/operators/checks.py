@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.errors import MissingTable
+from cupel.errors import ChecksFailed, MissingTable
 from cupel.operators.frames import small_frame, stack
 from cupel.parallel import in_parallel
 from cupel.sources.tables import Namespace
@@ -31,6 +31,14 @@ def attempt(subject: str, measure: Callable[[], T]) -> T | None:
         return None
 
 
+def require(report: DataFrame, condition: str) -> None:
+    """Raise :class:`~cupel.errors.ChecksFailed` unless every row of a report meets an SQL condition."""
+    failing = report.where(f"({condition}) IS NOT TRUE")
+    failures, example = failing.agg(F.count("*"), F.min(F.to_json(F.struct("*")))).first()
+    if failures:
+        raise ChecksFailed(f"{failures} check(s) failed, for example {example}")
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each table, as one query."""
     return stack("table_name", {name: df.agg(F.count("*").alias("row_count")) for name, df in tables.items()})

@@ -38,22 +38,21 @@ def k_means(
 ) -> DataFrame:
     """Improve the grouping in ``group``, numbered 0 to k - 1, by Lloyd's algorithm. Equal points end up together.
 
-    Each pass is one scan of ``points``, which should be a stored table, and returns at most k² rows of sums. It stops
-    once a pass moves no more than the share ``tolerance`` of the points. A group that runs empty restarts at the point
-    farthest from all centers.
+    Each pass is one scan of ``points``, which should be a stored table, and returns k rows of sums. The search ends
+    with a grouping in which at most the share ``tolerance`` of the points lie nearer to another group's mean than to
+    their own. A group that runs empty restarts at the point farthest from all centers.
     """
-    assignment = F.col(group)
-    centers, _ = _regroup(points, features, assignment, assignment)
-    if not centers:
-        return points
-    for _ in range(max_passes):
-        centers = _refilled(points, features, centers, k)
-        previous, assignment = assignment, _nearest(features, centers)["center"]
-        means, moved = _regroup(points, features, previous, assignment)
-        if moved <= tolerance and len(means) == len(centers):
+    grouping = F.col(group)
+    means, _ = _regroup(points, features, grouping, grouping)
+    for passes in range(max_passes if means else 0):
+        centers = _refilled(points, features, means, k)
+        nearest = _nearest(features, centers)["center"]
+        next_means, moved = _regroup(points, features, grouping, nearest)
+        # The given grouping may part equal points, so it is never the result.
+        if passes > 0 and moved <= tolerance and centers == means:
             break
-        centers = means
-    return points.withColumn(group, assignment)
+        grouping, means = nearest, next_means
+    return points.withColumn(group, grouping)
 
 
 def _regroup(points: DataFrame, features: Sequence[str], before: Column, after: Column) -> tuple[Centers, float]:

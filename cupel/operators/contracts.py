@@ -19,6 +19,7 @@ from cupel.parallel import in_parallel
 
 _COMPARISONS = {">": operator.gt, "=": operator.eq, "<": operator.lt}
 _EXPECTATION = re.compile(r"\s*([>=<])\s*(-?[0-9]+)\s*")
+_FINDING = "column_name string, declared_type string, actual_type string, null_rows bigint, nullable boolean"
 _REPORT = "check_name string, actual bigint, expected string, passed boolean"
 
 
@@ -85,7 +86,7 @@ def check_columns(df: DataFrame, contract: Contract) -> DataFrame:
 
 
 def check_rules(df: DataFrame, contract: Contract) -> DataFrame:
-    """Each count rule's figure and verdict. A rule that cannot run has no figure and fails, without harm to the rest."""
+    """Each count rule's figure and verdict. A rule that cannot run has no figure and fails; the others still run."""
     conditions = [rule for rule in contract.rules if rule.sql is None]
     together = attempt(contract.table, partial(_count_rows, df, conditions)) if conditions else None
     figures = dict(zip(conditions, together, strict=True)) if together else {}
@@ -108,24 +109,18 @@ def check_types(df: DataFrame, contract: Contract) -> DataFrame:
     stored_types = {field.name: field.dataType.typeName() for field in df.schema}
 
     def findings(column: ContractColumn) -> Column:
-        nulls = F.count_if(named(column.name).isNull()) if column.name in stored_types else F.lit(None).cast("bigint")
-        return F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.lit(column.type).alias("declared_type"),
-            F.lit(stored_types.get(column.name)).cast("string").alias("actual_type"),
-            nulls.alias("null_rows"),
-            F.lit(not column.nullable).alias("required"),
-        )
+        nulls = F.count_if(named(column.name).isNull()) if column.name in stored_types else None
+        return F.struct(*map(F.lit, (column.name, column.type, stored_types.get(column.name), nulls, column.nullable)))
 
     status = (
         F.when(F.isnull("actual_type"), "missing")
         .when(F.expr("actual_type <> declared_type"), "wrong_type")
-        .when(F.expr("required AND null_rows > 0"), "has_nulls")
+        .when(F.expr("null_rows > 0 AND NOT nullable"), "has_nulls")
         .otherwise("ok")
     )
-    columns = df.agg(F.array(*map(findings, contract.columns)).alias("columns"))
+    columns = df.agg(F.array(*map(findings, contract.columns)).cast(f"array<struct<{_FINDING}>>").alias("columns"))
     listed = columns.select(F.lit(contract.table).alias("table_name"), F.inline("columns"))
-    return listed.withColumn("status", status).drop("required")
+    return listed.withColumn("status", status).drop("nullable")
 
 
 def _count_rows(df: DataFrame, rules: Sequence[CountRule]) -> Sequence[int]:

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cupel.errors import CupelError
 from cupel.operators.rescue import RESCUED, parse_with_rescue
-from cupel.sources.declared_csv import INGESTED_AT, SOURCE_FILE
+from cupel.sources.declared_csv import INGESTED_AT, LANDED_AT, SOURCE_FILE
 from cupel.sources.folders import Folder
-from cupel.sources.headed_csv import LANDED_AT, HeadedFiles, header_names
+from cupel.sources.headed_csv import HeadedFiles, header_names
 from cupel.sources.tables import BATCH
 
+# As many columns as Spark's own CSV reader takes. More can only mean that files are arriving without headers.
+MAX_COLUMNS = 20_480
+
 _RESERVED = (RESCUED, SOURCE_FILE, INGESTED_AT, LANDED_AT, BATCH, "_metadata")
 _FILE = "schema.json"
 
@@ -53,10 +57,14 @@ class FeedSchema:
             .where(~F.col("column_name").isin(*self.columns))
             .groupBy("column_name")
             .agg(F.min(F.struct("landed_at", "file_name", "position")).alias("first_seen"))
+            .orderBy("first_seen")
+            .take(MAX_COLUMNS + 1)
         )
+        if len(self.columns) + len(new_names) > MAX_COLUMNS:
+            raise CupelError(f"the headers would widen the feed beyond {MAX_COLUMNS} columns")
         columns = dict(self.columns)
         taken = {*_RESERVED, *(field.name.lower() for field in columns.values())}
-        for header, _ in sorted(new_names.collect(), key=lambda row: row.first_seen):
+        for header, _ in new_names:
             spellings = chain([header], (f"{header}_{number}" for number in count(2)))
             name = next(spelling for spelling in spellings if spelling.lower() not in taken)
             columns[header] = StructField(name, StringType())

@@ -1,4 +1,4 @@
-"""Graph problems as repeated joins. Both need a number of passes that grows only with the logarithm of a chain's length.
+"""Graph problems as repeated joins, in a number of passes that grows only with the logarithm of a chain's length.
 
 Every pass is stored in the shared scratch folder, so plans stay short and a lost executor costs one pass at most.
 """

@@ -58,8 +58,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
         .orderBy(F.desc("_ways"))
         .limit(_MAX_HOT_KEYS)
     )
+    # Without the hints, Spark might still broadcast the lookup, going by its compressed size.
     if not hot.rows:
-        return facts.join(lookup, list(keys), how)
+        return facts.join(lookup.hint("merge"), list(keys), how)
 
     def with_ways(df: DataFrame) -> DataFrame:
         marked = df.withColumn("_key_hash", key_hash).join(F.broadcast(hot.frame), "_key_hash", "left")
@@ -68,4 +69,4 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     # Unlike a hash of the row, the partition splits exact copies; unlike a random number, it is the same on a retry.
     spread = with_ways(facts).withColumn("_salt", F.pmod(F.spark_partition_id(), "_ways")).drop("_ways")
     copies = with_ways(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))).drop("_ways")
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

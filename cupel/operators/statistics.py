@@ -35,21 +35,17 @@ def column_profile(df: DataFrame) -> DataFrame:
     return df.agg(F.array(*map(profile, df.schema)).alias("columns")).select(F.inline("columns"))
 
 
-def heavy_keys(df: DataFrame, key: str, one_in: int) -> DataFrame:
+def heavy_keys(df: DataFrame, key: str, one_in: int = 500) -> DataFrame:
     """The values of ``key`` that stand on at least one in ``one_in`` of the rows that have one, exactly counted."""
     counts = df.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("row_count"))
-    with_total = counts.withColumn("total_rows", df.agg(F.count(key)).scalar())
+    with_total = counts.withColumn("total_rows", counts.agg(F.sum("row_count")).scalar())
     return with_total.where(F.col("row_count") * one_in >= F.col("total_rows"))
 
 
 def approximate_percentiles(df: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
     """Per key and ``percentile``, one of the key's values whose rank is off by about a ten-thousandth at most."""
-    fractions = [percent / 100 for percent in percents]
-    sketched = (
-        df.where(F.isnotnull(value))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("row_count"), F.percentile_approx(value, fractions, _PERCENTILE_ACCURACY).alias("found"))
-    )
+    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], _PERCENTILE_ACCURACY).alias("found")
+    sketched = df.where(F.isnotnull(value)).groupBy(*keys).agg(F.count("*").alias("row_count"), estimates)
     listed = F.explode(F.map_from_arrays(F.lit(list(percents)), "found")).alias("percentile", value)
     return sketched.select(*keys, "row_count", listed)
 
@@ -91,9 +87,8 @@ def distribution_shift(df: DataFrame, period: str, following: Column, value: str
     )
 
     def gap(window: WindowSpec) -> dict[str, Column]:
-        now, before = (
-            F.try_divide(F.sum(side).over(so_far(window)), F.sum(side).over(whole(window))) for side in ("now", "before")
-        )
+        sums = (F.sum("now"), F.sum("before"))
+        now, before = (F.try_divide(rows.over(so_far(window)), rows.over(whole(window))) for rows in sums)
         return {"gap": F.abs(now - before)}
 
     return (

@@ -35,7 +35,8 @@ def suggest_rules(df: DataFrame, identifiers: Collection[str] = (), support: flo
 
     ``identifiers`` get no range, since new ones would soon leave it.
     """
-    profile, usual = in_parallel(df.sparkSession, [df.agg(*map(_profile, df.schema)).first, lambda: _usual_texts(df)])
+    profiles = df.agg(*(_profile(field, with_range=field.name not in identifiers) for field in df.schema))
+    profile, usual = in_parallel(df.sparkSession, [profiles.first, lambda: _usual_texts(df)])
     rules = []
     for field, seen in zip(df.schema, profile, strict=True):
         if not seen.filled:
@@ -44,7 +45,7 @@ def suggest_rules(df: DataFrame, identifiers: Collection[str] = (), support: flo
         if seen.filled >= support * seen.rows:
             rules.append(Rule(f"{field.name}_not_null", f"{column} IS NOT NULL"))
         if isinstance(field.dataType, NumericType):
-            conditions = _number_conditions(column, seen, needed, with_range=field.name not in identifiers)
+            conditions = _number_conditions(column, seen, needed)
         elif isinstance(field.dataType, StringType):
             conditions = _text_conditions(column, seen, needed, [row for row in usual if row.column == field.name])
         else:
@@ -67,7 +68,7 @@ def describe_rules(df: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
-def _profile(field: StructField) -> Column:
+def _profile(field: StructField, with_range: bool) -> Column:
     column = quoted(field.name)
     figures = ["count(*) AS rows", f"count({column}) AS filled"]
     if isinstance(field.dataType, NumericType):
@@ -75,7 +76,7 @@ def _profile(field: StructField) -> Column:
         figures += [
             f"count_if({column} > 0) AS positive",
             f"count_if({column} >= 0) AS non_negative",
-            f"percentile_approx({finite}, array({TAIL}, {1 - TAIL})) AS bounds",
+            f"percentile_approx({finite}, array({TAIL}, {1 - TAIL})) AS bounds" if with_range else "NULL AS bounds",
         ]
     elif isinstance(field.dataType, StringType):
         figures += [
@@ -109,12 +110,12 @@ def _usual_texts(df: DataFrame) -> list[Row]:
     return sorted(commonest.collect(), key=lambda row: row.place)
 
 
-def _number_conditions(column: str, seen: Row, needed: float, with_range: bool) -> Iterator[tuple[str, str]]:
+def _number_conditions(column: str, seen: Row, needed: float) -> Iterator[tuple[str, str]]:
     if seen.positive >= needed:
         yield "positive", f"{column} > 0"
     elif seen.non_negative >= needed:
         yield "non_negative", f"{column} >= 0"
-    if with_range and seen.bounds:
+    if seen.bounds:
         yield "in_range", f"{column} BETWEEN {seen.bounds[0]} AND {seen.bounds[1]}"
 
 

@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cupel.operators.frames import union_all
+from cupel.operators.frames import computed_once, union_all
 from cupel.session import slice_rows
 from cupel.sources.scratch import store
 
@@ -149,12 +149,12 @@ def _with_slices(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
     """Number each row of a large key by a binary search in the key's cut points; other rows get a null slice."""
-    located = df.withColumn(_KEY_HASH, _key_hash(keys)).join(F.broadcast(cuts), _KEY_HASH, "left")
-    located = located.withColumns({"_point": F.struct(*order), _SLICE: F.when(F.isnotnull("_cuts"), 0)})
+    located = computed_once(df, {_KEY_HASH: _key_hash(keys)}).join(F.broadcast(cuts), _KEY_HASH, "left")
+    located = located.withColumns({"_point": F.struct(*order), "_passed": F.when(F.isnotnull("_cuts"), 0)})
     for power in reversed(range(most_cuts.bit_length())):
-        further = f"{_SLICE} + {2**power}"
-        located = located.withColumn(_SLICE, F.expr(f"if(get(_cuts, {further} - 1) <= _point, {further}, {_SLICE})"))
-    return located.drop(_KEY_HASH, "_cuts", "_point")
+        further = f"_passed + {2**power}"
+        located = located.withColumn("_passed", F.expr(f"if(get(_cuts, {further} - 1) <= _point, {further}, _passed)"))
+    return computed_once(located, {_SLICE: F.col("_passed")}).drop(_KEY_HASH, "_cuts", "_point", "_passed")
 
 
 def _nearest_rows(large: DataFrame, keys: Sequence[str], order: Sequence[str], side: int, reach: int) -> DataFrame:

@@ -13,8 +13,15 @@ from cupel.operators.frames import stack
 from cupel.operators.joins import lookup_join
 from cupel.operators.statistics import approximate_percentiles, exact_percentiles
 from cupel.operators.windows import so_far
-from cupel.plans.reconciliation import GRAND_TOTAL_TYPE
-from cupel.plans.retail import CUSTOMER_CHANGES, REGION_CITIES, UNKNOWN_REGION, region_of
+from cupel.plans.retail import (
+    CUSTOMER_CHANGES,
+    GRAND_TOTAL_TYPE,
+    REGION_CITIES,
+    UNKNOWN_REGION,
+    order_totals,
+    region_of,
+    with_zero_totals,
+)
 from cupel.sources.scratch import store
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -53,8 +60,8 @@ def amount_outliers(silver_orders: DataFrame, factor: int = 20, least_orders: in
     )
 
 
-def segment_customers(totals: DataFrame, segments: int = 5) -> DataFrame:
-    """Add a ``segment`` to one row per customer, by k-means on the logarithms of order count and total amount.
+def segment_customers(silver_customers: DataFrame, silver_orders: DataFrame, segments: int = 5) -> DataFrame:
+    """Each customer id with its totals and a ``segment``, by k-means on the logarithms of order count and total amount.
 
     The search starts from equal groups by total amount, the split that an analyst would make by hand.
     """
@@ -62,6 +69,8 @@ def segment_customers(totals: DataFrame, segments: int = 5) -> DataFrame:
         "frequency": F.log1p("order_count"),
         "spend": F.log1p(F.greatest(F.col("total_amount").cast("double"), F.lit(0.0))),
     }
+    ids = silver_customers.select("customer_id").distinct()
+    totals = with_zero_totals(ids.join(order_totals(silver_orders), "customer_id", "left"))
     started = store(equal_groups(totals, ["total_amount", "customer_id"], segments, "segment")).frame
     return k_means(standardize(started, features), list(features), "segment", segments).drop(*features)
 
@@ -71,7 +80,8 @@ def live_customers_by_week(events: DataFrame) -> DataFrame:
 
     No snapshot is built. A customer counts one into its new region and one out of its old, and the weeks add up.
     """
-    weekly = transitions(events.withColumn("week_start", week_start(F.col("landed_at"))), CUSTOMER_CHANGES, "week_start")
+    dated = events.withColumn("week_start", week_start(F.col("landed_at")))
+    weekly = transitions(dated, CUSTOMER_CHANGES, "week_start")
 
     def counted_in(state: str) -> Column:
         return F.count_if(F.isnotnull(state) & (region_of(F.trim(f"{state}.city")) == F.col("region")))

@@ -18,20 +18,21 @@ from cupel.operators.rescue import parse_columns
 from cupel.operators.rules import Severity, keep_valid
 from cupel.parallel import in_parallel
 from cupel.plans.retail import ORDERS, TOTAL_TYPE
-from cupel.sources.declared_csv import INGESTED_AT, SOURCE_FILE
-from cupel.sources.folders import Folder
-from cupel.sources.headed_csv import LANDED_AT, HeadedFiles, number_lines, stream_lines
+from cupel.sources.declared_csv import INGESTED_AT, LANDED_AT, SOURCE_FILE
+from cupel.sources.headed_csv import HeadedFiles, number_lines, stream_lines
 from cupel.sources.scratch import store
 from cupel.sources.tables import Namespace
 from cupel.streaming.runner import drain
 
 GATE_JOB = "order_file_gate"
 GATE_FILES_TABLE = "gated_order_files"
-GATE_SILVER_TABLE, GATE_REJECTED_TABLE, GATE_HELD_TABLE = "gated_orders_silver", "gated_orders_rejected", "gated_orders_held"
+GATE_SILVER_TABLE = "gated_orders_silver"
+GATE_REJECTED_TABLE = "gated_orders_rejected"
+GATE_HELD_TABLE = "gated_orders_held"
 
 
 def header_drift(headers: DataFrame, schema: StructType) -> DataFrame:
-    """Judge each file's header as same, safe or breaking. Fields bind by position, so only additions at the end are safe."""
+    """Each file's header as same, safe or breaking. Fields bind by position, so only additions at the end are safe."""
     declared, header = F.lit(schema.names), F.col("header")
     verdict = F.when(header == declared, "same").when(F.slice(header, 1, len(schema)) == declared, "safe")
     return headers.select(
@@ -86,15 +87,15 @@ def load_migrated(namespace: Namespace, entity: Entity, path: str, renames: Mapp
 
 
 def gate_order_files(namespace: Namespace, landing: str, full_refresh: bool = False) -> DataFrame:
-    """Judge each newly landed order file on its own, and return the verdicts on all files so far.
+    """Publish or hold each newly landed order file on its own, and return the verdicts on all files so far.
 
     A file with a record that breaks a critical rule is held, and none of it reaches silver; its sound records wait in
     the held table. Every record that breaks a rule is quarantined, whatever becomes of its file.
     """
     spark = namespace.spark
-    generation = namespace.open_generation(GATE_JOB, {"landing": Folder(spark, landing).uri}, full_refresh)
+    generation = namespace.following(GATE_JOB, landing, full_refresh)
 
-    def judge(lines: DataFrame, batch: str) -> None:
+    def decide(lines: DataFrame, batch: str) -> None:
         files = HeadedFiles.from_lines(number_lines(lines))
         records = store(parse_columns(files.by_name(ORDERS.schema.names), ORDERS.schema)).frame
         generation.table(GATE_FILES_TABLE).append(_file_verdicts(files.headers, records), batch)
@@ -107,7 +108,7 @@ def gate_order_files(namespace: Namespace, landing: str, full_refresh: bool = Fa
         }
         in_parallel(spark, (partial(generation.table(table).append, rows, batch) for table, rows in outputs.items()))
 
-    drain(stream_lines(spark, landing), generation, GATE_JOB, judge)
+    drain(stream_lines(spark, landing), generation, GATE_JOB, decide)
     return generation.read(GATE_FILES_TABLE)
 
 

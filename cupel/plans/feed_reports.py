@@ -16,8 +16,8 @@ from cupel.operators.rescue import RESCUED
 from cupel.operators.statistics import distribution_shift
 from cupel.operators.windows import so_far, whole, with_running
 from cupel.plans.retail import CUSTOMER_CHANGES, ORDER_FEED, order_measures
-from cupel.sources.declared_csv import SOURCE_FILE
-from cupel.sources.headed_csv import LANDED_AT, HeadedFiles, filled_lines, header_names
+from cupel.sources.declared_csv import LANDED_AT, SOURCE_FILE
+from cupel.sources.headed_csv import HeadedFiles, filled_lines, header_names
 from cupel.sources.scratch import store
 
 # The types that can be proposed, narrowest first, under the name of the count of values that fit them.
@@ -116,7 +116,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
         )
     )
     listed = files.headers.select("file_name", "landed_at", "records")
-    contents = listed.join(_ordered_digests(lines), "file_name")
+    contents = listed.where("records > 0").join(_ordered_digests(lines), "file_name")
     originals = contents.groupBy("digest").agg(F.min(F.struct("landed_at", "file_name"))["file_name"].alias("copy_of"))
     copies = lookup_join(contents, originals, ["digest"]).where("copy_of <> file_name").select("file_name", "copy_of")
     return listed.join(fates, "file_name", "left").fillna(0).join(copies, "file_name", "left")
@@ -128,7 +128,7 @@ def _ordered_digests(lines: DataFrame) -> DataFrame:
     Numbering a file's lines takes a shuffle. A checksum that ignores order takes none, so it first rules out the
     files that resemble no other.
     """
-    filled = filled_lines(lines)
+    filled = filled_lines(lines).drop("landed_at")
     checksum = F.sum(F.xxhash64("line_text").cast("decimal(20,0)")).alias("checksum")
     checksums = store(filled.groupBy("file_name").agg(checksum)).frame
     suspects = checksums.join(checksums.groupBy("checksum").count().where("count > 1"), "checksum", "left_semi")

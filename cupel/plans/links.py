@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.graphs import connected_components, shortest_paths
 from cupel.operators.joins import lookup_join
-from cupel.sources.event_log import FLOW_PROGRESS, UPDATE_KEY, events_of, table_links, within_updates
+from cupel.sources.event_log import FLOW_PROGRESS, UPDATE_KEY, events_of, mentioning, table_links, within_updates
 from cupel.sources.scratch import store
 
 
@@ -22,7 +22,7 @@ def downstream_tables(log: DataFrame) -> DataFrame:
 def causes_of_skips(log: DataFrame) -> DataFrame:
     """For every table that an update skipped, the nearest failed table upstream and how many there are."""
     troubled = store(
-        events_of(within_updates(log), FLOW_PROGRESS)
+        events_of(mentioning(within_updates(log), "FAILED", "SKIPPED"), FLOW_PROGRESS)
         .where("table_name IS NOT NULL AND status IN ('FAILED', 'SKIPPED')")
         .select(*UPDATE_KEY, "table_name", "status")
         .distinct()

@@ -12,7 +12,8 @@ from cupel.operators.changes import IS_DELETED, usable_events
 from cupel.operators.frames import greatest_per, union_all
 from cupel.plans.feed_reports import clean_orders
 from cupel.plans.retail import CUSTOMER_CHANGES, CUSTOMERS, ORDERS, SUMMARY_COLUMNS, TOTAL_TYPE
-from cupel.sources.headed_csv import LANDED_AT, HeadedFiles, number_lines, stream_lines
+from cupel.sources.declared_csv import LANDED_AT
+from cupel.sources.headed_csv import HeadedFiles, number_lines, stream_lines
 from cupel.sources.tables import Namespace
 from cupel.streaming.runner import drain
 from cupel.streaming.state import KeyedTable, MergedTable, sums_by
@@ -30,7 +31,7 @@ class LiveSummary:
     def __init__(self, namespace: Namespace):
         self.namespace = namespace
         self._customers = MergedTable(namespace.table("live_summary_inputs"), self._merge)
-        self._summary = KeyedTable(namespace.table("live_summary_state"), ["customer_id"])
+        self._summary = KeyedTable(namespace.table("live_summary_state"), SUMMARY_COLUMNS[:1], SUMMARY_COLUMNS[1:])
 
     def update(self, orders: DataFrame, changes: DataFrame) -> None:
         """Apply what is new in the two streams of raw rows."""
@@ -44,9 +45,9 @@ class LiveSummary:
 
     def _apply(self, rows: DataFrame, batch: str) -> None:
         self._customers.add(rows, batch)
-        live = self._customers.touched_by(batch, ["customer_id"]).where(~F.col(IS_DELETED))
-        upserts = CUSTOMERS.silver(live).select(*SUMMARY_COLUMNS)
-        self._summary.write(upserts, batch, deletes=self._customers.added_by(batch))
+        known = self._customers.touched_by(batch, ["customer_id"]).where(F.isnotnull(IS_DELETED))
+        judged = CUSTOMERS.prepare(known).withColumn("accepted", CUSTOMERS.rules.accepts())
+        self._summary.write(judged, batch, delete_when=f"{IS_DELETED} OR NOT accepted")
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from cupel.operators.checks import compare_row_counts, count_stored
 from cupel.operators.contracts import Contract, verify
 from cupel.operators.frames import small_frame
 from cupel.operators.rules import Mode, Severity
-from cupel.plans.refresh import LINEAGE, CsvOptions, refresh
+from cupel.plans.refresh import LINEAGE, refresh
 from cupel.plans.retail import CUSTOMER_CHANGE_JOB, ENTITIES, SUMMARY_TABLE
+from cupel.sources.declared_csv import CsvOptions
 from cupel.sources.settings import read_settings
 from cupel.sources.tables import Namespace
 

@@ -10,9 +10,7 @@ from cupel.operators.changes import IS_DELETED
 from cupel.operators.entities import Entity
 from cupel.operators.frames import greatest_per, union_all
 from cupel.operators.joins import lookup_join
-from cupel.plans.retail import CUSTOMERS, ORDERS, order_measures, trim_customers
-
-GRAND_TOTAL_TYPE = "decimal(30,2)"
+from cupel.plans.retail import CUSTOMERS, GRAND_TOTAL_TYPE, ORDERS, order_measures, trim_customers
 
 # Per entity, the columns that decide which of several rows with one id is kept: the greatest.
 _SURVIVOR_ORDER = {CUSTOMERS.name: ["customer_name", "city"], ORDERS.name: ["amount", "customer_id"]}

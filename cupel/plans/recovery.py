@@ -32,12 +32,12 @@ def replay_quarantine(namespace: Namespace, entity: Entity, fixes: DataFrame) ->
     """
     silver, rejected = namespace.table(entity.silver_table), namespace.table(entity.rejected_table)
     quarantined = rejected.batches()
-    if not set(quarantined) <= set(silver.batches()):
+    if not all(silver.has(batch) for batch in quarantined):
         raise FullRefreshRequired(f"{silver.name} and {rejected.name} come from different updates; refresh them first")
     batch = f"replay-{uuid.uuid5(uuid.NAMESPACE_OID, rejected.location().name + ' '.join(quarantined))}"
 
     decisions = namespace.table(f"{entity.name}_replays")
-    if batch not in decisions.batches():
+    if not decisions.has(batch):
         decisions.append(_with_fixes(rejected.read().drop(*DIAGNOSTICS), entity, fixes), batch)
     decided = decisions.read([batch])
     rows = decided.drop("outcome", "rejection_reason")

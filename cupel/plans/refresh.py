@@ -6,7 +6,7 @@ under ``cdc/``. Batch tables are always rebuilt; change files are handled once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from cupel.operators.entities import Entity
 from cupel.operators.rules import Mode, fail_on_critical, keep_valid
 from cupel.parallel import in_parallel
+from cupel.plans.reconciliation import one_row_per_id
 from cupel.plans.retail import CUSTOMER_CHANGE_JOB, CUSTOMERS, ENTITIES, ORDERS, SUMMARY_TABLE, summarize
 from cupel.plans.run_log import Update, Written
-from cupel.sources.declared_csv import read_csv, with_lineage
+from cupel.sources.declared_csv import CsvOptions, read_csv, with_lineage
 from cupel.sources.scratch import scratch_scope
 from cupel.sources.tables import Namespace
 
-CsvOptions = Mapping[str, str] | None
-
 
 def entity_lineage(entity: Entity) -> dict[str, list[str]]:
     """An entity's three tables and what each of them reads."""
@@ -130,6 +129,16 @@ def publish_summary_of_current(namespace: Namespace) -> Written:
     return publish_summary(namespace, CUSTOMERS.silver(namespace.read(CUSTOMER_CHANGE_JOB.current_table)))
 
 
+def publish_deduplicated(namespace: Namespace, bronze_of: Callable[[Entity], DataFrame]) -> Written:
+    """Replace both silver tables with one row per id, and the summary, which repeated exports then cannot inflate."""
+
+    def write(entity: Entity) -> None:
+        namespace.table(entity.silver_table).replace(one_row_per_id(entity.silver(bronze_of(entity)), entity))
+
+    in_parallel(namespace.spark, (partial(write, entity) for entity in ENTITIES))
+    return publish_summary(namespace)
+
+
 def _build_exports(update: Update, source: str, mode: Mode, csv_options: CsvOptions) -> None:
     builds = (partial(_build_entity, update, e, f"{source}/{e.name}.csv", mode, csv_options) for e in ENTITIES)
     in_parallel(update.namespace.spark, builds)
@@ -156,7 +165,8 @@ def _build_changes(update: Update, folder: str, full_refresh: bool, csv_options:
 
     def merge() -> Written:
         job.merge(namespace)
-        return publish(namespace, job.current_table, job.current(namespace))
+        job.publish(namespace)
+        return Written(namespace.read(job.current_table).count())
 
     update.flow(job.log_table, ingest)
     update.flow(job.current_table, merge)

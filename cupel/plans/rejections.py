@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +12,7 @@ from cupel.functions.columns import total
 from cupel.operators.entities import Entity
 from cupel.operators.frames import stack
 from cupel.operators.rules import REASON_SEPARATOR, Rule, RuleSet, Severity
+from cupel.operators.suggestions import describe_rules, suggest_rules
 from cupel.plans.retail import CUSTOMERS, ENTITIES, ORDERS, required
 from cupel.sources.tables import Namespace
 
@@ -86,3 +87,17 @@ def verdict_changes(bronze: DataFrame, entity: Entity, candidate: RuleSet) -> Da
     versions = {"old_reason": entity.rules, "new_reason": candidate}
     verdicts = (F.coalesce(rules.reason(), F.lit("OK")).alias(name) for name, rules in versions.items())
     return entity.prepare(bronze).groupBy(*verdicts).agg(F.count("*").alias("row_count"))
+
+
+def candidate_impact(bronze_of: Callable[[Entity], DataFrame]) -> DataFrame:
+    """:func:`verdict_changes` of both entities under the proposed rule version."""
+    impacts = {
+        entity.name: verdict_changes(bronze_of(entity), entity, candidate.rules)
+        for entity, candidate in zip(ENTITIES, CANDIDATE_ENTITIES, strict=True)
+    }
+    return stack("entity", impacts)
+
+
+def suggested_rules(bronze: DataFrame) -> DataFrame:
+    """Warning rules learned from a bronze table, each with its SQL condition and the rows that it would flag there."""
+    return describe_rules(bronze, suggest_rules(bronze, identifiers=[entity.key for entity in ENTITIES]))

@@ -21,10 +21,13 @@ from cupel.streaming.ingest import EvolvingFeed
 REGION_CITIES = {"NO": ("Oslo", "Bergen", "Trondheim")}
 UNKNOWN_REGION = "UNKNOWN"
 
-# The only columns that reach gold; a new silver column stays out until it is named here.
 SUMMARY_TABLE = "customer_order_summary"
+
+# The only columns that reach gold; a new silver column stays out until it is named here.
 SUMMARY_COLUMNS = ["customer_id", "customer_name", "city", "region", "order_count", "total_amount"]
-TOTAL_TYPE = "decimal(20,2)"
+
+# The types of a sum of amounts, and of a sum of such sums.
+TOTAL_TYPE, GRAND_TOTAL_TYPE = "decimal(20,2)", "decimal(30,2)"
 
 
 def _schema(**types: str) -> StructType:
@@ -81,7 +84,12 @@ def trim_customers(customers: DataFrame) -> DataFrame:
     return trim_columns(customers, ["customer_name", "city"])
 
 
-CUSTOMERS = Entity("customers", "customer_id", CUSTOMER_SCHEMA, CUSTOMER_RULES, lambda df: with_region(trim_customers(df)))
+def prepare_customers(customers: DataFrame) -> DataFrame:
+    """Customers as silver holds them: trimmed, with the region of the trimmed city."""
+    return with_region(trim_customers(customers))
+
+
+CUSTOMERS = Entity("customers", "customer_id", CUSTOMER_SCHEMA, CUSTOMER_RULES, prepare_customers)
 ORDERS = Entity("orders", "order_id", ORDER_SCHEMA, ORDER_RULES, with_region)
 ENTITIES = (CUSTOMERS, ORDERS)
 

@@ -20,6 +20,11 @@ from cupel.sources.tables import Namespace
 EVENT_LOG_TABLE = "run_event_log"
 
 
+def new_update_id() -> str:
+    """An id that no other update of any deployment has."""
+    return str(uuid.uuid4())
+
+
 @dataclass(frozen=True)
 class Written:
     """The size of a table that was written and, if rules were applied to it, what they found."""
@@ -39,7 +44,7 @@ class Update:
 
     def __init__(self, namespace: Namespace, lineage: Mapping[str, Sequence[str]]):
         self.namespace = namespace
-        self.update_id = str(uuid.uuid4())
+        self.update_id = new_update_id()
         self._lineage = lineage
         self._reached: set[str] = set()
         self._failures: dict[str, BaseException] = {}

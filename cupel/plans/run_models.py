@@ -94,8 +94,8 @@ def predict_volumes(history: DataFrame, wanted: DataFrame, least_runs: int) -> D
     def with_model(rows: DataFrame) -> DataFrame:
         return lookup_join(lookup_join(rows, lines, SERIES, "inner"), weekdays, ["weekday"]).fillna(0, ["shared"])
 
-    flat = runs.groupBy(*SERIES).agg(F.expr(f"{median('volume')} AS level"), F.lit(0.0).alias("trend"), F.count("*").alias("n"))
-    lines = store(flat.where(F.col("n") >= least_runs).drop("n"))
+    levels = runs.groupBy(*SERIES).agg(F.expr(f"{median('volume')} AS level"), F.count("*").alias("runs"))
+    lines = store(levels.where(F.col("runs") >= least_runs).selectExpr(*SERIES, "level", "0D AS trend"))
     for scale in _OUTLIER_SCALES:
         weekdays = store(weekday_effects(lookup_join(runs, lines, SERIES, "inner")))
         weighted = with_model(runs).selectExpr(

@@ -23,6 +23,7 @@ from cupel.sources.event_log import (
     decode,
     events_of,
     last_value,
+    mentioning,
     table_events,
     within_updates,
 )
@@ -51,7 +52,7 @@ def update_history(log: DataFrame) -> DataFrame:
 
 def counted_table_events(log: DataFrame) -> DataFrame:
     """The progress events that report how many rows a table has."""
-    return table_events(log).where("output_rows IS NOT NULL")
+    return table_events(mentioning(log, "num_output_rows")).where("output_rows IS NOT NULL")
 
 
 def table_progress(log: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def freshness(log: DataFrame, stale_after_seconds: int = 86_400) -> DataFrame:
 
 
 def reliability(log: DataFrame) -> DataFrame:
-    """Per deployment, how its updates ended and the exact median and 95th percentile of the completed ones' durations."""
+    """Per deployment, how its updates ended and the exact median and 95th percentile of completed durations."""
     spans = update_spans(within_updates(log), UPDATE_KEY)
     updates = store(spans.select("deployment", "final_state", "duration_seconds")).frame
     state = F.col("final_state")
@@ -149,16 +150,15 @@ def unhealthy_updates(log: DataFrame) -> DataFrame:
     tests = [
         *((table, "empty", figure(table) == 0) for table in ingested),
         (SUMMARY_TABLE, "stale", (figure(SUMMARY_TABLE) == 0) & (silver_rows > 0)),
-        *(
-            (e.rejected_table, "quarantine_mismatch", figure(e.rejected_table) != figure(e.silver_table, "dropped_records"))
-            for e in ENTITIES
-        ),
     ]
+    for entity in ENTITIES:
+        dropped = figure(entity.silver_table, "dropped_records")
+        tests.append((entity.rejected_table, "quarantine_mismatch", figure(entity.rejected_table) != dropped))
     results = (
         F.struct(F.lit(table).alias("table_name"), F.lit(finding).alias("finding"), applies.alias("applies"))
         for table, finding, applies in tests
     )
-    progress = within_updates(log).where(F.col("event_type").isin(UPDATE_PROGRESS, FLOW_PROGRESS))
+    progress = mentioning(within_updates(log), "COMPLETED", "num_output_rows")
     return (
         decode(progress, UPDATE_PROGRESS, FLOW_PROGRESS)
         .groupBy(*UPDATE_KEY)

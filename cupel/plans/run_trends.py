@@ -13,6 +13,7 @@ from cupel.sources.event_log import (
     UPDATE_PROGRESS,
     decode,
     events_of,
+    mentioning,
     rule_results,
     within_updates,
 )
@@ -87,7 +88,7 @@ def drop_spikes(log: DataFrame, factor: float = 3.0, runs: int = 10, least_runs:
     """The updates in which a table dropped more than ``factor`` times its median share over the ``runs`` before."""
     dropped, kept = F.max(_exact("dropped_records")), F.max(_exact("output_rows"))
     shares = (
-        events_of(log, FLOW_PROGRESS)
+        events_of(mentioning(log, "dropped_records"), FLOW_PROGRESS)
         .dropna(subset=["table_name", "output_rows", "dropped_records"])
         .groupBy(*UPDATE_KEY, "table_name")
         .agg(F.when(dropped + kept > 0, _ratio(dropped, dropped + kept)).alias("drop_share"))

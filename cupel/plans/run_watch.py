@@ -12,6 +12,7 @@ from cupel.sources.event_log import (
     UPDATE_KEY,
     UPDATE_PROGRESS,
     decode,
+    mentioning,
     table_events,
     within_updates,
 )
@@ -27,12 +28,13 @@ class FailureAlerts:
         self.namespace = namespace
         merge = merged_by([*UPDATE_KEY, "table_name"], failed_at=F.min, first_failure=F.min, skipped=F.max)
         self._troubles = MergedTable(namespace.table("failure_alerts_inputs"), merge)
-        self._alerts = KeyedTable(namespace.table("failure_alerts_state"), UPDATE_KEY)
+        details = ["failed_at", "first_failed_table", "failed_tables", "skipped_tables"]
+        self._alerts = KeyedTable(namespace.table("failure_alerts_state"), UPDATE_KEY, details)
 
     def update(self, log: DataFrame) -> None:
         """Apply the events that are new in a stream."""
         troubles = (
-            decode(within_updates(log), UPDATE_PROGRESS, FLOW_PROGRESS)
+            decode(mentioning(within_updates(log), "FAILED", "SKIPPED"), UPDATE_PROGRESS, FLOW_PROGRESS)
             .where("state = 'FAILED' OR (status IN ('FAILED', 'SKIPPED') AND table_name IS NOT NULL)")
             .selectExpr(
                 *UPDATE_KEY,
@@ -111,7 +113,7 @@ class HourlyThroughput:
     def update(self, log: DataFrame) -> None:
         """Apply the events that are new in a stream."""
         completions = (
-            table_events(log)
+            table_events(mentioning(log, "COMPLETED"))
             .where("status = 'COMPLETED' AND output_rows IS NOT NULL")
             .select(
                 "event_id",

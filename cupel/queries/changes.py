@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cupel.operators import changes
 from cupel.operators.change_audit import delivery_audit, lifecycle_violations
 from cupel.plans.analytics import live_customers_by_week
+from cupel.plans.customer_tables import by_landing_day, merge_into_export, publish_history, publish_net_changes
 from cupel.plans.retail import CUSTOMER_CHANGE_JOB, CUSTOMER_CHANGES, CUSTOMERS
 from cupel.queries import raw, sql
 from cupel.sources.archive import stream_raw
@@ -54,10 +54,8 @@ CURRENT_CUSTOMERS_SQL = f"SELECT customer_id, {_PAYLOAD} FROM ({WINNING_EVENTS_S
 
 def cdc_merge_into_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table that starts as the full export, after the whole change feed has been merged into it."""
-    table = Namespace.throwaway(spark).table("customers_merged")
-    table.replace(changes.starting_state(raw.export(spark, data_dir, CUSTOMERS), CUSTOMER_CHANGES))
-    table.replace(changes.merge_into(table.read(), raw.change_events(spark, data_dir), CUSTOMER_CHANGES))
-    return changes.merged_rows(table.read(), CUSTOMER_CHANGES)
+    export = raw.export(spark, data_dir, CUSTOMERS)
+    return merge_into_export(Namespace.throwaway(spark), export, raw.change_feed(spark, data_dir))
 
 
 CDC_MERGE_INTO_SNAPSHOT_SQL = f"""
@@ -75,9 +73,7 @@ FROM winner WHERE NOT is_deleted
 
 def customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history table: every version of every customer with its range of sequence numbers."""
-    table = Namespace.throwaway(spark).table("customers_history")
-    table.replace(changes.history(raw.change_events(spark, data_dir), CUSTOMER_CHANGES))
-    return table.read()
+    return publish_history(Namespace.throwaway(spark), raw.change_feed(spark, data_dir))
 
 
 COUNTING_EVENTS = f"""
@@ -110,10 +106,7 @@ FROM (SELECT *, unnest(['NO', 'UNKNOWN']) AS region FROM state) GROUP BY ALL
 
 def cdc_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landing day's net inserts, updates and deletes, from a table that is partitioned by that day."""
-    net = changes.net_changes(_by_day(raw.change_events(spark, data_dir)), CUSTOMER_CHANGES, "landed_date")
-    table = Namespace.throwaway(spark).table("customers_net_changes")
-    table.replace(net, partition_by=["landed_date"])
-    return table.read().select(*net.columns)
+    return publish_net_changes(Namespace.throwaway(spark), raw.change_feed(spark, data_dir))
 
 
 CDC_NET_CHANGES_SQL = f"""
@@ -147,7 +140,7 @@ FROM ({_EVENTS}) QUALIFY row_number() OVER (PARTITION BY customer_id {_BEST_FIRS
 
 def cdc_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day, how many events were unusable, new, replayed, late or contradictory."""
-    return delivery_audit(_by_day(raw.change_feed(spark, data_dir)), CUSTOMER_CHANGES, "landed_date")
+    return delivery_audit(by_landing_day(raw.change_feed(spark, data_dir)), CUSTOMER_CHANGES, "landed_date")
 
 
 CDC_FEED_AUDIT_SQL = f"""
@@ -213,7 +206,3 @@ def streamed_usable_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAMED_USABLE_EVENTS_SQL = _EVENTS
-
-
-def _by_day(events: DataFrame) -> DataFrame:
-    return events.withColumn("landed_date", F.col("landed_at").cast("date")).drop("landed_at")

@@ -94,7 +94,7 @@ CRITICAL_REJECTION_CHECK_SQL = " UNION ALL ".join(
 
 def contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored summary has each column that its contract promises."""
-    return contracts.check_columns(medallion.customer_order_summary(spark, data_dir), shipped_contract(SUMMARY_TABLE))
+    return contracts.check_columns(*_summary_and_contract(spark, data_dir))
 
 
 CONTRACT_COLUMNS_SQL = f"""
@@ -106,7 +106,7 @@ LEFT JOIN (DESCRIBE {CUSTOMER_ORDER_SUMMARY_SQL}) ON column_name = promised GROU
 
 def contract_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored summary meets each count rule of its contract."""
-    return contracts.check_rules(medallion.customer_order_summary(spark, data_dir), shipped_contract(SUMMARY_TABLE))
+    return contracts.check_rules(*_summary_and_contract(spark, data_dir))
 
 
 CONTRACT_RULES_SQL = " UNION ALL ".join(
@@ -123,7 +123,7 @@ CONTRACT_RULES_SQL = " UNION ALL ".join(
 
 def verify_summary_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """All column and rule checks of the stored summary's contract."""
-    return contracts.verify(medallion.customer_order_summary(spark, data_dir), shipped_contract(SUMMARY_TABLE))
+    return contracts.verify(*_summary_and_contract(spark, data_dir))
 
 
 VERIFY_SUMMARY_CONTRACT_SQL = f"{CONTRACT_COLUMNS_SQL} UNION ALL {CONTRACT_RULES_SQL}"
@@ -232,6 +232,11 @@ GROUP BY customer_id HAVING export_rows > 0 OR NOT bool_or(is_deleted)
 """
 
 
+def _summary_and_contract(spark: SparkSession, data_dir: str) -> tuple[DataFrame, contracts.Contract]:
+    contract = shipped_contract(SUMMARY_TABLE)
+    return raw.stored_to_gold(spark, data_dir).read(contract.table), contract
+
+
 def _all_tables(spark: SparkSession, data_dir: str) -> Namespace:
     namespace = raw.stored_to_gold(spark, data_dir, raw.publish_as_bronze, publish_rejected)
     change_tables = {

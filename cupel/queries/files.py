@@ -15,15 +15,14 @@ from cupel.plans.recovery import repair_rescued
 from cupel.plans.retail import CUSTOMERS, ORDER_FEED, ORDERS
 from cupel.queries import raw, sql
 from cupel.sources.archive import read_raw
-from cupel.sources.declared_csv import SOURCE_FILE
-from cupel.sources.headed_csv import LANDED_AT, HeadedFiles, file_headers
+from cupel.sources.declared_csv import LANDED_AT, SOURCE_FILE
+from cupel.sources.headed_csv import HeadedFiles, file_headers
 from cupel.sources.tables import Namespace
 
 _HINTED = ["order_id", "customer_id", "amount", "order_date"]
 
 _FEED_LINES = f"""
-SELECT * REPLACE (file_landed_at AS landed_at) FROM ({sql.csv_lines("order_feed_csv")})
-JOIN (SELECT file_name, min(landed_at) AS file_landed_at FROM order_feed_csv GROUP BY ALL) USING (file_name)
+SELECT * REPLACE (min(landed_at) OVER (PARTITION BY file_name) AS landed_at) FROM ({sql.csv_lines("order_feed_csv")})
 """
 FEED_RECORDS = f"""
 SELECT *, {sql.field("order_id")} AS order_id, {sql.field("customer_id")} AS customer_id,

@@ -7,12 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators.compare import row_differences
-from cupel.operators.entities import Entity
 from cupel.parallel import in_parallel
 from cupel.plans import retail
 from cupel.plans.analytics import roll_up
-from cupel.plans.reconciliation import one_row_per_id
-from cupel.plans.refresh import publish, publish_silver, publish_summary, publish_summary_of_current
+from cupel.plans.refresh import publish, publish_deduplicated, publish_silver, publish_summary_of_current
 from cupel.plans.rejections import CANDIDATE_ENTITIES
 from cupel.plans.retail import CUSTOMER_CHANGE_JOB, CUSTOMERS, ENTITIES, ORDERS, SUMMARY_TABLE
 from cupel.queries import raw, sql
@@ -146,12 +144,8 @@ CUSTOMER_ORDER_SUMMARY_SQL = sql.summary(CUSTOMERS_SILVER_SQL, ORDERS_SILVER_SQL
 
 def deduplicated_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gold table over silver tables with one row per id, which exports delivered twice cannot inflate."""
-
-    def publish_unique(namespace: Namespace, entity: Entity, bronze: DataFrame) -> None:
-        publish(namespace, entity.silver_table, one_row_per_id(entity.silver(bronze), entity))
-
-    namespace = raw.stored(spark, data_dir, publish_unique)
-    publish_summary(namespace)
+    namespace = Namespace.throwaway(spark)
+    publish_deduplicated(namespace, partial(raw.export, spark, data_dir))
     return namespace.read(SUMMARY_TABLE)
 
 

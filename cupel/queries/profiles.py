@@ -6,12 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.operators.entities import Entity
 from cupel.operators.frames import stack, union_all
 from cupel.operators.statistics import column_profile, heavy_keys
-from cupel.operators.suggestions import describe_rules, suggest_rules
 from cupel.parallel import in_parallel
-from cupel.plans import analytics, links, retail
+from cupel.plans import analytics, links
+from cupel.plans.rejections import suggested_rules
 from cupel.plans.retail import CUSTOMERS, ENTITIES, ORDERS
 from cupel.queries import raw
 from cupel.queries.medallion import ORDERS_SILVER_SQL
@@ -68,17 +67,10 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid customer id in one of five segments, by how often and how much it buys."""
-    customers = raw.validated(spark, data_dir, CUSTOMERS).select("customer_id").distinct()
-    totals = customers.join(retail.order_totals(raw.validated(spark, data_dir, ORDERS)), "customer_id", "left")
-    return analytics.segment_customers(retail.with_zero_totals(totals))
+    return analytics.segment_customers(*(raw.validated(spark, data_dir, entity) for entity in ENTITIES))
 
 
 def quality_rule_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate warning rules for both exports, each with its SQL condition and the rows that it would flag today."""
-
-    def suggestions(entity: Entity) -> DataFrame:
-        bronze = raw.export(spark, data_dir, entity)
-        return describe_rules(bronze, suggest_rules(bronze, identifiers=[each.key for each in ENTITIES]))
-
-    found = in_parallel(spark, (partial(suggestions, entity) for entity in ENTITIES))
+    found = in_parallel(spark, (partial(suggested_rules, raw.export(spark, data_dir, entity)) for entity in ENTITIES))
     return stack("table_name", {entity.bronze_table: rules for entity, rules in zip(ENTITIES, found, strict=True)})

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.errors import UpdateFailed
 from cupel.operators import rules
 from cupel.operators.entities import Entity
-from cupel.operators.frames import stack
 from cupel.parallel import in_parallel
 from cupel.plans import rejections
 from cupel.plans.recovery import replay_quarantine
 from cupel.plans.refresh import publish_rejected, publish_silver
-from cupel.plans.rejections import CANDIDATE_ENTITIES, WATCHED_CUSTOMERS, WATCHED_ORDERS
+from cupel.plans.rejections import WATCHED_CUSTOMERS, WATCHED_ORDERS
 from cupel.plans.retail import ENTITIES, ORDERS
 from cupel.plans.run_log import EVENT_LOG_TABLE, Update
 from cupel.plans.run_reports import update_outcome
@@ -194,11 +193,7 @@ GROUP BY ALL
 
 def rule_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the verdicts on all exported rows would change under the proposed rule version."""
-    impacts = {
-        entity.name: rejections.verdict_changes(raw.export(spark, data_dir, entity), entity, candidate.rules)
-        for entity, candidate in zip(ENTITIES, CANDIDATE_ENTITIES, strict=True)
-    }
-    return stack("entity", impacts)
+    return rejections.candidate_impact(partial(raw.export, spark, data_dir))
 
 
 RULE_VERSION_IMPACT_SQL = f"""

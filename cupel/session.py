@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.cupel.broadcastBytes"
@@ -19,7 +21,9 @@ _SETTINGS = {
 
 
 def build_session(name: str = "cupel", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; master and resources come from ``spark-submit``."""
+    """The running session, or a new one with the recommended settings; resources come from ``spark-submit``."""
+    with suppress(PySparkRuntimeError):
+        return SparkSession.active()
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -7,14 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.operators.rescue import parse_columns
 from cupel.sources.tables import file_stream
 
-SOURCE_FILE, INGESTED_AT = "_source_file", "_ingested_at"
+CsvOptions = Mapping[str, str] | None
+
+SOURCE_FILE, LANDED_AT, INGESTED_AT = "_source_file", "_landed_at", "_ingested_at"
 
 # Inner quotes are doubled, a backslash is ordinary text and nothing is trimmed.
 DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -23,15 +25,13 @@ DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
 MULTILINE = {"multiLine": "true", "lineSep": "\n"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, options: CsvOptions = None) -> DataFrame:
     """The records of one file, or of all files in and below a folder."""
     reader = spark.read.options(**{**DIALECT, "recursiveFileLookup": "true", **(options or {})})
     return parse_columns(reader.schema(_as_text(schema)).csv(path), schema)
 
 
-def stream_csv(
-    spark: SparkSession, folder: str, schema: StructType, options: Mapping[str, str] | None = None
-) -> DataFrame:
+def stream_csv(spark: SparkSession, folder: str, schema: StructType, options: CsvOptions = None) -> DataFrame:
     """The records of the files that land in a folder, as a stream."""
     reader = file_stream(spark).options(**{**DIALECT, **(options or {})})
     return parse_columns(reader.schema(_as_text(schema)).csv(folder), schema)
@@ -42,5 +42,11 @@ def with_lineage(records: DataFrame) -> DataFrame:
     return records.withColumns({SOURCE_FILE: F.col("_metadata.file_path"), INGESTED_AT: F.current_timestamp()})
 
 
+def landing_time() -> Column:
+    """When the file of a freshly read record landed: its modification time, as a wall-clock time in UTC."""
+    since_epoch = "unix_micros(_metadata.file_modification_time) * INTERVAL '0.000001' SECOND"
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}")
+
+
 def _as_text(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in schema.names])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import any_of
 from cupel.functions.json_paths import integer_at, items_at, parse_document, string_at
 from cupel.operators.frames import computed_once
 
@@ -67,6 +68,14 @@ def events_of(log: DataFrame, event_type: str) -> DataFrame:
     return decode(log.where(F.col("event_type") == event_type), event_type)
 
 
+def mentioning(log: DataFrame, *words: str) -> DataFrame:
+    """The events whose JSON could hold one of the words as a name or a value. Searching is far cheaper than parsing.
+
+    JSON may spell any letter as an escape, so every event with one stays too.
+    """
+    return log.where(any_of(F.col("details").contains(text) for text in (*words, "\\u")))
+
+
 def within_updates(log: DataFrame) -> DataFrame:
     """The part of a log that belongs to a known update of a known deployment."""
     return log.where("origin.deployment IS NOT NULL AND origin.update_id IS NOT NULL")
@@ -86,7 +95,7 @@ def table_links(log: DataFrame) -> DataFrame:
 
 def rule_results(log: DataFrame) -> DataFrame:
     """One row for each time that a flow reported a rule's cumulative counts, beside the flow's own counts."""
-    entries = events_of(log, FLOW_PROGRESS).select(
+    entries = events_of(mentioning(log, "passed_records"), FLOW_PROGRESS).select(
         *UPDATE_KEY, "table_name", "output_rows", "dropped_records", F.explode_outer("expectations").alias("entry")
     )
     values = {

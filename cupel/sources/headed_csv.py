@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 from cupel.functions.csv_fields import field_at, split_fields
 from cupel.operators.frames import computed_once
 from cupel.operators.joins import lookup_join
-from cupel.sources.declared_csv import DIALECT, SOURCE_FILE
+from cupel.sources.declared_csv import DIALECT, LANDED_AT, SOURCE_FILE, landing_time
 from cupel.sources.scratch import BYTES_PER_VALUE, Stored, store
 from cupel.sources.tables import file_stream
 
-LANDED_AT = "_landed_at"
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files at ``path`` as ``file_name``, ``line_no``, ``line_text`` and ``landed_at``.
@@ -40,30 +38,28 @@ def stream_lines(spark: SparkSession, folder: str, landed_at: Column | None = No
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``. A micro-batch has fixed partitions, so there the numbers are the same on every scan and retry."""
+    """Add ``line_no``. A micro-batch has fixed partitions, so its numbers are the same on every scan and retry."""
     place = F.struct("block_start", F.monotonically_increasing_id().alias("row"))
     return lines.withColumn("line_no", place).drop("block_start")
 
 
 def filled_lines(lines: DataFrame) -> DataFrame:
-    """File, number and text of the lines that are neither empty nor all spaces."""
-    return lines.where("ltrim(line_text) <> ''").select("file_name", "line_no", "line_text")
+    """The lines that are neither empty nor all spaces."""
+    return lines.where("ltrim(line_text) <> ''")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file with a header: ``file_name``, ``header``, ``header_line``, ``records`` and any ``landed_at``."""
-    filled_line = F.expr("if(ltrim(line_text) <> '', line_no, NULL)")
     landing = [F.min("landed_at").alias("landed_at")] if "landed_at" in lines.columns else []
     return (
-        lines.groupBy("file_name")
+        filled_lines(lines)
+        .groupBy("file_name")
         .agg(
-            F.min_by("line_text", filled_line).alias("header"),
-            F.min(filled_line).alias("header_line"),
-            (F.count(filled_line) - 1).alias("records"),
+            split_fields(F.min_by("line_text", "line_no")).alias("header"),
+            F.min("line_no").alias("header_line"),
+            (F.count("*") - 1).alias("records"),
             *landing,
         )
-        .where("header_line IS NOT NULL")
-        .withColumn("header", split_fields(F.col("header")))
     )
 
 
@@ -89,7 +85,7 @@ class HeadedFiles:
     def from_lines(cls, lines: DataFrame) -> HeadedFiles:
         """From one row per line: ``file_name``, ``line_no``, ``line_text`` and optionally ``landed_at``."""
         is_record, fields = F.expr("line_no > header_line"), split_fields(F.col("line_text"))
-        return cls(store(file_headers(lines)), filled_lines(lines), is_record, fields)
+        return cls(store(file_headers(lines)), filled_lines(lines).drop("landed_at"), is_record, fields)
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str) -> HeadedFiles:
@@ -129,7 +125,7 @@ class HeadedFiles:
         """One row per filled field of every record, as ``column_name`` and ``text``."""
         first_names = F.expr("transform(header, (name, at) -> if(array_position(header, name) = at + 1, name, ''))")
         listed = self._records({"header": first_names}).select("header", F.posexplode("_fields").alias("at", "text"))
-        return listed.select(F.get("header", "at").alias("column_name"), "text").where("column_name <> '' AND text <> ''")
+        return listed.selectExpr("get(header, at) AS column_name", "text").where("column_name <> '' AND text <> ''")
 
     def _records(self, per_file: dict[str, Column]) -> DataFrame:
         rows, size = self._headers.rows, self._headers.size
@@ -149,13 +145,9 @@ def _position(names: Sequence[str]) -> Column:
 
 
 def _located(text: DataFrame, landed_at: Column | None) -> DataFrame:
-    if landed_at is None:
-        landed_at = F.expr(
-            "TIMESTAMP_NTZ '1970-01-01' + unix_micros(_metadata.file_modification_time) * INTERVAL '0.000001' SECOND"
-        )
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
-        landed_at.alias("landed_at"),
+        (landing_time() if landed_at is None else landed_at).alias("landed_at"),
     )

@@ -66,6 +66,11 @@ class Table:
         names = version.names() if version else []
         return [name.removeprefix(f"{BATCH}=") for name in names if name.startswith(f"{BATCH}=")]
 
+    def has(self, batch: str) -> bool:
+        """Whether the table holds a batch of this label."""
+        version = self.folder.latest_version()
+        return version is not None and _batch_folder(version, batch).exists()
+
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of some batches. Columns that were added later are null on earlier rows."""
         version = self.location()
@@ -174,6 +179,10 @@ class Namespace:
             raise FullRefreshRequired(f"{job} was built with {generation.settings}; {settings} needs a full refresh")
         return generation
 
+    def following(self, job: str, source: str, full_refresh: bool = False) -> Generation:
+        """:meth:`open_generation` for a job whose state depends only on the folder that it reads."""
+        return self.open_generation(job, {"source": Folder(self.spark, source).uri}, full_refresh)
+
 
 class Generation(Namespace):
     """Everything that a streaming job has stored since its last full refresh."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,8 +13,7 @@ from pyspark.sql.types import StructType
 from cupel.operators.changes import IS_DELETED, ChangeFeed, compact, live_rows, stays, steps, usable_events, winners
 from cupel.operators.frames import union_all
 from cupel.operators.joins import lookup_join
-from cupel.sources.declared_csv import stream_csv
-from cupel.sources.folders import Folder
+from cupel.sources.declared_csv import LANDED_AT, CsvOptions, landing_time, stream_csv
 from cupel.sources.scratch import store
 from cupel.sources.tables import Namespace, Table
 from cupel.streaming.runner import append_stream, drain
@@ -25,8 +24,9 @@ from cupel.streaming.state import KeyedTable, MergedTable
 class ChangeJob:
     """Appends landed change files to ``log_table`` and merges that log into one row per key.
 
-    The merged state keeps deletes and sequence numbers, so that late events stay harmless; :meth:`current` gives it
-    without them.
+    The merged state keeps deletes and sequence numbers, so that late events stay harmless; ``current_table`` is
+    published from it without them. Only publishing costs in proportion to all keys, so a job that is triggered very
+    often can leave it out and let its readers call :meth:`current`.
     """
 
     schema: StructType
@@ -35,22 +35,23 @@ class ChangeJob:
     current_table: str
 
     def run(
-        self, namespace: Namespace, source: str, full_refresh: bool = False, csv_options: Mapping[str, str] | None = None
+        self, namespace: Namespace, source: str, full_refresh: bool = False, csv_options: CsvOptions = None
     ) -> None:
-        """Ingest and merge the files that are new in ``source``, or all of them afresh with ``full_refresh``."""
+        """Ingest, merge and publish the files that are new in ``source``, or all afresh with ``full_refresh``."""
         self.ingest(namespace, source, full_refresh, csv_options)
         self.merge(namespace)
+        self.publish(namespace)
 
     def ingest(
-        self, namespace: Namespace, source: str, full_refresh: bool = False, csv_options: Mapping[str, str] | None = None
+        self, namespace: Namespace, source: str, full_refresh: bool = False, csv_options: CsvOptions = None
     ) -> None:
-        """Append every event of the new files to the log, unvalidated.
+        """Append every event of the new files to the log, unvalidated and with its file's ``_landed_at``.
 
         Raises :class:`~cupel.errors.FullRefreshRequired` if earlier runs read another folder.
         """
-        settings = {"source": Folder(namespace.spark, source).uri}
-        generation = namespace.open_generation(self.log_table, settings, full_refresh)
-        append_stream(stream_csv(namespace.spark, source, self.schema, csv_options), generation, self.log_table)
+        generation = namespace.following(self.log_table, source, full_refresh)
+        events = stream_csv(namespace.spark, source, self.schema, csv_options).withColumn(LANDED_AT, landing_time())
+        append_stream(events, generation, self.log_table)
 
     def merge(self, namespace: Namespace) -> None:
         """Fold the log's new events into the state. A compacted log is read from its start, which changes nothing."""
@@ -59,13 +60,20 @@ class ChangeJob:
         drain(usable_events(log.read_stream(), self.feed), generation, f"merge-{log.location().name}", state.add)
 
     def current(self, namespace: Namespace) -> DataFrame:
-        """The live rows after the last run."""
+        """The live rows after the last merge."""
         return live_rows(self._state(namespace.find(self._state_table)).read(), self.feed)
 
+    def publish(self, namespace: Namespace) -> None:
+        """Replace ``current_table`` by the live rows, unless nothing has been merged since it was published."""
+        generation, table = namespace.generation(self.log_table), namespace.table(self.current_table)
+        merged_up_to = f"{generation.identity}-{generation.table(self._state_table).batches()[-1]}"
+        if not table.has(merged_up_to):
+            table.replace(self.current(namespace), merged_up_to)
+
     def compact_log(self, namespace: Namespace) -> DataFrame:
         """Replace the log by each key's winning event and return it. Until that succeeds, the full log stays."""
         log = namespace.find(self.log_table)
-        events = usable_events(log.read().select(*self.schema.names), self.feed)
+        events = usable_events(log.read().drop("events_removed"), self.feed)
         log.replace(compact(events, self.feed), log.batches()[-1])
         return log.read()
 
@@ -103,17 +111,21 @@ class TrackedHistory:
         counting.add(events, batch)
         earliest = store(counting.added_by(batch).groupBy(*keys).agg(F.min(sequence).alias("_since")))
         touched = partial(lookup_join, lookup=earliest, keys=keys, how="inner")
+        only_touched = partial(touched, how="left_semi")
         tail = counting.read(lambda rows: touched(rows).where(F.col(sequence) >= F.col("_since")))
 
-        ranges, outdated = self._ranges(namespace), None
+        ranges, withdrawn = self._ranges(namespace), []
         if ranges.table.exists():
-            outdated = store(ranges.read(touched).where("end_sequence IS NULL OR end_sequence >= _since")).frame
+            outdated = store(touched(ranges.read(only_touched)).where("end_sequence IS NULL OR end_sequence >= _since"))
+            withdrawn = [outdated.frame.select(*ranges.keys)]
             # The range that was open when the tail begins stands in for all events before it.
-            open_before = outdated.where("start_sequence < _since").select(
+            open_before = outdated.frame.where("start_sequence < _since").select(
                 *keys, F.col("start_sequence").alias(sequence), F.lit(False).alias(IS_DELETED), *self.tracked
             )
             tail = union_all([tail, open_before])
-        ranges.write(stays(tail, self.feed, self.tracked), batch, deletes=outdated)
+        recomputed = stays(tail, self.feed, self.tracked).withColumn("_recomputed", F.lit(True))
+        ranges.write(union_all([recomputed, *withdrawn]), batch, delete_when="_recomputed IS NULL")
 
     def _ranges(self, namespace: Namespace) -> KeyedTable:
-        return KeyedTable(namespace.table(f"{self.name}_state"), [*self.feed.keys, "start_sequence"])
+        table = namespace.table(f"{self.name}_state")
+        return KeyedTable(table, [*self.feed.keys, "start_sequence"], [*self.tracked, "end_sequence"])

@@ -19,7 +19,7 @@ def drain(stream: DataFrame, namespace: Namespace, name: str, handle: BatchHandl
 
     After a stop Spark hands the unfinished micro-batch over again, with the same rows and the same ``batch`` label.
     Tables ignore a label that they already hold, so a handler may write to any number of them exactly once. Labels
-    sort in the order of their batches. A stream that has never had input gets one empty batch, so that its tables exist.
+    sort in the order of their batches. A stream that has never had input gets one empty batch, so its tables exist.
     """
     spark, checkpoint = namespace.spark, namespace.checkpoint(name)
     errors: list[Exception] = []

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import total
-from cupel.operators.frames import greatest_per, union_all
+from cupel.operators.frames import greatest_per
 from cupel.sources.scratch import store
 from cupel.sources.tables import Table
 
@@ -34,11 +34,15 @@ class MergedTable:
 
     def add(self, rows: DataFrame, batch: str) -> None:
         """Merge rows into the table, unless this batch is already in it."""
+        self.add_merged(self.merge(rows), batch)
+
+    def add_merged(self, rows: DataFrame, batch: str) -> None:
+        """Like :meth:`add`, but without a shuffle. The first batch must have one row per key already."""
         stored = self.table.batches()
         if batch not in stored:
             if len(stored) >= BATCHES_BEFORE_COMPACTION:
                 self.compact()
-            self.table.append(self.merge(rows), batch)
+            self.table.append(rows, batch)
 
     def compact(self) -> None:
         """Rewrite the table with one row per key. It keeps the last label, the only one that can come again."""
@@ -64,25 +68,20 @@ class MergedTable:
 class KeyedTable:
     """A table whose rows one stream upserts and deletes by key."""
 
-    def __init__(self, table: Table, keys: Sequence[str]):
+    def __init__(self, table: Table, keys: Sequence[str], values: Sequence[str]):
         self.table = table
-        self.keys = list(keys)
-        self._writes = MergedTable(table, self._last_writes)
+        self.keys = keys
+        self.values = values
+        self._writes = MergedTable(table, lambda rows: greatest_per(rows, keys, ["_written_by", "_live", *values]))
 
-    def write(self, upserts: DataFrame, batch: str, deletes: DataFrame | None = None) -> None:
-        """Replace or add the rows of ``upserts``, and remove those keys of ``deletes`` that are not among them."""
-        parts = [upserts.withColumn("_live", F.lit(True))]
-        if deletes is not None:
-            parts.append(deletes.select(*self.keys, F.lit(False).alias("_live")))
-        self._writes.add(union_all(parts).withColumn("_written_by", F.lit(batch)), batch)
+    def write(self, rows: DataFrame, batch: str, delete_when: str = "false") -> None:
+        """Upsert the rows, but delete the keys of those that meet an SQL condition. Within a batch, an upsert wins."""
+        marks = {"_written_by": F.lit(batch), "_live": F.expr(f"({delete_when}) IS NOT TRUE")}
+        self._writes.add_merged(rows.withColumns(marks).select(*self.keys, *marks, *self.values), batch)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The present rows; ``narrow`` is as in :meth:`MergedTable.read`."""
-        return self._writes.read(narrow).where("_live").drop("_written_by", "_live")
-
-    def _last_writes(self, rows: DataFrame) -> DataFrame:
-        order = ["_written_by", "_live"]
-        return greatest_per(rows, self.keys, order + [name for name in rows.columns if name not in self.keys + order])
+        return self._writes.read(narrow).where("_live").select(*self.keys, *self.values)
 
 
 class FirstSightings:
@@ -98,7 +97,7 @@ class FirstSightings:
 
     def admit(self, rows: DataFrame, batch: str) -> DataFrame:
         """The batch's rows that are new, each once; the same rows again if the batch is repeated."""
-        if batch not in self.table.batches():
+        if not self.table.has(batch):
             distinct = rows.distinct()
             self.table.append(self._unseen(store(distinct).frame) if self.table.exists() else distinct, batch)
         return self.table.read([batch])
@@ -118,6 +117,7 @@ def sums_by(*keys: str) -> Transform:
     """A merge that adds up every other column, keeping its type."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(total(name, kind).alias(name) for name, kind in rows.dtypes if name not in keys))
+        sums = (total(name, data_type).alias(name) for name, data_type in rows.dtypes if name not in keys)
+        return rows.groupBy(*keys).agg(*sums)
 
     return merge
