@@ -30,14 +30,16 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
-    """Assert that a result has the columns, types and rows that DuckDB gives for a statement."""
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> int:
+    """Assert that a result has the columns, types and rows that DuckDB gives for a statement; return how many rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES.get(name, name) for name in (str(data_type).lower() for data_type in expected.types)]
         columns = list(zip(expected.columns, types, strict=True))
         assert actual.dtypes == columns, f"found {actual.dtypes}, expected {columns}"
-        assert_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(actual, rows)
+    return len(rows)
 
 
 def _sort_key(row: tuple) -> list:
