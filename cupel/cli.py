@@ -9,6 +9,7 @@ from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.errors import CupelError
 from cupel.operators.checks import require
@@ -202,6 +203,12 @@ def _show(args: Arguments) -> DataFrame:
     return args.namespace.read(args.table)
 
 
+def _sql(args: Arguments) -> DataFrame:
+    """Run a Spark SQL query in which a namespace's tables go by their names."""
+    args.namespace.create_views()
+    return args.spark.sql(args.statement)
+
+
 def _query(args: Arguments) -> DataFrame:
     """Run a ready-made query on a folder of raw Parquet tables."""
     return QUERIES[args.query](args.spark, args.source)
@@ -235,6 +242,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "report": {"choices": list(REPORTS), "metavar": "REPORT", "help": "one of %(choices)s"},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
     "table": {},
+    "statement": {},
 }
 
 # Each command's arguments and, for a check, the condition that every row of its result must meet.
@@ -265,6 +273,7 @@ _COMMANDS: dict[Callable[[Arguments], DataFrame | None], tuple[str, str | None]]
     _watch: ("monitor --namespace", None),
     _report: ("report --namespace", None),
     _show: ("table --namespace", None),
+    _sql: ("statement --namespace", None),
     _query: ("query --source", None),
 }
 
@@ -299,8 +308,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
+    """Print or write a result. A check's report starts with its failures, and is delivered before they are raised."""
     if args.condition:
-        result = store(result).frame
+        result = store(result).frame.orderBy(F.expr(args.condition))
     if args.output:
         result.write.parquet(args.output)
     elif args.rows:

@@ -15,8 +15,3 @@ def split_fields(line: Column) -> Column:
     one_per_row = F.substr(F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2"), F.lit(2))
     unquoted = F.replace(one_per_row, F.lit('""'), F.lit('"'))
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
-
-
-def field_at(fields: Column | str, index: Column | str | int) -> Column:
-    """The field at a zero-based index; null if it is empty or the index lies outside the line."""
-    return F.nullif(F.get(fields, index), F.lit(""))

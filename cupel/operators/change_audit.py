@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import total
 from cupel.operators.changes import ChangeFeed
 from cupel.operators.frames import union_all
-from cupel.operators.joins import lookup_join
-from cupel.operators.windows import earlier, with_neighbours
+from cupel.operators.windows import so_far, with_neighbours, with_running
 
 # The known operations. Where events of one key and sequence number disagree, the first one listed counts.
 OPERATIONS = ["DELETE", "INSERT", "UPDATE"]
@@ -20,29 +19,25 @@ def delivery_audit(delivered: DataFrame, feed: ChangeFeed, period: str) -> DataF
 
     Rows that differ only in ``period`` are copies of one change, which belongs to its first period. A change is late
     if its key had a greater sequence number in an earlier period, and conflicting if another change shares its key and
-    sequence number. Both windows run over at most one row per period.
+    sequence number.
     """
     step = [*feed.keys, feed.sequence]
     usable = delivered.where(feed.is_usable())
     changes = usable.groupBy(*(name for name in usable.columns if name != period)).agg(F.min(period).alias(period))
+    # However many changes contradict each other, this window sees one row per period.
     counted = (
         changes.groupBy(*step, period)
         .agg(F.count("*").alias("new"))
         .withColumn("conflicting", F.sum("new").over(Window.partitionBy(*step)) > 1)
     )
-
-    before = earlier(Window.partitionBy(*feed.keys).orderBy(period))
-    overtaken = (
-        usable.groupBy(*feed.keys, period)
-        .agg(F.min(feed.sequence).alias("least"), F.max(feed.sequence).alias("greatest"))
-        .withColumn("seen", F.max("greatest").over(before))
-        .where("least < seen")
-        .select(*feed.keys, period, "seen")
-    )
-    judged = lookup_join(counted, overtaken, [*feed.keys, period]).select(
-        period, "new", "conflicting", (F.col(feed.sequence) < F.col("seen")).alias("late")
+    # Within a period the numbers rise, so a greater one before a change can only be from an earlier period.
+    judged = with_running(
+        counted,
+        feed.keys,
+        [period, feed.sequence],
+        lambda window: {"late": F.max(feed.sequence).over(so_far(window)) > F.col(feed.sequence)},
+        carry={feed.sequence: F.max},
     )
-
     return (
         union_all([delivered.select(period, feed.is_usable().alias("usable")), judged])
         .groupBy(period)

@@ -1,7 +1,8 @@
 """Learning candidate warning rules from a table: what nearly all of its rows already do is probably meant.
 
 The candidates are ordinary :class:`~cupel.operators.rules.Rule` objects, ready to be added to a rule set once an
-engineer agrees with them. Only ``not_null`` objects to nulls, so that one fault breaks one rule.
+engineer agrees with them. Only ``not_null`` objects to nulls and only ``trimmed`` to padding, so that one fault breaks
+one rule.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from cupel.operators.rules import Rule, RuleSet, rule_counts
 from cupel.parallel import in_parallel
 
 # A list is proposed only while a person can still read it.
-MOST_VALUES, MOST_SHAPES, LONGEST_ENTRY = 250, 5, 64
+MOST_VALUES, MOST_SHAPES, LONGEST_ENTRY = 500, 5, 64
 
 # A value or shape must have been seen this often to count as usual.
 LEAST_SIGHTINGS = 3
@@ -81,7 +82,7 @@ def _profile(field: StructField, with_range: bool) -> Column:
     elif isinstance(field.dataType, StringType):
         figures += [
             f"count_if({column} = trim({column})) AS trimmed",
-            f"percentile_approx(length({column}), array({TAIL}, {1 - TAIL})) AS bounds",
+            f"percentile_approx(length(trim({column})), array({TAIL}, {1 - TAIL})) AS bounds",
         ]
     return F.expr(f"struct({', '.join(figures)})")
 
@@ -90,10 +91,10 @@ def _usual_texts(df: DataFrame) -> list[Row]:
     """The most frequent values and shapes of each text column, ``MOST_VALUES`` of each at most, commonest first."""
     entries = []
     for name in (field.name for field in df.schema if isinstance(field.dataType, StringType)):
-        shape = named(name)
+        value = shape = F.nullif(F.trim(named(name)), F.lit(""))
         for symbol, run in _RUNS.items():
             shape = F.regexp_replace(shape, run, symbol)
-        for kind, text in (("value", named(name)), ("shape", shape)):
+        for kind, text in (("value", value), ("shape", shape)):
             entries.append(F.struct(F.lit(name).alias("column"), F.lit(kind).alias("kind"), text.alias("text")))
     if not entries:
         return []
@@ -111,16 +112,18 @@ def _usual_texts(df: DataFrame) -> list[Row]:
 
 
 def _number_conditions(column: str, seen: Row, needed: float) -> Iterator[tuple[str, str]]:
+    unsigned = seen.non_negative >= needed
     if seen.positive >= needed:
         yield "positive", f"{column} > 0"
-    elif seen.non_negative >= needed:
+    elif unsigned:
         yield "non_negative", f"{column} >= 0"
     if seen.bounds:
-        yield "in_range", f"{column} BETWEEN {seen.bounds[0]} AND {seen.bounds[1]}"
+        least, greatest = seen.bounds
+        yield "in_range", f"{column} BETWEEN {max(least, 0) if unsigned else least} AND {greatest}"
 
 
 def _text_conditions(column: str, seen: Row, needed: float, usual: Sequence[Row]) -> Iterator[tuple[str, str]]:
-    yield "length", f"length({column}) BETWEEN {seen.bounds[0]} AND {seen.bounds[1]}"
+    yield "length", f"length(trim({column})) BETWEEN {seen.bounds[0]} AND {seen.bounds[1]}"
     if seen.trimmed >= needed:
         yield "trimmed", f"{column} = trim({column})"
 
@@ -128,12 +131,13 @@ def _text_conditions(column: str, seen: Row, needed: float, usual: Sequence[Row]
     for count, covered in enumerate(accumulate(row.sightings for row in shapes), start=1):
         if covered >= needed:
             pattern = r"\A(?:" + "|".join(_shape_pattern(row.text) for row in shapes[:count]) + r")\z"
-            yield "format", f"{column} RLIKE {_literal(pattern)}"
+            yield "format", f"trim({column}) RLIKE {_literal(pattern)}"
             break
 
-    values = [row for row in usual if row.kind == "value" and row.text and row.text == row.text.strip()]
+    # Of the spellings that differ only in case, the commonest is taken to be the right one.
+    values = {row.text.casefold(): row for row in reversed(usual) if row.kind == "value"}.values()
     if sum(row.sightings for row in values) >= needed:
-        yield "allowed", f"{column} IN ({', '.join(sorted(_literal(row.text) for row in values))})"
+        yield "allowed", f"trim({column}) IN ({', '.join(sorted(_literal(row.text) for row in values))})"
 
 
 def _shape_pattern(shape: str) -> str:

@@ -19,6 +19,9 @@ from cupel.sources.tables import Namespace
 
 EVENT_LOG_TABLE = "run_event_log"
 
+# A long update shows its progress as tables finish, but a short one does not write a file for each of them.
+SECONDS_BETWEEN_SAVES = 60
+
 
 def new_update_id() -> str:
     """An id that no other update of any deployment has."""
@@ -50,13 +53,14 @@ class Update:
         self._failures: dict[str, BaseException] = {}
         self._unsaved: list[dict[str, Any]] = []
         self._last_event_id = 0
+        self._saved_at = time.monotonic()
         self._lock = Lock()
 
     def __enter__(self) -> Update:
         self._log(UPDATE_PROGRESS, None, state="RUNNING")
         for table, inputs in self._lineage.items():
             self._log(FLOW_DEFINITION, table, input_datasets=list(inputs))
-        self._save("start")
+        self._save()
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, traceback: TracebackType | None) -> None:
@@ -65,7 +69,7 @@ class Update:
                 self._log(FLOW_PROGRESS, table, status="SKIPPED")
         failed = isinstance(error, Exception)
         self._log(UPDATE_PROGRESS, None, state="COMPLETED" if error is None else "FAILED" if failed else "CANCELED")
-        self._save("end")
+        self._save()
         if failed:
             raise UpdateFailed(self.update_id, self._failures) from error
 
@@ -83,6 +87,8 @@ class Update:
         quality = {"dropped_records": written.dropped_records, "expectations": written.expectations}
         metrics = {"num_output_rows": written.rows}
         self._log(FLOW_PROGRESS, table, status="COMPLETED", metrics=metrics, data_quality=quality)
+        if time.monotonic() - self._saved_at >= SECONDS_BETWEEN_SAVES:
+            self._save()
 
     def _log(self, event_type: str, table: str | None, **details: Any) -> None:
         with self._lock:
@@ -96,7 +102,9 @@ class Update:
             }
             self._unsaved.append(event)
 
-    def _save(self, part: str) -> None:
-        events, self._unsaved = self._unsaved, []
-        frame = small_frame(self.namespace.spark, events, LOG_SCHEMA)
-        self.namespace.table(EVENT_LOG_TABLE).append(frame, f"{self.update_id}-{part}")
+    def _save(self) -> None:
+        with self._lock:
+            if self._unsaved:
+                events = small_frame(self.namespace.spark, self._unsaved, LOG_SCHEMA)
+                self.namespace.table(EVENT_LOG_TABLE).append(events, f"{self._last_event_id}-{self.update_id}")
+                self._unsaved, self._saved_at = [], time.monotonic()

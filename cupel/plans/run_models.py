@@ -5,7 +5,7 @@ Both models are fitted for all deployments at once from grouped sums, so no depl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.times import seconds_between
@@ -14,13 +14,14 @@ from cupel.plans.run_trends import SERIES, completed_updates
 from cupel.sources.event_log import FLOW_PROGRESS, UPDATE_KEY, events_of
 from cupel.sources.scratch import store
 
-# From pass to pass, the distance in log volume at which a run begins to count as an outlier.
-_OUTLIER_SCALES = (0.4, 0.15, 0.1)
+# The distance in log volume from the usual one at which a run has a quarter of its weight left.
+_OUTLIER_SCALE = 0.3
 
 # Pulls the trend of a short history towards none. It is the squared ratio of day-to-day noise to a usual daily trend.
 _TREND_DAMPING = 100.0
 
 # A table's own weekday pattern counts as much as the common one once it has this many runs on that weekday.
+# With fewer than three, whose median a single outlier could decide, it does not count at all.
 _RUNS_FOR_OWN_WEEKDAY = 8
 
 # Predictions stay below the largest count that can be logged, about e to this power.
@@ -83,31 +84,26 @@ def predict_volumes(history: DataFrame, wanted: DataFrame, least_runs: int) -> D
     Medians and reweighting keep empty loads and sudden jumps from bending the fit.
     """
     runs = history.select(*SERIES, "day", "weekday", F.expr("if(actual_rows > 0, ln(actual_rows), NULL) AS volume"))
-    residual = "volume - level - trend * day"
+    medians = runs.groupBy(*SERIES).agg(_median("volume").alias("usual"), F.count("*").alias("runs"))
+    centered = lookup_join(runs, medians.where(F.col("runs") >= least_runs), SERIES, "inner")
+    weekdays = store(centered.groupBy("weekday").agg(_median("volume - usual").alias("shared")))
 
-    def median(values: str) -> str:
-        return f"percentile_approx({values}, 0.5)"
+    weight = f"pow(1 + pow((volume - usual - shared) / {_OUTLIER_SCALE}, 2), -2) AS w"
+    adjusted = lookup_join(centered, weekdays, ["weekday"])
+    lines = store(_weighted_lines(adjusted.selectExpr(*SERIES, "day AS x", "volume - shared AS y", weight)))
 
-    def weekday_effects(fitted: DataFrame) -> DataFrame:
-        return fitted.groupBy("weekday").agg(F.expr(f"{median(residual)} AS shared"))
+    def with_fit(rows: DataFrame) -> DataFrame:
+        modelled = lookup_join(lookup_join(rows, lines, SERIES, "inner"), weekdays, ["weekday"])
+        return modelled.withColumn("fit", F.expr("level + trend * day + coalesce(shared, 0)"))
 
-    def with_model(rows: DataFrame) -> DataFrame:
-        return lookup_join(lookup_join(rows, lines, SERIES, "inner"), weekdays, ["weekday"]).fillna(0, ["shared"])
+    trust = F.expr(f"if(count(volume) < 3, 0, count(volume) / (count(volume) + {_RUNS_FOR_OWN_WEEKDAY}))")
+    own = with_fit(runs).groupBy(*SERIES, "weekday").agg((_median("volume - fit") * trust).alias("own"))
+    prediction = f"if(fit IS NULL, 0, exp(least(fit + coalesce(own, 0), {_LARGEST_LOG_VOLUME}))) AS predicted_rows"
+    return lookup_join(with_fit(wanted), own, [*SERIES, "weekday"]).selectExpr(*wanted.columns, prediction)
 
-    levels = runs.groupBy(*SERIES).agg(F.expr(f"{median('volume')} AS level"), F.count("*").alias("runs"))
-    lines = store(levels.where(F.col("runs") >= least_runs).selectExpr(*SERIES, "level", "0D AS trend"))
-    for scale in _OUTLIER_SCALES:
-        weekdays = store(weekday_effects(lookup_join(runs, lines, SERIES, "inner")))
-        weighted = with_model(runs).selectExpr(
-            *SERIES, "day AS x", "volume - shared AS y", f"pow(1 + pow(({residual} - shared) / {scale}, 2), -2) AS w"
-        )
-        lines = store(_weighted_lines(weighted))
 
-    trust = f"if(count(volume) < 3, 0, count(volume) / (count(volume) + {_RUNS_FOR_OWN_WEEKDAY}))"
-    own = with_model(runs).groupBy(*SERIES, "weekday").agg(F.expr(f"{median(f'{residual} - shared')} * {trust} AS own"))
-    log_volume = f"least(level + trend * day + shared + coalesce(own, 0), {_LARGEST_LOG_VOLUME})"
-    prediction = F.expr(f"if(level IS NULL, 0, exp({log_volume})) AS predicted_rows")
-    return lookup_join(with_model(wanted), own, [*SERIES, "weekday"]).select(*wanted.columns, prediction)
+def _median(values: str) -> Column:
+    return F.percentile_approx(F.expr(values), 0.5)
 
 
 def _weighted_lines(points: DataFrame) -> DataFrame:

@@ -7,19 +7,22 @@ the records while the headers fit a broadcast, and a large file is split between
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.csv_fields import field_at, split_fields
+from cupel.functions.csv_fields import split_fields
 from cupel.operators.frames import computed_once
 from cupel.operators.joins import lookup_join
 from cupel.sources.declared_csv import DIALECT, LANDED_AT, SOURCE_FILE, landing_time
 from cupel.sources.scratch import BYTES_PER_VALUE, Stored, store
 from cupel.sources.tables import file_stream
 
+_ORIGIN = {"file_name": SOURCE_FILE, "landed_at": LANDED_AT}
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files at ``path`` as ``file_name``, ``line_no``, ``line_text`` and ``landed_at``.
@@ -104,8 +107,7 @@ class HeadedFiles:
 
     def by_position(self, names: Sequence[str]) -> DataFrame:
         """The records' leading fields as text columns of these names, whatever the headers say."""
-        records = self._records({})
-        return records.select(*(field_at("_fields", at).alias(name) for at, name in enumerate(names)), *self._origin())
+        return self._bound(names, F.sequence(F.lit(0), F.lit(len(names) - 1)), {})
 
     def by_name(
         self, columns: Sequence[str] | Mapping[str, Sequence[str]], flags: Mapping[str, Column] | None = None
@@ -116,10 +118,8 @@ class HeadedFiles:
         further boolean columns, computed once per file from its ``header``.
         """
         choices = columns if isinstance(columns, Mapping) else {name: [name] for name in columns}
-        positions = {f"_at_{index}": _position(names) for index, names in enumerate(choices.values())}
-        records = self._records({**positions, **(flags or {})})
-        values = (field_at("_fields", at).alias(name) for at, name in zip(positions, choices, strict=True))
-        return records.select(*values, *self._origin(), *(flags or {}))
+        spellings = F.from_json(F.lit(json.dumps(list(choices.values()))), "array<array<string>>")
+        return self._bound(list(choices), F.transform(spellings, _position), flags or {})
 
     def cells(self) -> DataFrame:
         """One row per filled field of every record, as ``column_name`` and ``text``."""
@@ -127,21 +127,24 @@ class HeadedFiles:
         listed = self._records({"header": first_names}).select("header", F.posexplode("_fields").alias("at", "text"))
         return listed.selectExpr("get(header, at) AS column_name", "text").where("column_name <> '' AND text <> ''")
 
-    def _records(self, per_file: dict[str, Column]) -> DataFrame:
+    def _bound(self, names: Sequence[str], positions: Column, flags: Mapping[str, Column]) -> DataFrame:
+        """The fields at each file's zero-based ``positions``; an empty field, like a missing one, is null."""
+        records = self._records({"_positions": positions, **flags}, values_added=len(names) + len(flags))
+        values = [f"nullif(get(_fields, _positions[{index}]), '')" for index in range(len(names))]
+        origin = {name: alias for name, alias in _ORIGIN.items() if name in self.headers.columns}
+        return records.selectExpr(*values, *origin, *flags).toDF(*names, *origin.values(), *flags)
+
+    def _records(self, per_file: dict[str, Column], values_added: int = 0) -> DataFrame:
         rows, size = self._headers.rows, self._headers.size
-        files = Stored(self.headers.withColumns(per_file), rows, size + rows * len(per_file) * BYTES_PER_VALUE)
+        files = Stored(self.headers.withColumns(per_file), rows, size + rows * values_added * BYTES_PER_VALUE)
         records = lookup_join(self._lines, files, ["file_name"], "inner").where(self._is_record)
         return computed_once(records, {"_fields": self._fields})
 
-    def _origin(self) -> list[Column]:
-        names = {"file_name": SOURCE_FILE, "landed_at": LANDED_AT}
-        return [F.col(name).alias(alias) for name, alias in names.items() if name in self.headers.columns]
-
 
-def _position(names: Sequence[str]) -> Column:
+def _position(names: Column) -> Column:
     """The zero-based place in ``header`` of the first of ``names`` that it has."""
-    found = F.coalesce(*(F.nullifzero(F.array_position("header", name)) for name in names))
-    return (found - 1).cast("int")
+    places = F.transform(names, lambda name: F.array_position("header", name))
+    return (F.get(F.array_remove(places, 0), 0) - 1).cast("int")
 
 
 def _located(text: DataFrame, landed_at: Column | None) -> DataFrame:

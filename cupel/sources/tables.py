@@ -11,7 +11,7 @@ is ever removed here. A namespace has one writing job at a time and any number o
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from cupel.errors import FullRefreshRequired, MissingTable
+from cupel.functions.columns import quoted
 from cupel.sources.folders import Folder
 from cupel.sources.scratch import scratch_folder
 
@@ -136,12 +137,9 @@ class Namespace:
 
     def holder_of(self, name: str) -> Namespace:
         """Where a published table lies: here, or in the latest generation of a streaming job."""
-        if self.table(name).exists():
-            return self
-        for job in (self.root / _JOBS).names():
-            latest = (self.root / _JOBS / job).latest_version()
-            if latest and Table(latest / name).exists():
-                return Generation(latest)
+        for place in self._places():
+            if place.table(name).exists():
+                return place
         raise MissingTable(f"no table {name} in {self.root.path}")
 
     def find(self, name: str) -> Table:
@@ -152,6 +150,16 @@ class Namespace:
         """The rows of a published table."""
         return self.find(name).read()
 
+    def table_names(self) -> list[str]:
+        """The sorted names of all published tables."""
+        tables = (place.table(name) for place in self._places() for name in place.root.names())
+        return sorted({table.name for table in tables if table.exists()})
+
+    def create_views(self) -> None:
+        """Make every table, as it now stands, available to Spark SQL in this session under its name."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(quoted(name))
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream that writes to this namespace keeps its progress."""
         return (self.root / "_checkpoints" / stream).path
@@ -183,6 +191,12 @@ class Namespace:
         """:meth:`open_generation` for a job whose state depends only on the folder that it reads."""
         return self.open_generation(job, {"source": Folder(self.spark, source).uri}, full_refresh)
 
+    def _places(self) -> Iterator[Namespace]:
+        yield self
+        for job in (self.root / _JOBS).names():
+            if latest := (self.root / _JOBS / job).latest_version():
+                yield Generation(latest)
+
 
 class Generation(Namespace):
     """Everything that a streaming job has stored since its last full refresh."""

@@ -1,5 +1,6 @@
 """The command line, end to end. All records are made up for the tests."""
 
+import shlex
 import uuid
 
 import pytest
@@ -12,7 +13,7 @@ from tests.helpers import FEED_HEADER, ORDER_HEADER, side_by_side, write_lines,
 
 
 def cupel(command):
-    return main(command.split())
+    return main(shlex.split(command))
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +88,12 @@ def test_reports_run_on_what_the_jobs_have_stored(report_sizes, name):
     assert report_sizes[name].result() == REPORT_SIZES.get(name, 0)
 
 
+def test_sql_sees_batch_and_streaming_tables(deployed, result_of):
+    tables = ("orders_rejected", "order_feed_rescued")
+    counts = ", ".join(f"(SELECT count(*) FROM {table}) AS {table}" for table in tables)
+    assert_rows(result_of(f"sql 'SELECT {counts}' --namespace {deployed}/prod"), [(2, 1)])
+
+
 def test_monitors_follow_the_jobs_own_log(deployed, result_of):
     alerts = result_of(f"watch failures --namespace {deployed}/prod")
     assert_rows(alerts.drop("update_id", "failed_at"), [("prod", "orders_silver", 1, 1)])

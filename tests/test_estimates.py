@@ -145,7 +145,8 @@ def test_suggested_rules_catch_what_is_unusual(spark):
         (5000, 10, "AB-500", "${env:HOME}", None): "",
         (-1, 999, "AB-1", "a\\b", None): "id_positive, size_in_range",
         (None, -1, "AB-1", "it's", None): "id_not_null, size_non_negative, size_in_range",
-        (1, 1, " AB-1", "he's", "x"): "the.code_trimmed, the.code_format, kind_allowed",
+        (1, 1, " AB-1", "it's", "x"): "the.code_trimmed",
+        (1, 1, "AB_1", "IT'S", None): "the.code_format, kind_allowed",
     }
     schema = "id int, size int, `the.code` string, kind string, unused string"
     rules = suggest_rules(spark.createDataFrame(usual, schema), identifiers=["id"])

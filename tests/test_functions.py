@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType
 
 from cupel.functions.casts import is_malformed, parse
-from cupel.functions.csv_fields import field_at, split_fields
+from cupel.functions.csv_fields import split_fields
 from cupel.functions.json_paths import integer_at, parse_document, string_at
 from cupel.functions.times import hour_start, seconds_between, week_start
 
@@ -64,11 +64,6 @@ def test_a_very_long_quoted_field_is_kept_whole(spark):
     assert applied(spark, [line], split_fields(F.col("text"))) == [(["x", note, "y"],)]
 
 
-def test_empty_and_missing_fields_are_null(spark):
-    fields = split_fields(F.col("text"))
-    assert applied(spark, ['a,,""'], *(field_at(fields, index) for index in range(4))) == [("a", None, None, None)]
-
-
 def test_json_values_of_another_type_and_in_invalid_documents_are_absent(spark):
     expected = {
         '{"v": "5"}': ("5", None),

@@ -10,7 +10,7 @@ from cupel.plans.operations import inspect, operate
 from cupel.plans.refresh import LINEAGE, load_entity, publish_silver, refresh, refresh_exports
 from cupel.plans.rejections import WATCHED_ORDERS
 from cupel.plans.retail import ORDERS
-from cupel.plans.run_log import EVENT_LOG_TABLE
+from cupel.plans.run_log import EVENT_LOG_TABLE, Update, Written
 from cupel.plans.run_reports import update_history, update_outcome
 from cupel.sources.event_log import rule_results
 from tests.comparing import assert_rows
@@ -109,6 +109,16 @@ def test_tasks_that_are_lost_and_retried_neither_write_nor_count_twice(spark, na
     assert namespace.read(ORDERS.silver_table).count() == 45_000
 
 
+def test_a_long_update_shows_its_progress_before_it_ends(namespace, monkeypatch):
+    monkeypatch.setattr("cupel.plans.run_log.SECONDS_BETWEEN_SAVES", 0)
+    with pytest.raises(KeyboardInterrupt), Update(namespace, {"first": [], "second": ["first"]}) as update:
+        update.flow("first", lambda: Written(7))
+        assert outcome(namespace, update.update_id)["first"].row_count == 7
+        assert update_history(namespace.read(EVENT_LOG_TABLE)).first().final_state == "RUNNING"
+        raise KeyboardInterrupt
+    assert update_history(namespace.read(EVENT_LOG_TABLE)).first().final_state == "CANCELED"
+
+
 def test_warnings_are_logged_and_their_rows_stay(namespace, tmp_path):
     load_entity(namespace, WATCHED_ORDERS, f"{write_source(tmp_path / 'source', orders=['5,1,-1,Oslo'])}/orders.csv")
     failures = rule_results(namespace.read(EVENT_LOG_TABLE)).where("failed_records > 0")
