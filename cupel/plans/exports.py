@@ -44,6 +44,13 @@ def header_drift(headers: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def loaded_files(bronze: DataFrame) -> DataFrame:
+    """From a table's lineage, each source file's ``records`` and ``load_times``; above one, it was loaded again."""
+    return bronze.groupBy(F.col(SOURCE_FILE).alias("source_file")).agg(
+        F.count("*").alias("records"), F.count_distinct(INGESTED_AT).alias("load_times")
+    )
+
+
 def parse_loss(files: HeadedFiles, schema: StructType) -> DataFrame:
     """Per file and typed column, how many of the nulls of a positional load were empty and how many unreadable."""
     typed = [field for field in schema if field.dataType != StringType()]

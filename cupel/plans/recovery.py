@@ -34,7 +34,8 @@ def replay_quarantine(namespace: Namespace, entity: Entity, fixes: DataFrame) ->
     quarantined = rejected.batches()
     if not all(silver.has(batch) for batch in quarantined):
         raise FullRefreshRequired(f"{silver.name} and {rejected.name} come from different updates; refresh them first")
-    batch = f"replay-{uuid.uuid5(uuid.NAMESPACE_OID, rejected.location().name + ' '.join(quarantined))}"
+    # The label follows from the quarantine's version, so a stopped replay finds its own decision again.
+    batch = f"replay-{uuid.uuid5(uuid.NAMESPACE_OID, ' '.join([rejected.latest().folder.name, *quarantined]))}"
 
     decisions = namespace.table(f"{entity.name}_replays")
     if not decisions.has(batch):

@@ -13,7 +13,7 @@ from cupel.operators.entities import Entity
 from cupel.operators.frames import stack
 from cupel.operators.rules import REASON_SEPARATOR, Rule, RuleSet, Severity
 from cupel.operators.suggestions import describe_rules, suggest_rules
-from cupel.plans.retail import CUSTOMERS, ENTITIES, ORDERS, required
+from cupel.plans.retail import CUSTOMERS, ENTITIES, ORDERS, order_measures, required
 from cupel.sources.tables import Namespace
 
 
@@ -101,3 +101,12 @@ def candidate_impact(bronze_of: Callable[[Entity], DataFrame]) -> DataFrame:
 def suggested_rules(bronze: DataFrame) -> DataFrame:
     """Warning rules learned from a bronze table, each with its SQL condition and the rows that it would flag there."""
     return describe_rules(bronze, suggest_rules(bronze, identifiers=[entity.key for entity in ENTITIES]))
+
+
+def order_destinations(silver: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The count and total of the orders that went to silver, per region, and to the quarantine, per reason."""
+    categories = {
+        "silver": silver.selectExpr("region AS category", "amount"),
+        "rejected": rejected.selectExpr("rejection_reason AS category", "amount"),
+    }
+    return stack("destination", categories).groupBy("destination", "category").agg(*order_measures("row_count"))

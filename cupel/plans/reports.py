@@ -15,6 +15,7 @@ from cupel.operators.frames import stack, union_all
 from cupel.operators.statistics import column_profile, heavy_keys
 from cupel.plans import analytics, feed_reports, links, reconciliation, rejections, run_models, run_reports, run_trends
 from cupel.plans.customer_tables import by_landing_day, delivered_changes
+from cupel.plans.exports import loaded_files
 from cupel.plans.refresh import LINEAGE
 from cupel.plans.retail import CUSTOMER_CHANGES, CUSTOMERS, ENTITIES, ORDER_FEED, ORDERS, SUMMARY_TABLE
 from cupel.plans.run_log import EVENT_LOG_TABLE
@@ -51,10 +52,12 @@ REPORTS: dict[str, Report] = {
     "rejected-rows": lambda ns: rejections.rejection_list(rejections.all_rejections(ns)),
     "rejection-summary": lambda ns: rejections.ranked_reasons(rejections.all_rejections(ns)),
     "rejections-per-rule": lambda ns: rejections.count_by_rule(rejections.all_rejections(ns)),
+    "order-destinations": lambda ns: rejections.order_destinations(_silver(ns, ORDERS), ns.read(ORDERS.rejected_table)),
     "rule-version-impact": lambda ns: rejections.candidate_impact(lambda entity: _bronze(ns, entity)),
     "suggested-rules": _per_entity(lambda ns, entity: rejections.suggested_rules(_bronze(ns, entity))),
     # The batch tables.
     "row-counts": lambda ns: row_counts({table: ns.read(table) for table in LINEAGE}),
+    "loaded-files": _per_entity(lambda ns, entity: loaded_files(ns.read(entity.bronze_table))),
     "column-profile": _per_entity(lambda ns, entity: column_profile(_bronze(ns, entity))),
     "duplicate-keys": _per_entity(lambda ns, entity: duplicate_keys(_silver(ns, entity), entity.key)),
     "hot-customers": lambda ns: heavy_keys(_bronze(ns, ORDERS), "customer_id"),
@@ -73,6 +76,7 @@ REPORTS: dict[str, Report] = {
         _silver(ns, CUSTOMERS), winners(_events(ns), CUSTOMER_CHANGES)
     ),
     # The evolving order feed.
+    "feed-files": _on(ORDER_FEED.bronze_table, loaded_files),
     "feed-rule-counts": lambda ns: running_rule_counts(ns, ORDER_FEED.clean_table),
     "feed-lateness": _on(ORDER_FEED.clean_table, feed_reports.lateness),
     "feed-amount-drift": _on(ORDER_FEED.clean_table, feed_reports.amount_drift),

@@ -38,85 +38,109 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=_FILES_PER_BATCH, maxFileAge="365000d", recursiveFileLookup=True)
 
 
+class TableVersion:
+    """One version of a table. Its folder is ordinary Parquet for any other reader."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def batch_folder(self, batch: str) -> Folder:
+        """Where the batch of this label lies, or would lie."""
+        return self.folder / f"{BATCH}={batch}"
+
+    def batches(self) -> list[str]:
+        """The sorted labels of its batches."""
+        return [name.removeprefix(f"{BATCH}=") for name in self.folder.names() if name.startswith(f"{BATCH}=")]
+
+    def schema(self) -> StructType:
+        """Its columns. They are kept beside the data, so that no reader has to merge the schemas of all files."""
+        return StructType.fromJson((self.folder / _SCHEMAS).versions()[-1].read_json(_SCHEMA_FILE))
+
+    def save_schema(self, fields: Sequence[StructField]) -> None:
+        """Set its columns."""
+        schema = StructType([StructField(field.name, field.dataType) for field in fields])
+        with (self.folder / _SCHEMAS).next_version() as staged:
+            staged.write_json(_SCHEMA_FILE, schema.jsonValue())
+
+    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of some batches. Columns that were added later are null on earlier rows."""
+        reader = self.folder.spark.read.schema(self.schema())
+        if batches is None:
+            return reader.parquet(self.folder.path).drop(BATCH)
+        return reader.parquet(*(self.batch_folder(batch).path for batch in batches))
+
+
 class Table:
     """One stored table."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self.spark = folder.spark
         self.name = folder.name
 
     def exists(self) -> bool:
         """Whether the table has been published."""
         return self.folder.latest_version() is not None
 
-    def location(self) -> Folder:
-        """The latest version, an ordinary Parquet folder for any other reader."""
+    def latest(self) -> TableVersion:
+        """The version that readers see."""
         version = self.folder.latest_version()
         if version is None:
             raise MissingTable(f"no table at {self.folder.path}")
-        return version
+        return TableVersion(version)
 
     def superseded(self) -> list[str]:
         """The paths of earlier versions, for a retention policy to expire once their readers have finished."""
         return [version.path for version in self.folder.versions()[:-1]]
 
     def batches(self) -> list[str]:
-        """The sorted labels of the batches that make up the table."""
-        version = self.folder.latest_version()
-        names = version.names() if version else []
-        return [name.removeprefix(f"{BATCH}=") for name in names if name.startswith(f"{BATCH}=")]
+        """The sorted labels of the batches that make up the table; none before it is published."""
+        return self.latest().batches() if self.exists() else []
 
     def has(self, batch: str) -> bool:
         """Whether the table holds a batch of this label."""
-        version = self.folder.latest_version()
-        return version is not None and _batch_folder(version, batch).exists()
+        return self.exists() and self.latest().batch_folder(batch).exists()
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of some batches. Columns that were added later are null on earlier rows."""
-        version = self.location()
-        reader = self.spark.read.schema(_schema_of(version))
-        if batches is None:
-            return reader.parquet(version.path).drop(BATCH)
-        return reader.parquet(*(_batch_folder(version, batch).path for batch in batches))
+        """All rows, or those of some batches."""
+        return self.latest().read(batches)
 
     def read_stream(self) -> DataFrame:
         """The rows of the latest version and all that are appended to it, as a stream."""
-        version = self.location()
-        return file_stream(self.spark).schema(_schema_of(version)).parquet(version.path)
-
-    def declare(self, schema: StructType) -> Folder:
-        """Create the table empty, or add the columns that it lacks, and return its location."""
-        version = self.folder.latest_version()
-        if version is None:
-            with self.folder.next_version() as staged:
-                _save_schema(staged, schema.fields)
-            return self.location()
-        stored = _schema_of(version)
-        types = {field.name: field.dataType.simpleString() for field in stored}
-        for field in schema:
-            if field.name in types and types[field.name] != field.dataType.simpleString():
-                raise FullRefreshRequired(f"{self.name}.{field.name} is stored as {types[field.name]}")
-        added = [field for field in schema if field.name not in types]
-        if added:
-            _save_schema(version, stored.fields + added)
-        return version
+        version = self.latest()
+        return file_stream(self.folder.spark).schema(version.schema()).parquet(version.folder.path)
 
     def replace(self, df: DataFrame, batch: str = "full", partition_by: Sequence[str] = ()) -> None:
         """Publish ``df`` as the whole table. It may read the table's present content."""
         # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
         writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
         with self.folder.next_version() as staged:
-            writer.parquet(_batch_folder(staged, batch).path)
-            _save_schema(staged, df.schema.fields)
+            version = TableVersion(staged)
+            writer.parquet(version.batch_folder(batch).path)
+            version.save_schema(df.schema.fields)
 
     def append(self, df: DataFrame, batch: str) -> None:
-        """Add ``df`` unless the table already has a batch of this label, so that a retry adds nothing twice."""
-        target = _batch_folder(self.declare(df.schema), batch)
-        if not target.exists():
+        """Add ``df`` unless the table already has a batch of this label, so that a retry adds nothing twice.
+
+        New columns widen the table. A changed type raises :class:`~cupel.errors.FullRefreshRequired`.
+        """
+        if not self.exists():
+            self.replace(df, batch)
+            return
+        version = self.latest()
+        if not version.batch_folder(batch).exists():
+            self._widen(version, df.schema)
             with self.folder.staging() as staged:
                 df.write.parquet(staged.path)
-                staged.move_to(target)
+                staged.move_to(version.batch_folder(batch))
+
+    def _widen(self, version: TableVersion, schema: StructType) -> None:
+        stored = version.schema()
+        types = {field.name: field.dataType.simpleString() for field in stored}
+        for field in schema:
+            if field.name in types and types[field.name] != field.dataType.simpleString():
+                raise FullRefreshRequired(f"{self.name}.{field.name} is stored as {types[field.name]}")
+        if added := [field for field in schema if field.name not in types]:
+            version.save_schema(stored.fields + added)
 
 
 class Namespace:
@@ -206,17 +230,3 @@ class Generation(Namespace):
         stored = folder.read_json(_SETTINGS_FILE)
         self.identity: str = stored["id"]
         self.settings: dict[str, str] = stored["settings"]
-
-
-def _batch_folder(version: Folder, batch: str) -> Folder:
-    return version / f"{BATCH}={batch}"
-
-
-def _schema_of(version: Folder) -> StructType:
-    return StructType.fromJson((version / _SCHEMAS).versions()[-1].read_json(_SCHEMA_FILE))
-
-
-def _save_schema(version: Folder, fields: Sequence[StructField]) -> None:
-    schema = StructType([StructField(field.name, field.dataType) for field in fields])
-    with (version / _SCHEMAS).next_version() as staged:
-        staged.write_json(_SCHEMA_FILE, schema.jsonValue())

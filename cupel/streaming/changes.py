@@ -14,7 +14,7 @@ from cupel.operators.changes import IS_DELETED, ChangeFeed, compact, live_rows,
 from cupel.operators.frames import union_all
 from cupel.operators.joins import lookup_join
 from cupel.sources.declared_csv import LANDED_AT, CsvOptions, landing_time, stream_csv
-from cupel.sources.scratch import store
+from cupel.sources.scratch import Stored, store
 from cupel.sources.tables import Namespace, Table
 from cupel.streaming.runner import append_stream, drain
 from cupel.streaming.state import KeyedTable, MergedTable
@@ -57,7 +57,7 @@ class ChangeJob:
         """Fold the log's new events into the state. A compacted log is read from its start, which changes nothing."""
         generation = namespace.generation(self.log_table)
         log, state = generation.table(self.log_table), self._state(generation.table(self._state_table))
-        drain(usable_events(log.read_stream(), self.feed), generation, f"merge-{log.location().name}", state.add)
+        drain(usable_events(log.read_stream(), self.feed), generation, f"merge-{log.latest().folder.name}", state.add)
 
     def current(self, namespace: Namespace) -> DataFrame:
         """The live rows after the last merge."""
@@ -107,24 +107,29 @@ class TrackedHistory:
 
     def _apply(self, namespace: Namespace, events: DataFrame, batch: str) -> None:
         keys, sequence = self.feed.keys, self.feed.sequence
-        counting = MergedTable(namespace.table(f"{self.name}_events"), partial(steps, feed=self.feed))
+        counting = MergedTable(namespace.table(f"{self.name}_inputs"), partial(steps, feed=self.feed))
         counting.add(events, batch)
         earliest = store(counting.added_by(batch).groupBy(*keys).agg(F.min(sequence).alias("_since")))
-        touched = partial(lookup_join, lookup=earliest, keys=keys, how="inner")
-        only_touched = partial(touched, how="left_semi")
-        tail = counting.read(lambda rows: touched(rows).where(F.col(sequence) >= F.col("_since")))
-
-        ranges, withdrawn = self._ranges(namespace), []
-        if ranges.table.exists():
-            outdated = store(touched(ranges.read(only_touched)).where("end_sequence IS NULL OR end_sequence >= _since"))
-            withdrawn = [outdated.frame.select(*ranges.keys)]
-            # The range that was open when the tail begins stands in for all events before it.
-            open_before = outdated.frame.where("start_sequence < _since").select(
-                *keys, F.col("start_sequence").alias(sequence), F.lit(False).alias(IS_DELETED), *self.tracked
-            )
-            tail = union_all([tail, open_before])
-        recomputed = stays(tail, self.feed, self.tracked).withColumn("_recomputed", F.lit(True))
-        ranges.write(union_all([recomputed, *withdrawn]), batch, delete_when="_recomputed IS NULL")
+        tail = counting.read(lambda rows: lookup_join(rows, earliest, keys, "inner").where(f"{sequence} >= _since"))
+
+        ranges = self._ranges(namespace)
+        if not ranges.table.exists():
+            ranges.write(stays(tail, self.feed, self.tracked), batch)
+            return
+        outdated = self._outdated(ranges, earliest)
+        # The range that was open when the tail begins stands in for all events before it.
+        open_before = outdated.where("start_sequence < _since").select(
+            *keys, F.col("start_sequence").alias(sequence), F.lit(False).alias(IS_DELETED), *self.tracked
+        )
+        recomputed = stays(union_all([tail, open_before]), self.feed, self.tracked)
+        withdrawn = outdated.select(*ranges.keys, F.lit(True).alias("_withdrawn"))
+        ranges.write(union_all([recomputed, withdrawn]), batch, delete_when="_withdrawn")
+
+    def _outdated(self, ranges: KeyedTable, earliest: Stored) -> DataFrame:
+        """The stored ranges that had not ended before their key's earliest new event, ``_since``."""
+        touched = ranges.read(lambda rows: lookup_join(rows, earliest, self.feed.keys, "left_semi"))
+        dated = lookup_join(touched, earliest, self.feed.keys, "inner")
+        return store(dated.where("end_sequence IS NULL OR end_sequence >= _since")).frame
 
     def _ranges(self, namespace: Namespace) -> KeyedTable:
         table = namespace.table(f"{self.name}_state")

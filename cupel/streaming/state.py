@@ -34,10 +34,10 @@ class MergedTable:
 
     def add(self, rows: DataFrame, batch: str) -> None:
         """Merge rows into the table, unless this batch is already in it."""
-        self.add_merged(self.merge(rows), batch)
+        self.append(self.merge(rows), batch)
 
-    def add_merged(self, rows: DataFrame, batch: str) -> None:
-        """Like :meth:`add`, but without a shuffle. The first batch must have one row per key already."""
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Like :meth:`add`, but leave all merging to readers, who take only a table's first batch as it is."""
         stored = self.table.batches()
         if batch not in stored:
             if len(stored) >= BATCHES_BEFORE_COMPACTION:
@@ -52,9 +52,9 @@ class MergedTable:
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """One row per key. ``narrow`` selects keys before they are merged, so the others are never shuffled."""
-        rows = self.table.read()
-        rows = narrow(rows) if narrow else rows
-        return self.merge(rows) if len(self.table.batches()) > 1 else rows
+        version = self.table.latest()
+        rows = narrow(version.read()) if narrow else version.read()
+        return self.merge(rows) if len(version.batches()) > 1 else rows
 
     def added_by(self, batch: str) -> DataFrame:
         """What the latest batch contributed, one row per key that it touched."""
@@ -75,9 +75,12 @@ class KeyedTable:
         self._writes = MergedTable(table, lambda rows: greatest_per(rows, keys, ["_written_by", "_live", *values]))
 
     def write(self, rows: DataFrame, batch: str, delete_when: str = "false") -> None:
-        """Upsert the rows, but delete the keys of those that meet an SQL condition. Within a batch, an upsert wins."""
+        """Upsert the rows, but delete the keys of those that meet an SQL condition.
+
+        A batch may both delete and upsert a key that is already stored; the upsert then counts.
+        """
         marks = {"_written_by": F.lit(batch), "_live": F.expr(f"({delete_when}) IS NOT TRUE")}
-        self._writes.add_merged(rows.withColumns(marks).select(*self.keys, *marks, *self.values), batch)
+        self._writes.append(rows.withColumns(marks).select(*self.keys, *marks, *self.values), batch)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The present rows; ``narrow`` is as in :meth:`MergedTable.read`."""

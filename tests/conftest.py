@@ -26,6 +26,13 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Oslo",
+        # Hadoop starts a process for every local file that it creates or renames, which is most of a tiny job's time.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
     }
     session = build_session("cupel-tests", local)
     session.sparkContext.setLogLevel("OFF")

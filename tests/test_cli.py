@@ -47,7 +47,10 @@ REPORT_SIZES = {
     "rejection-summary": 3,
     "rejections-per-rule": 3,
     "rule-version-impact": 5,
+    "order-destinations": 4,
     "row-counts": 9,
+    "loaded-files": 2,
+    "feed-files": 1,
     "column-profile": 8,
     "hot-customers": 3,
     "orphan-orders": 1,
@@ -74,7 +77,7 @@ REPORT_SIZES = {
     "pass-rates": 7,
     "lineage": 9,
     "skip-causes": 1,
-    "suggested-rules": 13,
+    "suggested-rules": 15,
 }
 
 

@@ -57,8 +57,15 @@ def test_a_stopped_replay_finishes_its_decision_even_if_more_fixes_have_come(spa
     load_entity(namespace, ORDERS, write_lines(tmp_path / "orders.csv", ORDER_HEADER, *lines))
     first = ["(1, 2, 1, 9, 'Lund', 1)", "(2, 2, 1, 2, 'Oslo', 1)", "(3, 3, 7, NULL, NULL, 1)", "(4, 1, 1, 9, NULL, 1)"]
     later = fixes(spark, *first, "(5, 4, 1, 4, NULL, 2)", "(6, NULL, 1, 1, NULL, 2)", "(7, 8, 1, 1, NULL, 2)")
-    attempts = iter([fixes(spark, *first), later, later, later])
-    despite_stops(lambda: replay_quarantine(namespace, ORDERS, attempt) if (attempt := next(attempts, None)) else None)
+    fixes_per_attempt = iter([fixes(spark, *first), later, later])
+
+    def three_attempts():
+        for resubmitted in fixes_per_attempt:
+            replay_quarantine(namespace, ORDERS, resubmitted)
+
+    assert despite_stops(three_attempts) == 3
+    assert_rows(namespace.read(ORDERS.silver_table).select("order_id"), [(1,), (2,), (2,)])
+    assert_rows(namespace.read(ORDERS.rejected_table).select("order_id"), [(3,), (4,), (None,)])
 
     for _ in range(2):
         replay_quarantine(namespace, ORDERS, later)
