@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,13 @@ from cupel.operators.contracts import Contract, check_types, verify
 from cupel.operators.rules import Mode
 from cupel.plans import customer_tables, exports, feed_reports, operations, recovery
 from cupel.plans.live_tables import CurrentOrders, DailyTotals, LiveSummary
-from cupel.plans.refresh import publish_deduplicated, publish_summary_of_current, refresh, refresh_exports
+from cupel.plans.refresh import (
+    publish_deduplicated,
+    publish_summary,
+    publish_summary_of_current,
+    refresh,
+    refresh_exports,
+)
 from cupel.plans.reports import REPORTS
 from cupel.plans.retail import CITY_HISTORY, CUSTOMER_CHANGE_JOB, CUSTOMERS, ENTITIES, ORDER_FEED, ORDERS, SUMMARY_TABLE
 from cupel.plans.run_log import EVENT_LOG_TABLE
@@ -28,12 +34,13 @@ from cupel.queries.catalog import QUERIES
 from cupel.session import build_session
 from cupel.sources.declared_csv import MULTILINE, stream_csv
 from cupel.sources.headed_csv import HeadedFiles, file_headers, read_lines
-from cupel.sources.scratch import store
+from cupel.sources.scratch import materialize
 from cupel.sources.settings import read_settings
 from cupel.sources.tables import Namespace
 from cupel.streaming.quality import running_rule_counts, validate_stream
 
 Arguments = argparse.Namespace
+Handler = Callable[[Arguments], DataFrame | None]
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
 _FEED_TABLES = {"current-orders": CurrentOrders, "daily-totals": DailyTotals}
@@ -42,10 +49,61 @@ _FILE_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "order-parse-loss": lambda spark, path: exports.parse_loss(HeadedFiles.from_path(spark, path), ORDERS.schema),
     "feed-schema-history": lambda spark, path: feed_reports.schema_history(HeadedFiles.from_path(spark, path)),
     "feed-type-proposals": lambda spark, path: feed_reports.propose_types(HeadedFiles.from_path(spark, path)),
-    "feed-audit": lambda spark, path: feed_reports.file_audit(store(read_lines(spark, path)).frame),
+    "feed-audit": lambda spark, path: feed_reports.file_audit(materialize(read_lines(spark, path))),
 }
 
+_CHOICES = {
+    "report": {name: report.purpose for name, report in REPORTS.items()},
+    "query": {name: query.__doc__ for name, query in QUERIES.items()},
+}
+_ARGUMENTS: dict[str, dict[str, Any]] = {
+    "--namespace": {"required": True, "help": "folder of the environment's tables"},
+    "--source": {"required": True, "help": "folder of the input files"},
+    "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.DROP, "help": "what a broken critical rule does"},
+    "--full-refresh": {"action": "store_true", "help": "discard stream state and start again from all files"},
+    "--exports-only": {"action": "store_true", "help": "leave the change files out"},
+    "--multiline": {"action": "store_const", "const": MULTILINE, "help": "allow line breaks in quoted fields"},
+    "--expected-counts": {"required": True, "help": "file that maps table names to row counts"},
+    "--contract": {"help": "contract file in TOML, JSON or YAML; by default the summary's own"},
+    "--candidate": {"required": True, "help": "folder of the other environment's tables"},
+    "--schema-location": {"required": True, "help": "folder that keeps the feed's schema between runs"},
+    "--hints": {"default": ORDER_FEED.hints, "help": "types of the known columns (default: %(default)s)"},
+    "--rename": {"action": "append", "nargs": 2, "default": [], "metavar": ("HEADER", "COLUMN"), "help": "repeatable"},
+    "--output": {"help": "write the whole result as Parquet to this new folder"},
+    "--rows": {"type": int, "default": 50, "help": "how many rows of the result to print (default: %(default)s)"},
+    "entity": {"choices": list(_ENTITIES)},
+    "file_report": {"choices": list(_FILE_REPORTS)},
+    "feed_table": {"choices": list(_FEED_TABLES)},
+    "monitor": {"choices": list(_MONITORS)},
+    "report": {"choices": list(REPORTS), "metavar": "REPORT", "help": "one of those below"},
+    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of those below"},
+    "table": {},
+    "statement": {},
+}
+
+
+@dataclass(frozen=True)
+class _Command:
+    name: str
+    arguments: Sequence[str]
+    passes_if: str | None
+    run: Handler
+
+
+_COMMANDS: list[_Command] = []
+
+
+def _command(name: str, arguments: str, passes_if: str | None = None) -> Callable[[Handler], Handler]:
+    """Declare a command. For a check, ``passes_if`` is the condition that every row of its result must meet."""
 
+    def declare(run: Handler) -> Handler:
+        _COMMANDS.append(_Command(name, arguments.split(), passes_if, run))
+        return run
+
+    return declare
+
+
+@_command("refresh", "--source --namespace --mode --full-refresh --exports-only --multiline")
 def _refresh(args: Arguments) -> DataFrame:
     """Rebuild the bronze, rejected, silver and gold tables and apply new change files."""
     if args.exports_only:
@@ -55,76 +113,90 @@ def _refresh(args: Arguments) -> DataFrame:
     return update_outcome(args.namespace.read(EVENT_LOG_TABLE), update_id).orderBy("table_name")
 
 
+@_command("operate", "--source --namespace --mode --multiline", passes_if="status <> 'failed'")
 def _operate(args: Arguments) -> DataFrame:
     """Refresh incrementally, then run the health checks, then verify the summary's contract."""
     return operations.operate(args.namespace, args.source, args.mode, args.multiline)
 
 
+@_command("accept", "--source --namespace --expected-counts --multiline", passes_if="status = 'ok'")
 def _accept(args: Arguments) -> DataFrame:
     """Rebuild a namespace from nothing and compare its row counts with expected ones."""
     return operations.accept(args.namespace, args.source, args.expected_counts, args.multiline)
 
 
+@_command("verify-contract", "--namespace --contract", passes_if="passed")
 def _verify_contract(args: Arguments) -> DataFrame:
     """Check a stored table's column names and count rules against its contract."""
     contract = _contract(args)
     return verify(args.namespace.read(contract.table), contract)
 
 
+@_command("verify-types", "--namespace --contract", passes_if="status = 'ok'")
 def _verify_types(args: Arguments) -> DataFrame:
     """Check a stored table's types and nulls against its contract."""
     contract = _contract(args)
     return check_types(args.namespace.read(contract.table), contract)
 
 
+@_command("diff", "--namespace --candidate")
 def _diff(args: Arguments) -> DataFrame:
     """List the summary rows that differ between a namespace and a candidate namespace."""
     candidate = Namespace(args.spark, args.candidate).read(SUMMARY_TABLE)
     return row_differences(args.namespace.read(SUMMARY_TABLE), candidate, "copies", "candidate_copies")
 
 
+@_command("deduplicate", "--namespace")
 def _deduplicate(args: Arguments) -> None:
     """Rebuild silver from bronze with one row per id, and the summary from that."""
     publish_deduplicated(args.namespace, lambda entity: args.namespace.read(entity.bronze_table))
 
 
+@_command("summarize-current", "--namespace")
 def _summarize_current(args: Arguments) -> None:
     """Rebuild the summary on the change feed's current customers instead of the export."""
     publish_summary_of_current(args.namespace)
 
 
+@_command("replay-quarantine", "--source --namespace")
 def _replay_quarantine(args: Arguments) -> DataFrame:
-    """Apply resubmitted orders, given as Parquet, to the quarantine and move the recovered ones to silver."""
-    fixes = args.spark.read.parquet(args.source)
-    return recovery.replay_quarantine(args.namespace, ORDERS, fixes).groupBy("outcome").count()
+    """Apply resubmitted orders, given as Parquet, to the quarantine; the recovered ones reach silver and gold."""
+    replayed = recovery.replay_quarantine(args.namespace, ORDERS, args.spark.read.parquet(args.source))
+    publish_summary(args.namespace)
+    return replayed.groupBy("outcome").count()
 
 
+@_command("guard-schema", "entity --source", passes_if="verdict <> 'breaking'")
 def _guard_schema(args: Arguments) -> DataFrame:
     """Compare export files' headers with the declared columns before they are loaded."""
     return exports.header_drift(file_headers(read_lines(args.spark, args.source)), _ENTITIES[args.entity].schema)
 
 
+@_command("migrate", "entity --source --namespace --rename")
 def _migrate(args: Arguments) -> None:
     """Load export files with renamed, reordered or dropped columns into bronze."""
-    renames = dict(pair.split("=", 1) for pair in args.rename)
-    exports.load_migrated(args.namespace, _ENTITIES[args.entity], args.source, renames)
+    exports.load_migrated(args.namespace, _ENTITIES[args.entity], args.source, dict(args.rename))
 
 
+@_command("gate-files", "--source --namespace --full-refresh")
 def _gate_files(args: Arguments) -> DataFrame:
     """Publish each new order file whole, or hold it back if it has a fatal record."""
     return exports.gate_order_files(args.namespace, args.source, args.full_refresh)
 
 
+@_command("inspect-files", "file_report --source")
 def _inspect_files(args: Arguments) -> DataFrame:
     """Report on a folder of CSV files without loading them."""
     return _FILE_REPORTS[args.file_report](args.spark, args.source)
 
 
+@_command("apply-changes", "--source --namespace --full-refresh --multiline")
 def _apply_changes(args: Arguments) -> None:
     """Append new change files to the change log and publish the current customers."""
     CUSTOMER_CHANGE_JOB.run(args.namespace, args.source, args.full_refresh, args.multiline)
 
 
+@_command("publish-history", "--namespace")
 def _publish_history(args: Arguments) -> None:
     """Rebuild the customers' full history and their daily net changes from the change log."""
     delivered = customer_tables.delivered_changes(args.namespace)
@@ -132,29 +204,34 @@ def _publish_history(args: Arguments) -> None:
     customer_tables.publish_net_changes(args.namespace, delivered)
 
 
+@_command("merge-export", "--namespace")
 def _merge_export(args: Arguments) -> DataFrame:
     """Merge the change log into a customer table that starts as the full export."""
     export, delivered = args.namespace.read(CUSTOMERS.bronze_table), customer_tables.delivered_changes(args.namespace)
     return customer_tables.merge_into_export(args.namespace, export, delivered)
 
 
+@_command("compact-changes", "--namespace")
 def _compact_changes(args: Arguments) -> DataFrame:
     """Shrink the change log to one event per customer. History can no longer be rebuilt from it afterwards."""
     compacted = CUSTOMER_CHANGE_JOB.compact_log(args.namespace)
     return compacted.selectExpr("count(*) AS events_kept", "sum(events_removed) AS events_removed")
 
 
+@_command("ingest-feed", "--source --schema-location --namespace --hints --full-refresh")
 def _ingest_feed(args: Arguments) -> DataFrame:
     """Ingest the order feed's new files into its bronze, clean and rescued tables."""
     replace(ORDER_FEED, hints=args.hints).run(args.namespace, args.source, args.schema_location, args.full_refresh)
     return running_rule_counts(args.namespace, ORDER_FEED.clean_table)
 
 
+@_command("repair-feed", "--namespace")
 def _repair_feed(args: Arguments) -> DataFrame:
     """Repair rescued feed records in known local formats and release them to the clean table."""
     return recovery.repair_rescued(args.namespace).groupBy("outcome").count()
 
 
+@_command("follow-export", "entity --source --namespace --mode --full-refresh --multiline")
 def _follow_export(args: Arguments) -> DataFrame:
     """Validate an entity's new CSV files into streamed_<entity>_silver and streamed_<entity>_rejected."""
     entity = replace(_ENTITIES[args.entity], name=f"streamed_{args.entity}")
@@ -163,6 +240,7 @@ def _follow_export(args: Arguments) -> DataFrame:
     return running_rule_counts(generation, entity.silver_table)
 
 
+@_command("follow-summary", "--source --namespace --full-refresh --multiline")
 def _follow_summary(args: Arguments) -> DataFrame:
     """Update the live summary from new order files and from the change log."""
     change_tables = args.namespace.generation(CUSTOMER_CHANGE_JOB.log_table)
@@ -172,6 +250,7 @@ def _follow_summary(args: Arguments) -> DataFrame:
     return summary.read()
 
 
+@_command("follow-cities", "--namespace")
 def _follow_cities(args: Arguments) -> DataFrame:
     """Update the customers' city history from the change log."""
     generation = args.namespace.generation(CUSTOMER_CHANGE_JOB.log_table)
@@ -179,6 +258,7 @@ def _follow_cities(args: Arguments) -> DataFrame:
     return CITY_HISTORY.read(generation)
 
 
+@_command("follow-feed", "feed_table --source --namespace --full-refresh")
 def _follow_feed(args: Arguments) -> DataFrame:
     """Update a table that follows the order feed's files."""
     table = _FEED_TABLES[args.feed_table](args.namespace.following(args.feed_table, args.source, args.full_refresh))
@@ -186,6 +266,7 @@ def _follow_feed(args: Arguments) -> DataFrame:
     return table.read()
 
 
+@_command("watch", "monitor --namespace")
 def _watch(args: Arguments) -> DataFrame:
     """Update a monitor from the new events in the namespace's event log."""
     monitor = _MONITORS[args.monitor](args.namespace)
@@ -193,22 +274,26 @@ def _watch(args: Arguments) -> DataFrame:
     return monitor.read()
 
 
+@_command("report", "report --namespace")
 def _report(args: Arguments) -> DataFrame:
     """Run a report on a namespace's stored tables."""
-    return REPORTS[args.report](args.namespace)
+    return REPORTS[args.report].run(args.namespace)
 
 
+@_command("show", "table --namespace")
 def _show(args: Arguments) -> DataFrame:
     """Read a stored table."""
     return args.namespace.read(args.table)
 
 
+@_command("sql", "statement --namespace")
 def _sql(args: Arguments) -> DataFrame:
     """Run a Spark SQL query in which a namespace's tables go by their names."""
     args.namespace.create_views()
     return args.spark.sql(args.statement)
 
 
+@_command("query", "query --source")
 def _query(args: Arguments) -> DataFrame:
     """Run a ready-made query on a folder of raw Parquet tables."""
     return QUERIES[args.query](args.spark, args.source)
@@ -220,74 +305,23 @@ def _contract(args: Arguments) -> Contract:
     return operations.shipped_contract(SUMMARY_TABLE)
 
 
-_ARGUMENTS: dict[str, dict[str, Any]] = {
-    "--namespace": {"required": True, "help": "folder of the environment's tables"},
-    "--source": {"required": True, "help": "folder of the input files"},
-    "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.DROP, "help": "what a broken critical rule does"},
-    "--full-refresh": {"action": "store_true", "help": "discard stream state and start again from all files"},
-    "--exports-only": {"action": "store_true", "help": "leave the change files out"},
-    "--multiline": {"action": "store_const", "const": MULTILINE, "help": "allow line breaks in quoted fields"},
-    "--expected-counts": {"required": True, "help": "file that maps table names to row counts"},
-    "--contract": {"help": "contract file in TOML, JSON or YAML; by default the summary's own"},
-    "--candidate": {"required": True, "help": "folder of the other environment's tables"},
-    "--schema-location": {"required": True, "help": "folder that keeps the feed's schema between runs"},
-    "--hints": {"default": ORDER_FEED.hints, "help": "types of the known columns (default: %(default)s)"},
-    "--rename": {"action": "append", "default": [], "metavar": "HEADER=COLUMN", "help": "may be repeated"},
-    "--output": {"help": "write the whole result as Parquet to this new folder"},
-    "--rows": {"type": int, "default": 50, "help": "how many rows of the result to print (default: %(default)s)"},
-    "entity": {"choices": list(_ENTITIES)},
-    "file_report": {"choices": list(_FILE_REPORTS)},
-    "feed_table": {"choices": list(_FEED_TABLES)},
-    "monitor": {"choices": list(_MONITORS)},
-    "report": {"choices": list(REPORTS), "metavar": "REPORT", "help": "one of %(choices)s"},
-    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
-    "table": {},
-    "statement": {},
-}
-
-# Each command's arguments and, for a check, the condition that every row of its result must meet.
-_COMMANDS: dict[Callable[[Arguments], DataFrame | None], tuple[str, str | None]] = {
-    _refresh: ("--source --namespace --mode --full-refresh --exports-only --multiline", None),
-    _operate: ("--source --namespace --mode --multiline", "status <> 'failed'"),
-    _accept: ("--source --namespace --expected-counts --multiline", "status = 'ok'"),
-    _verify_contract: ("--namespace --contract", "passed"),
-    _verify_types: ("--namespace --contract", "status = 'ok'"),
-    _diff: ("--namespace --candidate", None),
-    _deduplicate: ("--namespace", None),
-    _summarize_current: ("--namespace", None),
-    _replay_quarantine: ("--source --namespace", None),
-    _guard_schema: ("entity --source", "verdict <> 'breaking'"),
-    _migrate: ("entity --source --namespace --rename", None),
-    _gate_files: ("--source --namespace --full-refresh", None),
-    _inspect_files: ("file_report --source", None),
-    _apply_changes: ("--source --namespace --full-refresh --multiline", None),
-    _publish_history: ("--namespace", None),
-    _merge_export: ("--namespace", None),
-    _compact_changes: ("--namespace", None),
-    _ingest_feed: ("--source --schema-location --namespace --hints --full-refresh", None),
-    _repair_feed: ("--namespace", None),
-    _follow_export: ("entity --source --namespace --mode --full-refresh --multiline", None),
-    _follow_summary: ("--source --namespace --full-refresh --multiline", None),
-    _follow_cities: ("--namespace", None),
-    _follow_feed: ("feed_table --source --namespace --full-refresh", None),
-    _watch: ("monitor --namespace", None),
-    _report: ("report --namespace", None),
-    _show: ("table --namespace", None),
-    _sql: ("statement --namespace", None),
-    _query: ("query --source", None),
-}
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="cupel", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for run, (arguments, condition) in _COMMANDS.items():
-        name = run.__name__.lstrip("_").replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for argument in (*arguments.split(), "--output", "--rows"):
-            command.add_argument(argument, **_ARGUMENTS[argument])
-        command.set_defaults(run=run, condition=condition)
+    for command in _COMMANDS:
+        choices = [item for argument in command.arguments for item in _CHOICES.get(argument, {}).items()]
+        listing = "\n".join(f"  {name:32}{purpose}" for name, purpose in choices)
+        subparser = commands.add_parser(
+            command.name,
+            help=command.run.__doc__,
+            description=command.run.__doc__,
+            epilog=listing,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        for argument in (*command.arguments, "--output", "--rows"):
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
+        subparser.set_defaults(run=command.run, condition=command.passes_if)
     return parser
 
 
@@ -310,7 +344,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _deliver(result: DataFrame, args: Arguments) -> None:
     """Print or write a result. A check's report starts with its failures, and is delivered before they are raised."""
     if args.condition:
-        result = store(result).frame.orderBy(F.expr(args.condition))
+        result = materialize(result).orderBy(F.expr(args.condition))
     if args.output:
         result.write.parquet(args.output)
     elif args.rows:

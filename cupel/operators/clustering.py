@@ -4,22 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.windows import so_far, whole, with_running
+from cupel.operators.windows import with_places
 
 Centers = dict[int, Sequence[float]]
 
 
 def equal_groups(df: DataFrame, order: Sequence[str], groups: int, name: str) -> DataFrame:
     """Cut all rows, in a unique ``order``, into groups of equal size numbered from 0, without a single-task sort."""
-
-    def place(window: WindowSpec) -> dict[str, Column]:
-        return {"_before": F.sum("_one").over(so_far(window)) - 1, "_rows": F.sum("_one").over(whole(window))}
-
-    placed = with_running(df.withColumn("_one", F.lit(1).cast("bigint")), [], order, place, carry={"_one": F.sum})
-    return placed.withColumn(name, F.expr(f"int(_before * {groups} DIV _rows)")).drop("_one", "_before", "_rows")
+    group = F.expr(f"int((place - 1) * {groups} DIV places)")
+    return with_places(df, [], order).withColumn(name, group).drop("place", "places")
 
 
 def standardize(df: DataFrame, features: Mapping[str, Column]) -> DataFrame:

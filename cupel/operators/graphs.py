@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup_join
-from cupel.sources.scratch import Stored, store
+from cupel.sources.scratch import Stored, materialize, store
 
 
 def shortest_paths(links: DataFrame, scope: Sequence[str], source: str, target: str) -> DataFrame:
@@ -22,14 +22,14 @@ def shortest_paths(links: DataFrame, scope: Sequence[str], source: str, target:
     """
     pair = [*scope, source, target]
     different = F.col(source) != F.col(target)
-    known = store(links.where(different).select(*pair).distinct().withColumn("distance", F.lit(1))).frame
+    known = materialize(links.where(different).select(*pair).distinct().withColumn("distance", F.lit(1)))
     reach = 1
     while not (longest := known.where(F.col("distance") == reach)).isEmpty():
         heads = longest.select(*scope, source, F.col(target).alias("_via"))
         tails = known.select(*scope, F.col(source).alias("_via"), target, (F.col("distance") + reach).alias("distance"))
         # Both sides are plain scans, so adaptive execution can split the partition of a hub.
         longer = heads.join(tails, [*scope, "_via"]).drop("_via").where(different)
-        known = store(known.unionByName(longer).groupBy(*pair).agg(F.min("distance").alias("distance"))).frame
+        known = materialize(known.unionByName(longer).groupBy(*pair).agg(F.min("distance").alias("distance")))
         reach *= 2
     return known
 

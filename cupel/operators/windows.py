@@ -11,12 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.operators.frames import computed_once, union_all
 from cupel.session import slice_rows
-from cupel.sources.scratch import store
+from cupel.sources.scratch import materialize, store
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -94,6 +94,16 @@ def with_running(
     return _windowed(df, keys, order, columns, stand_ins, sample_from)
 
 
+def with_places(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` within its key, counting from 1, and the key's number of ``places``."""
+
+    def places(window: WindowSpec) -> dict[str, Column]:
+        return {"place": F.sum("_one").over(so_far(window)), "places": F.sum("_one").over(whole(window))}
+
+    ones = df.withColumn("_one", F.lit(1).cast("bigint"))
+    return with_running(ones, keys, order, places, carry={"_one": F.sum}).drop("_one")
+
+
 def _windowed(
     df: DataFrame,
     keys: Sequence[str],
@@ -103,8 +113,9 @@ def _windowed(
     sample_from: DataFrame | None,
 ) -> DataFrame:
     if sample_from is None:
-        stored = store(df)
-        df, sample_from, row_count = stored.frame, stored.frame, stored.rows
+        counted = Observation()
+        df = sample_from = materialize(df.observe(counted, F.count("*").alias("rows")))
+        row_count = counted.get["rows"]
     else:
         row_count = sample_from.count()
     rows_per_slice = max(slice_rows(df.sparkSession), math.ceil(row_count / MAX_SLICES))

@@ -22,7 +22,7 @@ from cupel.plans.retail import (
     region_of,
     with_zero_totals,
 )
-from cupel.sources.scratch import store
+from cupel.sources.scratch import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -71,7 +71,7 @@ def segment_customers(silver_customers: DataFrame, silver_orders: DataFrame, seg
     }
     ids = silver_customers.select("customer_id").distinct()
     totals = with_zero_totals(ids.join(order_totals(silver_orders), "customer_id", "left"))
-    started = store(equal_groups(totals, ["total_amount", "customer_id"], segments, "segment")).frame
+    started = materialize(equal_groups(totals, ["total_amount", "customer_id"], segments, "segment"))
     return k_means(standardize(started, features), list(features), "segment", segments).drop(*features)
 
 

@@ -20,7 +20,7 @@ from cupel.parallel import in_parallel
 from cupel.plans.retail import ORDERS, TOTAL_TYPE
 from cupel.sources.declared_csv import INGESTED_AT, LANDED_AT, SOURCE_FILE
 from cupel.sources.headed_csv import HeadedFiles, number_lines, stream_lines
-from cupel.sources.scratch import store
+from cupel.sources.scratch import materialize, store
 from cupel.sources.tables import Namespace
 from cupel.streaming.runner import drain
 
@@ -104,7 +104,7 @@ def gate_order_files(namespace: Namespace, landing: str, full_refresh: bool = Fa
 
     def decide(lines: DataFrame, batch: str) -> None:
         files = HeadedFiles.from_lines(number_lines(lines))
-        records = store(parse_columns(files.by_name(ORDERS.schema.names), ORDERS.schema)).frame
+        records = materialize(parse_columns(files.by_name(ORDERS.schema.names), ORDERS.schema))
         generation.table(GATE_FILES_TABLE).append(_file_verdicts(files.headers, records), batch)
         verdicts = generation.table(GATE_FILES_TABLE).read([batch])
         held = store(verdicts.where("status = 'held'").select(SOURCE_FILE))

@@ -14,11 +14,11 @@ from cupel.operators.frames import union_all
 from cupel.operators.joins import as_of_join, lookup_join
 from cupel.operators.rescue import RESCUED
 from cupel.operators.statistics import distribution_shift
-from cupel.operators.windows import so_far, whole, with_running
+from cupel.operators.windows import so_far, whole, with_places, with_running
 from cupel.plans.retail import CUSTOMER_CHANGES, ORDER_FEED, order_measures
 from cupel.sources.declared_csv import LANDED_AT, SOURCE_FILE
 from cupel.sources.headed_csv import HeadedFiles, filled_lines, header_names
-from cupel.sources.scratch import store
+from cupel.sources.scratch import materialize
 
 # The types that can be proposed, narrowest first, under the name of the count of values that fit them.
 _PROPOSABLE = {"integer_values": LongType(), "decimal_values": DecimalType(10, 2), "date_values": DateType()}
@@ -130,19 +130,13 @@ def _ordered_digests(lines: DataFrame) -> DataFrame:
     """
     filled = filled_lines(lines).drop("landed_at")
     checksum = F.sum(F.xxhash64("line_text").cast("decimal(20,0)")).alias("checksum")
-    checksums = store(filled.groupBy("file_name").agg(checksum)).frame
+    checksums = materialize(filled.groupBy("file_name").agg(checksum))
     suspects = checksums.join(checksums.groupBy("checksum").count().where("count > 1"), "checksum", "left_semi")
     suspect_lines = lookup_join(filled, suspects.select("file_name"), ["file_name"], "left_semi")
-    numbered = with_running(
-        suspect_lines.withColumn("one", F.lit(1).cast("bigint")),
-        ["file_name"],
-        ["line_no"],
-        lambda window: {"place": F.sum("one").over(so_far(window))},
-        carry={"one": F.sum},
-    )
+    numbered = with_places(suspect_lines, ["file_name"], ["line_no"])
     hashed = numbered.select("file_name", F.sha2(F.concat_ws(":", "place", "line_text"), 256).alias("hex"))
     halves = (F.bit_xor(F.conv(F.substring("hex", start, 15), 16, 10).cast("bigint")) for start in (1, 16))
-    return store(hashed.groupBy("file_name").agg(F.concat_ws(":", *halves).alias("digest"))).frame
+    return materialize(hashed.groupBy("file_name").agg(F.concat_ws(":", *halves).alias("digest")))
 
 
 def lateness(orders: DataFrame) -> DataFrame:

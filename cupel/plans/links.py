@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel.operators.graphs import connected_components, shortest_paths
 from cupel.operators.joins import lookup_join
 from cupel.sources.event_log import FLOW_PROGRESS, UPDATE_KEY, events_of, mentioning, table_links, within_updates
-from cupel.sources.scratch import store
+from cupel.sources.scratch import materialize
 
 
 def downstream_tables(log: DataFrame) -> DataFrame:
@@ -21,12 +21,12 @@ def downstream_tables(log: DataFrame) -> DataFrame:
 
 def causes_of_skips(log: DataFrame) -> DataFrame:
     """For every table that an update skipped, the nearest failed table upstream and how many there are."""
-    troubled = store(
+    troubled = materialize(
         events_of(mentioning(within_updates(log), "FAILED", "SKIPPED"), FLOW_PROGRESS)
         .where("table_name IS NOT NULL AND status IN ('FAILED', 'SKIPPED')")
         .select(*UPDATE_KEY, "table_name", "status")
         .distinct()
-    ).frame
+    )
     failed = troubled.where("status = 'FAILED'").selectExpr(*UPDATE_KEY, "table_name AS upstream_table")
     skipped = troubled.where("status = 'SKIPPED'").drop("status")
 
@@ -67,7 +67,7 @@ def identity_clusters(sightings: DataFrame, most_sharers: int = 20) -> DataFrame
     )
     stars = sharers.select(F.array_min("ids").alias("hub"), F.explode("ids").alias("member"))
 
-    members = store(connected_components(stars, "hub", "member").withColumnRenamed("node", "customer_id")).frame
+    members = materialize(connected_components(stars, "hub", "member").withColumnRenamed("node", "customer_id"))
     clusters = members.groupBy("component").agg(F.min("customer_id").alias("least"), F.count("*").alias("size"))
     return (
         rows.select("customer_id")

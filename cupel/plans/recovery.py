@@ -29,6 +29,7 @@ def replay_quarantine(namespace: Namespace, entity: Entity, fixes: DataFrame) ->
 
     ``fixes`` has the entity's columns, ``fixed_at`` and ``fix_id``; each key's latest fix replaces the whole row.
     Returns every quarantined row with its new values, its ``outcome`` and any remaining ``rejection_reason``.
+    A refresh rebuilds both tables from the export, so the replay belongs after each refresh.
     """
     silver, rejected = namespace.table(entity.silver_table), namespace.table(entity.rejected_table)
     quarantined = rejected.batches()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +19,7 @@ from cupel.plans import analytics, feed_reports, links, reconciliation, rejectio
 from cupel.plans.customer_tables import by_landing_day, delivered_changes
 from cupel.plans.exports import loaded_files
 from cupel.plans.refresh import LINEAGE
+from cupel.plans.rejections import all_rejections
 from cupel.plans.retail import CUSTOMER_CHANGES, CUSTOMERS, ENTITIES, ORDER_FEED, ORDERS, SUMMARY_TABLE
 from cupel.plans.run_log import EVENT_LOG_TABLE
 from cupel.sources.declared_csv import INGESTED_AT, SOURCE_FILE
@@ -24,14 +27,30 @@ from cupel.sources.event_log import rule_results
 from cupel.sources.tables import Namespace
 from cupel.streaming.quality import running_rule_counts
 
-Report = Callable[[Namespace], DataFrame]
 
+class Report:
+    """What a report answers, the function that computes it, and that function's arguments.
 
-def _bronze(namespace: Namespace, entity: Entity) -> DataFrame:
+    An argument is the name of a stored table, or a function that takes it from the namespace. Without any, ``compute``
+    gets the namespace itself.
+    """
+
+    def __init__(self, purpose: str, compute: Callable[..., DataFrame], *inputs: str | Callable[[Namespace], Any]):
+        self.purpose = purpose
+        self._compute = compute
+        self._inputs = inputs
+
+    def run(self, namespace: Namespace) -> DataFrame:
+        """The report on one namespace."""
+        arguments = [namespace.read(each) if isinstance(each, str) else each(namespace) for each in self._inputs]
+        return self._compute(*arguments) if arguments else self._compute(namespace)
+
+
+def _bronze(entity: Entity, namespace: Namespace) -> DataFrame:
     return namespace.read(entity.bronze_table).select(*entity.schema.names)
 
 
-def _silver(namespace: Namespace, entity: Entity) -> DataFrame:
+def _silver(entity: Entity, namespace: Namespace) -> DataFrame:
     return namespace.read(entity.silver_table).drop(SOURCE_FILE, INGESTED_AT)
 
 
@@ -39,61 +58,128 @@ def _events(namespace: Namespace) -> DataFrame:
     return usable_events(delivered_changes(namespace), CUSTOMER_CHANGES)
 
 
-def _on(table: str, report: Callable[[DataFrame], DataFrame]) -> Report:
-    return lambda namespace: report(namespace.read(table))
-
-
-def _per_entity(report: Callable[[Namespace, Entity], DataFrame]) -> Report:
-    return lambda namespace: stack("entity", {entity.name: report(namespace, entity) for entity in ENTITIES})
-
-
-REPORTS: dict[str, Report] = {
-    # The quarantine and the rules.
-    "rejected-rows": lambda ns: rejections.rejection_list(rejections.all_rejections(ns)),
-    "rejection-summary": lambda ns: rejections.ranked_reasons(rejections.all_rejections(ns)),
-    "rejections-per-rule": lambda ns: rejections.count_by_rule(rejections.all_rejections(ns)),
-    "order-destinations": lambda ns: rejections.order_destinations(_silver(ns, ORDERS), ns.read(ORDERS.rejected_table)),
-    "rule-version-impact": lambda ns: rejections.candidate_impact(lambda entity: _bronze(ns, entity)),
-    "suggested-rules": _per_entity(lambda ns, entity: rejections.suggested_rules(_bronze(ns, entity))),
-    # The batch tables.
-    "row-counts": lambda ns: row_counts({table: ns.read(table) for table in LINEAGE}),
-    "loaded-files": _per_entity(lambda ns, entity: loaded_files(ns.read(entity.bronze_table))),
-    "column-profile": _per_entity(lambda ns, entity: column_profile(_bronze(ns, entity))),
-    "duplicate-keys": _per_entity(lambda ns, entity: duplicate_keys(_silver(ns, entity), entity.key)),
-    "hot-customers": lambda ns: heavy_keys(_bronze(ns, ORDERS), "customer_id"),
-    "orphan-orders": lambda ns: reconciliation.orphans(_bronze(ns, CUSTOMERS), _silver(ns, ORDERS)),
-    "layer-reconciliation": lambda ns: reconciliation.account_for_orders(_bronze(ns, CUSTOMERS), _bronze(ns, ORDERS)),
-    "region-rollup": _on(SUMMARY_TABLE, analytics.roll_up),
-    "amount-percentiles": _on(ORDERS.silver_table, analytics.amount_percentiles),
-    "amount-outliers": _on(ORDERS.silver_table, analytics.amount_outliers),
-    "segments": lambda ns: analytics.segment_customers(_silver(ns, CUSTOMERS), _silver(ns, ORDERS)),
-    # The change log.
-    "change-audit": lambda ns: delivery_audit(by_landing_day(delivered_changes(ns)), CUSTOMER_CHANGES, "landed_date"),
-    "lifecycle-violations": lambda ns: lifecycle_violations(delivered_changes(ns), CUSTOMER_CHANGES, "change_type"),
-    "weekly-customers": lambda ns: analytics.live_customers_by_week(_events(ns)),
-    "identity-clusters": lambda ns: links.identity_clusters(union_all([_bronze(ns, CUSTOMERS), delivered_changes(ns)])),
-    "customer-sources": lambda ns: reconciliation.compare_customer_sources(
-        _silver(ns, CUSTOMERS), winners(_events(ns), CUSTOMER_CHANGES)
-    ),
-    # The evolving order feed.
-    "feed-files": _on(ORDER_FEED.bronze_table, loaded_files),
-    "feed-rule-counts": lambda ns: running_rule_counts(ns, ORDER_FEED.clean_table),
-    "feed-lateness": _on(ORDER_FEED.clean_table, feed_reports.lateness),
-    "feed-amount-drift": _on(ORDER_FEED.clean_table, feed_reports.amount_drift),
-    "feed-customers": lambda ns: feed_reports.with_customer_as_known(ns.read(ORDER_FEED.clean_table), _events(ns)),
-    # The event log.
-    "runs": _on(EVENT_LOG_TABLE, run_reports.update_history),
-    "table-progress": _on(EVENT_LOG_TABLE, run_reports.table_progress),
-    "rule-counts": _on(EVENT_LOG_TABLE, rule_results),
-    "freshness": _on(EVENT_LOG_TABLE, run_reports.freshness),
-    "reliability": _on(EVENT_LOG_TABLE, run_reports.reliability),
-    "outages": _on(EVENT_LOG_TABLE, run_reports.outages),
-    "unhealthy-runs": _on(EVENT_LOG_TABLE, run_reports.unhealthy_updates),
-    "row-count-drift": _on(EVENT_LOG_TABLE, run_trends.volume_drift),
-    "pass-rates": _on(EVENT_LOG_TABLE, run_trends.pass_rates),
-    "drop-spikes": _on(EVENT_LOG_TABLE, run_trends.drop_spikes),
-    "lineage": _on(EVENT_LOG_TABLE, links.downstream_tables),
-    "skip-causes": _on(EVENT_LOG_TABLE, links.causes_of_skips),
-    "duration-model": _on(EVENT_LOG_TABLE, run_models.duration_fit),
-    "volume-forecast": _on(EVENT_LOG_TABLE, run_models.volume_forecast),
+def _per_entity(compute: Callable[[Entity, Namespace], DataFrame]) -> Callable[[Namespace], DataFrame]:
+    return lambda namespace: stack("entity", {entity.name: compute(entity, namespace) for entity in ENTITIES})
+
+
+_ON_RULES = {
+    "rejected-rows": Report("Every quarantined row with its reasons", rejections.rejection_list, all_rejections),
+    "rejection-summary": Report("The commonest rejection reasons", rejections.ranked_reasons, all_rejections),
+    "rejections-per-rule": Report("What meeting each rule would release", rejections.count_by_rule, all_rejections),
+    "order-destinations": Report(
+        "Where the orders and their money went",
+        rejections.order_destinations,
+        ORDERS.silver_table,
+        ORDERS.rejected_table,
+    ),
+    "rule-version-impact": Report(
+        "How the proposed rules would change the verdicts",
+        rejections.candidate_impact,
+        lambda namespace: partial(_bronze, namespace=namespace),
+    ),
+    "suggested-rules": Report(
+        "Warning rules learned from bronze",
+        _per_entity(lambda entity, namespace: rejections.suggested_rules(_bronze(entity, namespace))),
+    ),
+}
+
+_ON_BATCH_TABLES = {
+    "row-counts": Report(
+        "The size of the refresh's nine tables",
+        row_counts,
+        lambda namespace: {table: namespace.read(table) for table in LINEAGE},
+    ),
+    "loaded-files": Report(
+        "The files that bronze came from",
+        _per_entity(lambda entity, namespace: loaded_files(namespace.read(entity.bronze_table))),
+    ),
+    "column-profile": Report(
+        "Nulls, blanks and distinct values per bronze column",
+        _per_entity(lambda entity, namespace: column_profile(_bronze(entity, namespace))),
+    ),
+    "duplicate-keys": Report(
+        "Ids on several silver rows, and whether they conflict",
+        _per_entity(lambda entity, namespace: duplicate_keys(_silver(entity, namespace), entity.key)),
+    ),
+    "hot-customers": Report(
+        "Customer ids with an outsized share of the orders", partial(heavy_keys, key="customer_id"), ORDERS.bronze_table
+    ),
+    "orphan-orders": Report(
+        "Valid orders that the summary leaves out", reconciliation.orphans, CUSTOMERS.bronze_table, ORDERS.silver_table
+    ),
+    "layer-reconciliation": Report(
+        "Every order and cent between bronze and gold",
+        reconciliation.account_for_orders,
+        CUSTOMERS.bronze_table,
+        ORDERS.bronze_table,
+    ),
+    "region-rollup": Report("The summary per city, per region and in total", analytics.roll_up, SUMMARY_TABLE),
+    "amount-percentiles": Report("A basis for amount thresholds", analytics.amount_percentiles, ORDERS.silver_table),
+    "amount-outliers": Report("Orders far above a customer's usual", analytics.amount_outliers, ORDERS.silver_table),
+    "segments": Report(
+        "Customers by how often and how much they buy",
+        analytics.segment_customers,
+        CUSTOMERS.silver_table,
+        ORDERS.silver_table,
+    ),
+}
+
+_ON_CHANGES = {
+    "change-audit": Report(
+        "Unusable, replayed, late and conflicting events per day",
+        lambda delivered: delivery_audit(by_landing_day(delivered), CUSTOMER_CHANGES, "landed_date"),
+        delivered_changes,
+    ),
+    "lifecycle-violations": Report(
+        "Events that hint at lost ones",
+        partial(lifecycle_violations, feed=CUSTOMER_CHANGES, operation="change_type"),
+        delivered_changes,
+    ),
+    "weekly-customers": Report("Live customers per region and week", analytics.live_customers_by_week, _events),
+    "identity-clusters": Report(
+        "Customer ids that email addresses tie together",
+        lambda export, delivered: links.identity_clusters(union_all([export, delivered])),
+        CUSTOMERS.bronze_table,
+        delivered_changes,
+    ),
+    "customer-sources": Report(
+        "Where the export and the change feed disagree",
+        lambda silver, events: reconciliation.compare_customer_sources(silver, winners(events, CUSTOMER_CHANGES)),
+        CUSTOMERS.silver_table,
+        _events,
+    ),
+}
+
+_ON_ORDER_FEED = {
+    "feed-files": Report("The files that the feed has ingested", loaded_files, ORDER_FEED.bronze_table),
+    "feed-rule-counts": Report(
+        "The feed records dropped so far", partial(running_rule_counts, validated=ORDER_FEED.clean_table)
+    ),
+    "feed-lateness": Report("When a day's orders are all in", feed_reports.lateness, ORDER_FEED.clean_table),
+    "feed-amount-drift": Report("How amounts move between weeks", feed_reports.amount_drift, ORDER_FEED.clean_table),
+    "feed-customers": Report(
+        "Each feed order's customer as known when it landed",
+        feed_reports.with_customer_as_known,
+        ORDER_FEED.clean_table,
+        _events,
+    ),
+}
+
+_ON_EVENT_LOG = {
+    "runs": Report("Start, duration and outcome of every update", run_reports.update_history, EVENT_LOG_TABLE),
+    "table-progress": Report("Rows written and dropped per update", run_reports.table_progress, EVENT_LOG_TABLE),
+    "rule-counts": Report("Passed and failed rows per update and rule", rule_results, EVENT_LOG_TABLE),
+    "freshness": Report("When each table was last written", run_reports.freshness, EVENT_LOG_TABLE),
+    "reliability": Report("How updates end and how long they take", run_reports.reliability, EVENT_LOG_TABLE),
+    "outages": Report("Runs of failed updates and the time to recover", run_reports.outages, EVENT_LOG_TABLE),
+    "unhealthy-runs": Report("Completed updates with unsound counts", run_reports.unhealthy_updates, EVENT_LOG_TABLE),
+    "row-count-drift": Report("Row counts against the previous update", run_trends.volume_drift, EVENT_LOG_TABLE),
+    "pass-rates": Report("Each rule's pass rate over time", run_trends.pass_rates, EVENT_LOG_TABLE),
+    "drop-spikes": Report("Updates that dropped unusually many rows", run_trends.drop_spikes, EVENT_LOG_TABLE),
+    "lineage": Report("The tables that a change to another would reach", links.downstream_tables, EVENT_LOG_TABLE),
+    "skip-causes": Report("The failure behind each skipped table", links.causes_of_skips, EVENT_LOG_TABLE),
+    "duration-model": Report("Run time against what the volume suggests", run_models.duration_fit, EVENT_LOG_TABLE),
+    "volume-forecast": Report("Recent bronze volumes against predicted", run_models.volume_forecast, EVENT_LOG_TABLE),
 }
+
+REPORTS = _ON_RULES | _ON_BATCH_TABLES | _ON_CHANGES | _ON_ORDER_FEED | _ON_EVENT_LOG

@@ -12,7 +12,7 @@ from cupel.functions.times import seconds_between
 from cupel.operators.joins import lookup_join
 from cupel.plans.run_trends import SERIES, completed_updates
 from cupel.sources.event_log import FLOW_PROGRESS, UPDATE_KEY, events_of
-from cupel.sources.scratch import store
+from cupel.sources.scratch import materialize, store
 
 # The distance in log volume from the usual one at which a run has a quarter of its weight left.
 _OUTLIER_SCALE = 0.3
@@ -42,7 +42,7 @@ def duration_fit(log: DataFrame, least_updates: int = 5) -> DataFrame:
     """Each completed update's duration beside the one that a straight line on input rows, per deployment, expects."""
     inputs = bronze_volumes(log).groupBy(*UPDATE_KEY).agg(F.sum("actual_rows").alias("input_rows"))
     duration = seconds_between(F.col("first_progress_at"), F.col("last_progress_at")).alias("duration_seconds")
-    runs = store(inputs.join(completed_updates(log).select(*UPDATE_KEY, duration), UPDATE_KEY)).frame
+    runs = materialize(inputs.join(completed_updates(log).select(*UPDATE_KEY, duration), UPDATE_KEY))
     lines = runs.groupBy("deployment").agg(
         F.expr(f"count(*) >= {least_updates} AND min(input_rows) < max(input_rows) AS can_fit"),
         F.regr_slope("duration_seconds", "input_rows").alias("slope"),
@@ -71,7 +71,7 @@ def volume_forecast(log: DataFrame, held_out_days: int = 14, least_runs: int = 7
             F.weekday(F.col("started_at").cast("date")).alias("weekday"),
         )
     )
-    runs = store(observed).frame
+    runs = materialize(observed)
     predicted = predict_volumes(runs.where("training"), runs.where("NOT training"), least_runs)
     return predicted.select(*UPDATE_KEY, "table_name", "actual_rows", "predicted_rows")
 

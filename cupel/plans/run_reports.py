@@ -27,7 +27,7 @@ from cupel.sources.event_log import (
     table_events,
     within_updates,
 )
-from cupel.sources.scratch import store
+from cupel.sources.scratch import materialize
 
 
 def update_spans(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,7 +97,7 @@ def freshness(log: DataFrame, stale_after_seconds: int = 86_400) -> DataFrame:
 def reliability(log: DataFrame) -> DataFrame:
     """Per deployment, how its updates ended and the exact median and 95th percentile of completed durations."""
     spans = update_spans(within_updates(log), UPDATE_KEY)
-    updates = store(spans.select("deployment", "final_state", "duration_seconds")).frame
+    updates = materialize(spans.select("deployment", "final_state", "duration_seconds"))
     state = F.col("final_state")
     outcomes = updates.groupBy("deployment").agg(
         F.count("*").alias("updates"),

@@ -32,20 +32,28 @@ class Stored:
     size: int
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from a written copy.
+
+    Unlike with ``checkpoint()``, later steps can skip its columns and Spark knows its size.
+    """
+    path = scratch_folder(df.sparkSession).path
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store(df: DataFrame) -> Stored:
-    """Compute ``df`` once, measure it on the way and continue from the written copy."""
-    spark, schema = df.sparkSession, df.schema
-    path = scratch_folder(spark).path
+    """Like :func:`materialize`, and measure the rows as they are written."""
     widths = [
         f"coalesce(octet_length(CAST({quoted(field.name)} AS STRING)), 0)"
-        for field in schema
+        for field in df.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
-    row_size = " + ".join([f"{BYTES_PER_VALUE * (len(schema) + 1)}L", *widths])
+    row_size = " + ".join([f"{BYTES_PER_VALUE * (len(df.columns) + 1)}L", *widths])
     measured = Observation()
-    df.observe(measured, F.expr("count(*) AS rows"), F.expr(f"sum({row_size}) AS size")).write.parquet(path)
+    frame = materialize(df.observe(measured, F.expr("count(*) AS rows"), F.expr(f"sum({row_size}) AS size")))
     figures = measured.get
-    return Stored(spark.read.schema(schema).parquet(path), figures["rows"], figures["size"] or 0)
+    return Stored(frame, figures["rows"], figures["size"] or 0)
 
 
 def scratch_folder(spark: SparkSession) -> Folder:

@@ -14,7 +14,7 @@ from cupel.operators.changes import IS_DELETED, ChangeFeed, compact, live_rows,
 from cupel.operators.frames import union_all
 from cupel.operators.joins import lookup_join
 from cupel.sources.declared_csv import LANDED_AT, CsvOptions, landing_time, stream_csv
-from cupel.sources.scratch import Stored, store
+from cupel.sources.scratch import Stored, materialize, store
 from cupel.sources.tables import Namespace, Table
 from cupel.streaming.runner import append_stream, drain
 from cupel.streaming.state import KeyedTable, MergedTable
@@ -129,7 +129,7 @@ class TrackedHistory:
         """The stored ranges that had not ended before their key's earliest new event, ``_since``."""
         touched = ranges.read(lambda rows: lookup_join(rows, earliest, self.feed.keys, "left_semi"))
         dated = lookup_join(touched, earliest, self.feed.keys, "inner")
-        return store(dated.where("end_sequence IS NULL OR end_sequence >= _since")).frame
+        return materialize(dated.where("end_sequence IS NULL OR end_sequence >= _since"))
 
     def _ranges(self, namespace: Namespace) -> KeyedTable:
         table = namespace.table(f"{self.name}_state")

@@ -1,7 +1,9 @@
-"""Keyed tables on plain Parquet that a micro-batch updates at a cost in proportion to its own size.
+"""Keyed tables on plain Parquet to which a micro-batch writes in proportion to its own size.
 
 Parquet has no MERGE, and rewriting a large table for every small batch would be ruinous. A batch therefore appends
 one row per key that it touches, readers combine the rows of a key, and every so often the table is rewritten combined.
+Spark's state store would not replace this: its totals would still need such a table as their sink, and a triggered run
+would begin by restoring all of its state.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import total
 from cupel.operators.frames import greatest_per
-from cupel.sources.scratch import store
+from cupel.sources.scratch import materialize
 from cupel.sources.tables import Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -61,7 +63,7 @@ class MergedTable:
         return self.table.read([batch])
 
     def touched_by(self, batch: str, keys: Sequence[str]) -> DataFrame:
-        """The merged rows that share non-null ``keys`` with a row of the latest batch."""
+        """The merged rows that share non-null ``keys`` with a row of the latest batch. This scans the table."""
         return self.read(lambda rows: rows.join(self.added_by(batch).select(*keys), list(keys), "left_semi"))
 
 
@@ -72,7 +74,7 @@ class KeyedTable:
         self.table = table
         self.keys = keys
         self.values = values
-        self._writes = MergedTable(table, lambda rows: greatest_per(rows, keys, ["_written_by", "_live", *values]))
+        self._writes = MergedTable(table, self._last_writes)
 
     def write(self, rows: DataFrame, batch: str, delete_when: str = "false") -> None:
         """Upsert the rows, but delete the keys of those that meet an SQL condition.
@@ -86,6 +88,10 @@ class KeyedTable:
         """The present rows; ``narrow`` is as in :meth:`MergedTable.read`."""
         return self._writes.read(narrow).where("_live").select(*self.keys, *self.values)
 
+    def _last_writes(self, rows: DataFrame) -> DataFrame:
+        """This always sees all writes of a key, so a delete can be forgotten along with what it deleted."""
+        return greatest_per(rows, self.keys, ["_written_by", "_live", *self.values]).where("_live")
+
 
 class FirstSightings:
     """A table of the rows whose ``key`` had not come before, for a stream in which rows with one key are copies.
@@ -102,7 +108,7 @@ class FirstSightings:
         """The batch's rows that are new, each once; the same rows again if the batch is repeated."""
         if not self.table.has(batch):
             distinct = rows.distinct()
-            self.table.append(self._unseen(store(distinct).frame) if self.table.exists() else distinct, batch)
+            self.table.append(self._unseen(materialize(distinct)) if self.table.exists() else distinct, batch)
         return self.table.read([batch])
 
     def _unseen(self, rows: DataFrame) -> DataFrame:

@@ -163,7 +163,7 @@ def test_the_file_commands(spark, deployed, tmp_path, result_of):
     write_lines(tmp_path / "exports" / "1.csv", "order_id,customer_id,total", "1,1,5")
     exports = f"--source {tmp_path}/exports --namespace {tmp_path}/dev"
     feed = f"--source {deployed}/feed --namespace {tmp_path}/dev"
-    assert cupel(f"migrate orders {exports} --rename total=amount") == 0
+    assert cupel(f"migrate orders {exports} --rename total amount") == 0
     assert_rows(Namespace(spark, tmp_path / "dev").read("orders_bronze").select("amount", "migrated"), [(5, True)])
     assert_rows(result_of(f"gate-files {exports}").select("status", "published_rows"), [("published", 0)])
     assert_rows(result_of(f"follow-export orders {exports}").select("passed_records"), [(1,)] * 3)
