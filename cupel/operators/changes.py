@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import all_of
 from cupel.operators.frames import greatest_per, union_all
 from cupel.operators.windows import earlier, with_neighbours
+from cupel.sources.scratch import materialize
 
 IS_DELETED = "is_deleted"
 
@@ -73,12 +74,18 @@ def history(events: DataFrame, feed: ChangeFeed) -> DataFrame:
 
 def stays(counting: DataFrame, feed: ChangeFeed, tracked: Sequence[str]) -> DataFrame:
     """A history of only the ``tracked`` columns, from :func:`steps`: one row per unbroken run of equal values."""
-    states = counting.select(*feed.keys, feed.sequence, F.when(~F.col(IS_DELETED), F.struct(*tracked)).alias("_state"))
+    state = F.when(~F.col(IS_DELETED), F.struct(*tracked)).alias("_state")
+    states = materialize(counting.select(*feed.keys, feed.sequence, state))
     compared = with_neighbours(
-        states, feed.keys, [feed.sequence], lambda window: {"_previous": F.lag("_state").over(window)}, before=1
+        states,
+        feed.keys,
+        [feed.sequence],
+        lambda window: {"_previous": F.lag("_state").over(window)},
+        before=1,
+        sample_from=states,
     )
     turning_points = compared.where("NOT _state <=> _previous").drop("_previous")
-    ranged = _with_ranges(turning_points, feed).where("_state IS NOT NULL")
+    ranged = _with_ranges(turning_points, feed, sample_from=states).where("_state IS NOT NULL")
     return ranged.select(*feed.keys, "_state.*", "start_sequence", "end_sequence")
 
 
@@ -129,7 +136,7 @@ def merged_rows(state: DataFrame, feed: ChangeFeed) -> DataFrame:
     return state.where(~F.col(IS_DELETED)).select(*feed.keys, *feed.payload, action.alias("merge_action"))
 
 
-def _with_ranges(rows: DataFrame, feed: ChangeFeed, sample_from: DataFrame | None = None) -> DataFrame:
+def _with_ranges(rows: DataFrame, feed: ChangeFeed, sample_from: DataFrame) -> DataFrame:
     closed = with_neighbours(
         rows,
         feed.keys,

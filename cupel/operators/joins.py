@@ -12,6 +12,7 @@ from cupel.operators.windows import MAX_SLICES, SAMPLES_PER_SLICE, so_far, with_
 from cupel.session import broadcast_bytes, slice_rows
 from cupel.sources.scratch import Stored, store
 
+# Bounds the broadcast list of hot keys. Any further key holds under 1/100,000 of the facts and is joined unsalted.
 _MAX_HOT_KEYS = 100_000
 
 

@@ -123,8 +123,11 @@ def _windowed(
     if cuts is None:
         return df.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
 
-    sliced = _with_slices(df, keys, order, cuts, most_cuts=2 * row_count // rows_per_slice)
-    padded = union_all([sliced.withColumn(_SIDE, F.lit(_OWN)), *stand_ins(sliced.where(F.isnotnull(_SLICE)))])
+    # The cuts are safe to broadcast: there are at most MAX_SLICES of them.
+    with_cuts = computed_once(df, {_KEY_HASH: _key_hash(keys)}).join(F.broadcast(cuts), _KEY_HASH, "left")
+    most_cuts = 2 * row_count // rows_per_slice
+    own = _with_slices(with_cuts, order, most_cuts).withColumn(_SIDE, F.lit(_OWN))
+    padded = union_all([own, *stand_ins(_with_slices(with_cuts.where("_cuts IS NOT NULL"), order, most_cuts))])
     window = Window.partitionBy(*keys, _SLICE).orderBy(_SIDE, *order)
     return padded.withColumns(columns(window)).where(F.col(_SIDE) == _OWN).drop(_SLICE, _SIDE)
 
@@ -156,12 +159,9 @@ def _cut_points(df: DataFrame, keys: Sequence[str], order: Sequence[str], rows_p
     return cuts.frame if cuts.rows else None
 
 
-def _with_slices(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
-) -> DataFrame:
+def _with_slices(with_cuts: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Number each row of a large key by a binary search in the key's cut points; other rows get a null slice."""
-    located = computed_once(df, {_KEY_HASH: _key_hash(keys)}).join(F.broadcast(cuts), _KEY_HASH, "left")
-    located = located.withColumns({"_point": F.struct(*order), "_passed": F.when(F.isnotnull("_cuts"), 0)})
+    located = with_cuts.withColumns({"_point": F.struct(*order), "_passed": F.when(F.isnotnull("_cuts"), 0)})
     for power in reversed(range(most_cuts.bit_length())):
         further = f"_passed + {2**power}"
         located = located.withColumn("_passed", F.expr(f"if(get(_cuts, {further} - 1) <= _point, {further}, _passed)"))

@@ -48,7 +48,8 @@ def all_rejections(namespace: Namespace, entities: Sequence[Entity] = ENTITIES)
 
 def rejection_list(rejections: DataFrame) -> DataFrame:
     """All rejections by entity and id, with those that lack an id first."""
-    return rejections.orderBy("entity", "row_id")
+    # A sort gives equal keys to one task, and a missing id is the commonest key here. The partition breaks those ties.
+    return rejections.withColumn("_tie", F.spark_partition_id()).orderBy("entity", "row_id", "_tie").drop("_tie")
 
 
 def count_by_reason(rejections: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def update_spans(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def update_history(log: DataFrame) -> DataFrame:
     """All updates, newest first."""
-    return update_spans(log, ["update_id"]).orderBy(F.desc("started_at"))
+    return update_spans(log, ["update_id"]).orderBy(F.desc("started_at"), "update_id")
 
 
 def counted_table_events(log: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.joins import as_of_join, lookup_join
 from cupel.operators.windows import earlier, so_far, whole, with_neighbours, with_running
+from cupel.plans.rejections import rejection_list
 from cupel.session import SLICE_ROWS
 from tests.comparing import assert_rows
 from tests.helpers import largest_task_share, plan_of, settings
@@ -67,6 +68,12 @@ def test_no_task_gets_a_whole_hot_key(spark, rows, strained):
     assert largest_task_share(copies.join(lookup, "key", "left")) > 0.33
 
 
+def test_a_mass_of_rejections_without_an_id_is_sorted_by_several_tasks(rows):
+    listed = rejection_list(rows.selectExpr("'orders' AS entity", "key AS row_id"))
+    assert largest_task_share(listed) < 0.2
+    assert listed.collect() == listed.orderBy("row_id").collect()
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, rows, strained, how):
     lookup = spark.range(60).selectExpr("nullif(id DIV 2, 5) AS key", "id AS found")
