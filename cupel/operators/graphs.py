@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup_join
+from cupel.session import slice_rows
 from cupel.sources.scratch import Stored, materialize, store
 
 
@@ -41,18 +42,21 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     joins whichever of itself and its neighbours hashes lowest, which shrinks the graph by a constant factor per pass.
     """
     graph = _simple_graph(edges.select(F.col(left).alias("node"), F.col(right).alias("other")))
-    contractions: list[DataFrame] = []
+    contractions: list[Stored] = []
     while graph.rows:
         leaders = store(_choose_leaders(graph.frame, seed=len(contractions)))
-        contractions.append(leaders.frame)
-        relabelled = graph.frame
-        for _end in ("node", "other"):
-            relabelled = lookup_join(relabelled, leaders, ["node"]).selectExpr("other AS node", "leader AS other")
-        graph = _simple_graph(relabelled)
+        contractions.append(leaders)
+        one_end = lookup_join(graph.frame, leaders, ["node"]).selectExpr("other AS node", "leader AS other")
+        graph = _simple_graph(lookup_join(one_end, leaders, ["node"]).selectExpr("leader AS node", "other"))
 
+    # Going back from the last pass, every node takes the label of its leader.
     labels = graph.frame.selectExpr("node", "other AS component")
-    for leaders_of_pass in reversed(contractions):
-        followed = leaders_of_pass.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+    for leaders in reversed(contractions):
+        of_leaders = labels.withColumnRenamed("node", "leader")
+        if leaders.rows > slice_rows(edges.sparkSession):
+            followed = lookup_join(leaders.frame, of_leaders, ["leader"])
+        else:
+            followed = leaders.frame.join(of_leaders, "leader", "left")
         labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 

@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
+from cupel.functions.columns import named
 from cupel.operators.frames import union_all
 from cupel.operators.windows import MAX_SLICES, SAMPLES_PER_SLICE, so_far, with_running
 from cupel.session import broadcast_bytes, slice_rows
@@ -67,7 +69,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
         marked = df.withColumn("_key_hash", key_hash).join(F.broadcast(hot.frame), "_key_hash", "left")
         return marked.withColumn("_ways", F.coalesce("_ways", F.lit(1))).drop("_key_hash")
 
-    # Unlike a hash of the row, the partition splits exact copies; unlike a random number, it is the same on a retry.
-    spread = with_ways(facts).withColumn("_salt", F.pmod(F.spark_partition_id(), "_ways")).drop("_ways")
+    # The values part different rows and the partition parts exact copies. Unlike a random salt, this survives a retry.
+    values = (named(field.name) for field in facts.schema if isinstance(field.dataType, (NumericType, StringType)))
+    salt = F.when(F.col("_ways") > 1, F.pmod(F.hash(F.spark_partition_id(), *values), "_ways")).otherwise(0)
+    spread = with_ways(facts).withColumn("_salt", salt).drop("_ways")
     copies = with_ways(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))).drop("_ways")
     return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
