@@ -13,6 +13,10 @@ class MissingTable(CupelError):
     """A table was read before anything was published to it."""
 
 
+class MissingSource(CupelError):
+    """The folder that a streaming job should read does not exist."""
+
+
 class FullRefreshRequired(CupelError):
     """Stored state no longer fits a job's inputs or settings, so an incremental run would be wrong."""
 

@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
-from cupel.errors import FullRefreshRequired, MissingTable
+from cupel.errors import FullRefreshRequired, MissingSource, MissingTable
 from cupel.functions.columns import quoted
 from cupel.sources.folders import Folder
 from cupel.sources.scratch import scratch_folder
 
 BATCH = "_batch"
+FILES_PER_BATCH = 10_000
 
-_FILES_PER_BATCH = 10_000
 _SCHEMAS, _SCHEMA_FILE = "_schema", "schema.json"
 _JOBS, _SETTINGS_FILE = "_jobs", "settings.json"
 
@@ -35,7 +35,7 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
     Spark would skip a file that is a week older than the newest it has seen; here no file is too old.
     """
-    return spark.readStream.options(maxFilesPerTrigger=_FILES_PER_BATCH, maxFileAge="365000d", recursiveFileLookup=True)
+    return spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="365000d", recursiveFileLookup=True)
 
 
 class TableVersion:
@@ -211,9 +211,12 @@ class Namespace:
             raise FullRefreshRequired(f"{job} was built with {generation.settings}; {settings} needs a full refresh")
         return generation
 
-    def following(self, job: str, source: str, full_refresh: bool = False) -> Generation:
-        """:meth:`open_generation` for a job whose state depends only on the folder that it reads."""
-        return self.open_generation(job, {"source": Folder(self.spark, source).uri}, full_refresh)
+    def following(self, job: str, source: str, full_refresh: bool = False, **settings: str) -> Generation:
+        """:meth:`open_generation` for a job that reads a folder. A mistyped folder is refused before state is lost."""
+        folder = Folder(self.spark, source)
+        if not folder.exists():
+            raise MissingSource(f"{job} cannot read {folder.uri}")
+        return self.open_generation(job, {"source": folder.uri, **settings}, full_refresh)
 
     def _places(self) -> Iterator[Namespace]:
         yield self

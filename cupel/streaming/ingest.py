@@ -70,11 +70,10 @@ class EvolvingFeed:
         """
         spark = namespace.spark
         settings = {
-            "landing": Folder(spark, landing).uri,
             "schema_location": Folder(spark, schema_location).uri,
             "hints": StructType.fromDDL(self.hints).simpleString(),
         }
-        generation = namespace.open_generation(self.name, settings, full_refresh)
+        generation = namespace.following(self.name, landing, full_refresh, **settings)
         schema_folder = _schema_folder(generation)
 
         def append(lines: DataFrame, batch: str) -> None:

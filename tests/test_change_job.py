@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cupel.errors import FullRefreshRequired
+from cupel.errors import FullRefreshRequired, MissingSource
 from cupel.plans.retail import CUSTOMER_CHANGE_JOB as JOB
 from tests.comparing import assert_rows
 from tests.helpers import CHANGE_HEADER, write_lines
@@ -48,6 +48,9 @@ def test_another_folder_needs_a_full_refresh_which_leaves_no_trace(namespace, tm
     JOB.run(namespace, str(old))
     with pytest.raises(FullRefreshRequired):
         JOB.run(namespace, str(new))
+    with pytest.raises(MissingSource):
+        JOB.run(namespace, str(tmp_path / "mistyped"), full_refresh=True)
+    assert namespace.read(JOB.log_table).count() == 2
 
     JOB.run(namespace, str(new), full_refresh=True)
     write_lines(new / "2.csv", CHANGE_HEADER, "3,later,,,INSERT,2")

@@ -1,5 +1,6 @@
 """The evolving feed and the repair of its rescued records. All records, the broken ones too, are made up."""
 
+import gzip
 import json
 from dataclasses import replace
 from datetime import date
@@ -8,7 +9,7 @@ from functools import partial
 
 import pytest
 
-from cupel.errors import FullRefreshRequired
+from cupel.errors import CupelError, FullRefreshRequired
 from cupel.operators.rescue import rescued_text
 from cupel.plans.recovery import repair_rescued
 from cupel.plans.retail import ORDER_FEED
@@ -80,6 +81,33 @@ def test_new_hints_need_a_full_refresh_which_reads_all_files_anew(namespace, lan
     assert "order_date" not in retyped.schema(namespace).columns
 
 
+def test_wide_compressed_and_empty_files_in_dated_folders(namespace, landing, folders):
+    names = [f"extra_{number}" for number in range(300)]
+    write_lines(landing / "day=2025-01-06" / "empty.csv")
+    text = f"order_id,{','.join(names)}\r\nO1,{','.join(names)}\r\n"
+    (landing / "day=2025-01-06" / "wide.csv.gz").write_bytes(gzip.compress(text.encode()))
+    ORDER_FEED.run(*folders)
+    assert_rows(namespace.read(ORDER_FEED.clean_table).select("order_id", *names), [("O1", *names)])
+
+
+def test_a_feed_that_would_grow_too_wide_stops_before_it_stores_anything(namespace, landing, folders, monkeypatch):
+    monkeypatch.setattr("cupel.operators.evolution.MAX_COLUMNS", 5)
+    write_lines(landing / "1.csv", "first,record,instead,of,a,header")
+    with pytest.raises(CupelError, match="beyond 5 columns"):
+        ORDER_FEED.run(*folders)
+    assert namespace.table_names() == []
+
+
+def test_a_backlog_is_worked_off_in_batches_that_each_may_widen_the_table(namespace, landing, folders, monkeypatch):
+    monkeypatch.setattr("cupel.sources.tables.FILES_PER_BATCH", 1)
+    for column in ("first", "second"):
+        write_lines(landing / f"{column}.csv", f"order_id,{column}", f"{column},filled")
+    ORDER_FEED.run(*folders)
+    assert len(namespace.find(ORDER_FEED.bronze_table).batches()) == 2
+    clean = namespace.read(ORDER_FEED.clean_table).select("order_id", "first", "second")
+    assert_rows(clean, [("first", "filled", None), ("second", None, "filled")])
+
+
 def test_repairs_release_each_record_once(namespace, landing, folders, despite_stops):
     records = ["O1,C1,1,", 'O2,C1,"kr 2,50",31.01.2025', "O3,C1,kr 3,soon", ",C1,kr 4,"]
     write_lines(landing / "1.csv", FEED_HEADER, *records)
