@@ -20,6 +20,14 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, lengthened with underscores until it differs from all ``taken`` names in more than case."""
+    folded = {other.lower() for other in taken}
+    while name.lower() in folded:
+        name += "_"
+    return name
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined with OR; false if there are none."""
     return reduce(operator.or_, list(conditions) or [F.lit(False)])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from cupel.functions.columns import named
+from cupel.functions.columns import named, unused_name
 from cupel.operators.frames import union_all
 from cupel.operators.windows import MAX_SLICES, SAMPLES_PER_SLICE, so_far, with_running
 from cupel.session import broadcast_bytes, slice_rows
@@ -65,13 +65,15 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     if not hot.rows:
         return facts.join(lookup.hint("merge"), list(keys), how)
 
+    hashed, ways, salt = (unused_name(name, facts.columns + lookup.columns) for name in ("_key_hash", "_ways", "_salt"))
+
     def with_ways(df: DataFrame) -> DataFrame:
-        marked = df.withColumn("_key_hash", key_hash).join(F.broadcast(hot.frame), "_key_hash", "left")
-        return marked.withColumn("_ways", F.coalesce("_ways", F.lit(1))).drop("_key_hash")
+        marked = df.withColumn(hashed, key_hash).join(F.broadcast(hot.frame.toDF(hashed, ways)), hashed, "left")
+        return marked.withColumn(ways, F.coalesce(ways, F.lit(1))).drop(hashed)
 
     # The values part different rows and the partition parts exact copies. Unlike a random salt, this survives a retry.
     values = (named(field.name) for field in facts.schema if isinstance(field.dataType, (NumericType, StringType)))
-    salt = F.when(F.col("_ways") > 1, F.pmod(F.hash(F.spark_partition_id(), *values), "_ways")).otherwise(0)
-    spread = with_ways(facts).withColumn("_salt", salt).drop("_ways")
-    copies = with_ways(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))).drop("_ways")
-    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    chosen = F.when(F.col(ways) > 1, F.pmod(F.hash(F.spark_partition_id(), *values), ways)).otherwise(0)
+    spread = with_ways(facts).withColumn(salt, chosen).drop(ways)
+    copies = with_ways(lookup).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(ways) - 1))).drop(ways)
+    return spread.join(copies.hint("merge"), [*keys, salt], how).drop(salt)

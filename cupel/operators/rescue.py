@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cupel.functions.casts import parse
-from cupel.functions.columns import any_of, named
+from cupel.functions.columns import any_of, named, unused_name
 from cupel.operators.frames import computed_once
 
 RESCUED = "_rescued_data"
@@ -23,7 +23,8 @@ def parse_with_rescue(df: DataFrame, schema: StructType) -> DataFrame:
 
     The column is null on rows that lost nothing.
     """
-    typed = {f"_typed_{index}": field for index, field in enumerate(schema) if field.dataType != StringType()}
+    fields = [field for field in schema if field.dataType != StringType()]
+    typed = {unused_name(f"_typed_{index}", df.columns): field for index, field in enumerate(fields)}
     if not typed:
         return df.withColumn(RESCUED, F.lit(None).cast("string"))
     both = computed_once(df, {alias: parse(named(field.name), field.dataType) for alias, field in typed.items()})

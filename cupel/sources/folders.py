@@ -56,26 +56,34 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         """The content of the small file at this path."""
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of the small UTF-8 file at this path."""
+        return self.read_bytes().decode()
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file in this folder."""
         return json.loads((self / name).read_text())
 
-    def write_json(self, name: str, content: Any) -> None:
-        """Write a small JSON file that does not exist yet."""
-        stream = self._file_system.create((self / name)._hadoop_path, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file at this path, which is not taken yet."""
+        stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, name: str, content: Any) -> None:
+        """Write a small JSON file that does not exist yet."""
+        (self / name).write_bytes(json.dumps(content).encode())
+
     def versions(self) -> list[Folder]:
         """The subfolders that :meth:`next_version` has published, oldest first."""
         return [self / name for name in self.names() if _VERSION.fullmatch(name)]
