@@ -60,16 +60,3 @@ def keep_chosen(docs: DataFrame, contested: DataFrame) -> DataFrame:
         return kept
     first = F.min_by(F.struct(*columns), F.to_json(F.struct(*columns))).alias("first")
     return kept.union(judged.where(F.col(verdict) == "tied").groupBy(key).agg(first).select("first.*"))
-
-
-def balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct pairs of ``label`` and ``text``, shared about equally between the labels.
-
-    A rare label is taken whole and leaves its room to the others. ``draw`` is a hash that orders the rows at random.
-    The choice depends on nothing but the labels and texts.
-    """
-    drawn = labelled.select("label", whole_text().alias("text")).withColumn("draw", F.xxhash64("text", "label"))
-    draws = store(drawn.select("label", "draw").distinct()).frame
-    sized = lookup_join(draws, draws.groupBy("label").count(), ["label"], "inner")
-    chosen = store(sized.orderBy(uniform("draw") * F.col("count"), "draw").limit(max_rows).select("draw"))
-    return lookup_join(drawn, chosen, ["draw"], "left_semi").distinct()

@@ -6,26 +6,98 @@ text). Where SQL can state a result, or a part of it, the statement stands besid
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm import decontamination, exact_dedup, mixing, secret_scan
+from cupel.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard,
+    language,
+    licences,
+    mixing,
+    personal_data,
+    secret_scan,
+    token_files,
+    toxicity,
+)
+from cupel.llm.licence_templates import FAMILY_NAMES, TEMPLATES
 from cupel.llm.spans import listing, of_kinds
 from cupel.sources.archive import read_raw
+from cupel.sources.scratch import scratch_folder
+
+END_ID = 0
 
 # The training mix: three preferred sources, and an equal part for each of the others.
 SOURCE_WEIGHTS = {"src0": 4.0, "src1": 3.0, "src2": 2.0}
 OTHER_SOURCE_WEIGHT = 1.0
 
 
+def tokenizer_file() -> Path:
+    """The production tokenizer, in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group under a Jaccard similarity of 0.85 on four-word shingles, and its number of links."""
+    groups = jaccard.JaccardJoin(read_raw(spark, data_dir, "documents"), width=4, threshold=0.85).groups()
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE worded AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+sets AS MATERIALIZED (
+    SELECT doc, doc_id, list_distinct([
+        array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2)) IF len(words) > 0
+    ]) AS shingles FROM worded),
+entries AS MATERIALIZED (SELECT doc, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc, b.doc AS other FROM entries a JOIN entries b ON a.shingle = b.shingle AND a.doc <> b.doc
+    GROUP BY a.doc, b.doc, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc, doc_id FROM sets UNION SELECT links.other, reached.doc_id FROM reached JOIN links USING (doc))
+SELECT doc_id, len(shingles) AS n_shingles, (SELECT min(doc_id) FROM reached WHERE doc = sets.doc) AS component_id,
+    (SELECT count(*) FROM links WHERE doc = sets.doc) AS n_links
+FROM sets
+"""
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity with the evidence, learned without the labels of a held-out third."""
+    docs = read_raw(spark, data_dir, "documents")
+    held_out = _in_fold(1, of=3)
+    model = toxicity.fit_toxicity(docs, read_raw(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.array_join("toxicity.cues", ",").alias("cues"),
+        F.array_join(F.col("toxicity.neighbours.doc_id").cast("array<string>"), ",").alias("neighbours"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of secrets of each known form, a digest of their spans, and all spans."""
     found = secret_scan.find_secrets(read_raw(spark, data_dir, "documents"))
     return found.select("doc_id", *_span_report("secrets", secret_scan.PATTERN_KINDS))
 
 
+def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its place, length and checksum as read back from token files written in the order of the ids."""
+    folder = scratch_folder(spark).path
+    token_files.write_token_files(read_raw(spark, data_dir, "documents"), folder, tokenizer_file(), end_id=END_ID)
+    return token_files.read_documents(spark, folder)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in a ten-word window of the benchmark, and from which items."""
     docs, benchmark = (read_raw(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -63,12 +135,49 @@ FROM texts LEFT JOIN hits USING (doc) WHERE texts.doc IS NOT NULL
 """
 
 
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number of well-formed identifiers of each kind, a digest of their spans, and all spans."""
+    docs = read_raw(spark, data_dir, "documents")
+    found = personal_data.extract_personal_data(docs).annotate(docs)
+    return found.select("doc_id", *_span_report("personal_data", personal_data.PATTERN_KINDS))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled corpus of about the same size in which the sources have their target weights."""
     docs = read_raw(spark, data_dir, "documents")
     return mixing.mix_sources(docs, SOURCE_WEIGHTS, default_weight=OTHER_SOURCE_WEIGHT)
 
 
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it names a licence family, the labels of all its matches, and the score of the best."""
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(found["label"])), ",")
+
+    matches = F.col("licences.matches")
+    families = F.filter(matches, lambda match: match["template"].isin(*map(TEMPLATES.index, FAMILY_NAMES)))
+    return licences.scan_licences(read_raw(spark, data_dir, "documents")).select(
+        "doc_id",
+        "licences.n_words",
+        F.size(families).cast("bigint").alias("n_base"),
+        F.array_min(families["start"]).alias("first_word"),
+        F.array_max(families["start"]).alias("last_word"),
+        labels(families).alias("base_labels"),
+        labels(matches).alias("labels"),
+        F.coalesce(F.array_max(matches["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its likeliest language, learned without a held-out quarter of the documents."""
+    docs = read_raw(spark, data_dir, "documents")
+    held_out = _in_fold(2, of=4)
+    identified = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of identical texts, of which the one with the largest id stays."""
     copies = exact_dedup.find_copies(read_raw(spark, data_dir, "documents"), keep="largest")
@@ -82,6 +191,11 @@ FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of the id leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _span_report(spans: str, pattern_kinds: Sequence[str]) -> list[Column]:
     """The counts and a digest of the spans that fixed patterns found, and the list of all spans."""
     counts = (F.size(of_kinds(spans, [kind])).cast("bigint").alias(f"n_{kind}") for kind in pattern_kinds)
