@@ -19,9 +19,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Anything else that could identify someone: digits in groups, or a token with a digit or an at sign.
 _CANDIDATE = re.compile(
-    r"(?<![\w@])(?<![\w@][./-])(?:"
-    r"(?P<number>[+(]?+[0-9]++(?:[ ()./-]{1,2}+[0-9]++(?![\w@]))*+(?![./-]?[\w@]))"
-    r"|(?=(?:[^\W0-9]++[./-]?+)*+[0-9@])[\w@]++(?:[./-][\w@]++)*+)"
+    r"(?<![\w@])(?<![\w@][./-])"
+    r"(?:[+(]?+[0-9]++(?:[ ()./-]{1,2}+[0-9]++(?![\w@]))*+|(?=(?:[^\W0-9]++[./-]?+)*+[0-9@]))"
+    r"(?:[./-]?+[\w@]++)*+"
 )
 _SHORTEST_CANDIDATE = 5
 _TOKEN = re.compile(r"\w+|[^\w\s]")
