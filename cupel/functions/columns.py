@@ -15,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """``text`` as an SQL string. The brace is escaped because Spark would substitute a setting for ``${name}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def named(name: str) -> Column:
     """The column of exactly this name; unlike with ``col``, a dot does not select a struct field."""
     return F.col(quoted(name))
@@ -29,8 +34,10 @@ def unused_name(name: str, taken: Iterable[str]) -> str:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined with OR; false if there are none."""
-    return reduce(operator.or_, list(conditions) or [F.lit(False)])
+    """The conditions joined with OR, as a balanced tree so that many of them stay shallow; false if there are none."""
+    listed = list(conditions) or [F.lit(False)]
+    half = len(listed) // 2
+    return any_of(listed[:half]) | any_of(listed[half:]) if half else listed[0]
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -7,19 +7,19 @@ one rule.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from cupel.functions.columns import named, quoted
+from cupel.functions.columns import literal, named, quoted
+from cupel.operators.frames import small_frame, union_all
 from cupel.operators.rules import Rule, RuleSet, rule_counts
+from cupel.operators.windows import earlier
 from cupel.parallel import in_parallel
-
-# A list is proposed only while a person can still read it.
-MOST_VALUES, MOST_SHAPES, LONGEST_ENTRY = 500, 5, 64
+from cupel.sources.scratch import materialize
 
 # A value or shape must have been seen this often to count as usual.
 LEAST_SIGHTINGS = 3
@@ -31,35 +31,52 @@ TAIL = 0.001
 _RUNS = {"a": r"[\p{L}\p{M}]+", "9": "[0-9]+"}
 
 
-def suggest_rules(df: DataFrame, identifiers: Collection[str] = (), support: float = 0.95) -> RuleSet:
+@dataclass(frozen=True, kw_only=True)
+class Suggestions(RuleSet):
+    """Proposed rules, and by rule name the reason for each list of formats or values that is not proposed."""
+
+    withheld: Mapping[str, str]
+
+
+def suggest_rules(
+    df: DataFrame, identifiers: Collection[str] = (), support: float = 0.95, max_list_bytes: int = 32 * 1024
+) -> Suggestions:
     """Propose rules for presence, sign, range, length, padding, format and allowed values that ``support`` meet.
 
-    ``identifiers`` get no range, since new ones would soon leave it.
+    ``identifiers`` get no range, since new ones would soon leave it. All texts are counted, and a list of formats or
+    values is proposed whole or not at all: it is withheld if it covers too few rows or exceeds ``max_list_bytes``.
     """
     profiles = df.agg(*(_profile(field, with_range=field.name not in identifiers) for field in df.schema))
     profile, usual = in_parallel(df.sparkSession, [profiles.first, lambda: _usual_texts(df)])
+    filled = {field: seen for field, seen in zip(df.schema, profile, strict=True) if seen.filled}
+    needed = {
+        f"{field.name}_{kind}": support * seen.filled
+        for field, seen in filled.items()
+        for kind in ("format", "allowed")
+        if isinstance(field.dataType, StringType)
+    }
+    lists, withheld = _whole_lists(usual, needed, max_list_bytes) if needed else ({}, {})
+
     rules = []
-    for field, seen in zip(df.schema, profile, strict=True):
-        if not seen.filled:
-            continue
-        column, needed = quoted(field.name), support * seen.filled
+    for field, seen in filled.items():
+        column = quoted(field.name)
         if seen.filled >= support * seen.rows:
             rules.append(Rule(f"{field.name}_not_null", f"{column} IS NOT NULL"))
         if isinstance(field.dataType, NumericType):
-            conditions = _number_conditions(column, seen, needed)
+            conditions = _number_conditions(column, seen, support * seen.filled)
         elif isinstance(field.dataType, StringType):
-            conditions = _text_conditions(column, seen, needed, [row for row in usual if row.column == field.name])
+            conditions = _text_conditions(field.name, seen, support * seen.filled, lists)
         else:
             continue
         rules += [Rule(f"{field.name}_{kind}", f"{column} IS NULL OR {condition}") for kind, condition in conditions]
-    return RuleSet(rules, version="suggested")
+    return Suggestions(rules, version="suggested", withheld=withheld)
 
 
-def describe_rules(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """Each rule with its condition and with how many rows of ``df`` it would pass and flag."""
+def describe_rules(df: DataFrame, rules: Suggestions) -> DataFrame:
+    """Each rule with its condition and how many rows of ``df`` it passes and flags, or with why it is ``withheld``."""
     names, conditions = [rule.name for rule in rules.rules], [rule.condition for rule in rules.rules]
     condition_of = F.map_from_arrays(*(F.lit(texts).cast("array<string>") for texts in (names, conditions)))
-    return rule_counts(df, rules).select(
+    proposed = rule_counts(df, rules).select(
         "rule_name",
         condition_of[F.col("rule_name")].alias("condition"),
         "severity",
@@ -67,6 +84,8 @@ def describe_rules(df: DataFrame, rules: RuleSet) -> DataFrame:
         "failed_records",
         F.expr("try_divide(passed_records, passed_records + failed_records) AS pass_rate"),
     )
+    reasons = [{"rule_name": name, "withheld": reason} for name, reason in rules.withheld.items()]
+    return union_all([proposed, small_frame(df.sparkSession, reasons, "rule_name string, withheld string")])
 
 
 def _profile(field: StructField, with_range: bool) -> Column:
@@ -87,28 +106,51 @@ def _profile(field: StructField, with_range: bool) -> Column:
     return F.expr(f"struct({', '.join(figures)})")
 
 
-def _usual_texts(df: DataFrame) -> list[Row]:
-    """The most frequent values and shapes of each text column, ``MOST_VALUES`` of each at most, commonest first."""
+def _usual_texts(df: DataFrame) -> DataFrame:
+    """Every usual value and shape of the text columns: the ``rule`` it is for, its ``text`` and its ``sightings``."""
     entries = []
     for name in (field.name for field in df.schema if isinstance(field.dataType, StringType)):
         value = shape = F.nullif(F.trim(named(name)), F.lit(""))
         for symbol, run in _RUNS.items():
             shape = F.regexp_replace(shape, run, symbol)
-        for kind, text in (("value", value), ("shape", shape)):
-            entries.append(F.struct(F.lit(name).alias("column"), F.lit(kind).alias("kind"), text.alias("text")))
-    if not entries:
-        return []
-    place = F.row_number().over(Window.partitionBy("column", "kind").orderBy(F.desc("sightings"), "text"))
-    commonest = (
-        df.select(F.inline(F.array(*entries)))
-        .where(F.length("text") <= LONGEST_ENTRY)
-        .groupBy("column", "kind", "text")
-        .agg(F.count("*").alias("sightings"))
-        .where(F.col("sightings") >= LEAST_SIGHTINGS)
-        .withColumn("place", place)
-        .where(F.col("place") <= MOST_VALUES)
+        entries += [F.struct(F.lit(f"{name}_allowed"), value), F.struct(F.lit(f"{name}_format"), shape)]
+    texts = df.select(F.inline(F.array(*entries).cast("array<struct<rule: string, text: string>>"))).dropna()
+    counted = texts.groupBy("rule", "text").agg(F.count("*").alias("sightings"))
+    # Of the spellings that differ only in case, the commonest is taken to be the right one.
+    commonest = F.min(F.struct(-F.col("sightings"), "text", "sightings")).alias("commonest")
+    spellings = counted.where(F.col("sightings") >= LEAST_SIGHTINGS).groupBy("rule", F.upper("text"))
+    return materialize(spellings.agg(commonest).select("rule", "commonest.text", "commonest.sightings"))
+
+
+def _whole_lists(
+    usual: DataFrame, needed: Mapping[str, float], max_bytes: int
+) -> tuple[dict[str, list[str]], dict[str, str]]:
+    """The list of each rule that gets one, and the reason of each that does not. Lists are measured, then fetched.
+
+    A list of values has all usual ones. A list of shapes has the commonest that cover the ``needed`` rows, with any
+    that tie. The window sees one row per different count, so at most the square root of twice the number of rows.
+    """
+    enough = F.create_map(*(F.lit(value) for pair in needed.items() for value in pair))[F.col("rule")]
+    commoner = F.sum("rows").over(earlier(Window.partitionBy("rule").orderBy(F.desc("sightings"))))
+    measures = (
+        usual.groupBy("rule", "sightings")
+        .agg(*map(F.expr, ["count(*) AS texts", "sum(sightings) AS rows", "sum(octet_length(text)) AS bytes"]))
+        .withColumn("covered_before", F.coalesce(commoner, F.lit(0)))
+        .where(F.col("rule").endswith("_allowed") | (F.col("covered_before") < enough))
+        .groupBy("rule")
+        .agg(F.min("sightings").alias("least"), *(F.sum(name).alias(name) for name in ("texts", "rows", "bytes")))
     )
-    return sorted(commonest.collect(), key=lambda row: row.place)
+    withheld = dict.fromkeys(needed, f"nothing was seen {LEAST_SIGHTINGS} times")
+    wanted = F.lit(False)
+    for found in measures.collect():
+        if found.rows < needed[found.rule]:
+            withheld[found.rule] = f"{found.texts} usual entries cover only {found.rows} rows"
+        elif found.bytes > max_bytes:
+            withheld[found.rule] = f"{found.texts} entries take {found.bytes} bytes; max_list_bytes is {max_bytes}"
+        else:
+            del withheld[found.rule]
+            wanted |= (F.col("rule") == found.rule) & (F.col("sightings") >= found.least)
+    return dict(usual.where(wanted).groupBy("rule").agg(F.sort_array(F.collect_list("text"))).collect()), withheld
 
 
 def _number_conditions(column: str, seen: Row, needed: float) -> Iterator[tuple[str, str]]:
@@ -122,28 +164,17 @@ def _number_conditions(column: str, seen: Row, needed: float) -> Iterator[tuple[
         yield "in_range", f"{column} BETWEEN {max(least, 0) if unsigned else least} AND {greatest}"
 
 
-def _text_conditions(column: str, seen: Row, needed: float, usual: Sequence[Row]) -> Iterator[tuple[str, str]]:
+def _text_conditions(name: str, seen: Row, needed: float, lists: Mapping[str, list[str]]) -> Iterator[tuple[str, str]]:
+    column = quoted(name)
     yield "length", f"length(trim({column})) BETWEEN {seen.bounds[0]} AND {seen.bounds[1]}"
     if seen.trimmed >= needed:
         yield "trimmed", f"{column} = trim({column})"
-
-    shapes = [row for row in usual if row.kind == "shape"][:MOST_SHAPES]
-    for count, covered in enumerate(accumulate(row.sightings for row in shapes), start=1):
-        if covered >= needed:
-            pattern = r"\A(?:" + "|".join(_shape_pattern(row.text) for row in shapes[:count]) + r")\z"
-            yield "format", f"trim({column}) RLIKE {_literal(pattern)}"
-            break
-
-    # Of the spellings that differ only in case, the commonest is taken to be the right one.
-    values = {row.text.casefold(): row for row in reversed(usual) if row.kind == "value"}.values()
-    if sum(row.sightings for row in values) >= needed:
-        yield "allowed", f"trim({column}) IN ({', '.join(sorted(_literal(row.text) for row in values))})"
+    if shapes := lists.get(f"{name}_format"):
+        pattern = r"\A(?:" + "|".join(map(_shape_pattern, shapes)) + r")\z"
+        yield "format", f"trim({column}) RLIKE {literal(pattern)}"
+    if values := lists.get(f"{name}_allowed"):
+        yield "allowed", f"trim({column}) IN ({', '.join(map(literal, values))})"
 
 
 def _shape_pattern(shape: str) -> str:
     return "".join(_RUNS.get(symbol, f"\\{symbol}" if symbol in r"\.^$|?*+()[]{}" else symbol) for symbol in shape)
-
-
-def _literal(text: str) -> str:
-    """``text`` as an SQL string. The brace is escaped because Spark would substitute a setting for ``${name}``."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
