@@ -21,6 +21,14 @@ class FullRefreshRequired(CupelError):
     """Stored state no longer fits a job's inputs or settings, so an incremental run would be wrong."""
 
 
+class HistoryExpired(CupelError):
+    """A job needs every change event, but those from before a compaction of the log are no longer stored."""
+
+
+class NotConverged(CupelError):
+    """An iterative method used up its passes before it reached its tolerance."""
+
+
 class FatalRows(CupelError):
     """Rows broke a critical rule in fail mode."""
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.errors import NotConverged
 from cupel.operators.windows import with_places
 
 Centers = dict[int, Sequence[float]]
@@ -36,19 +37,22 @@ def k_means(
 
     Each pass is one scan of ``points``, which should be a stored table, and returns k rows of sums. The search ends
     with a grouping in which at most the share ``tolerance`` of the points lie nearer to another group's mean than to
-    their own. A group that runs empty restarts at the point farthest from all centers.
+    their own. A group that runs empty restarts at the point farthest from all centers. If ``max_passes`` do not get
+    there, :class:`~cupel.errors.NotConverged` is raised.
     """
     grouping = F.col(group)
     means, _ = _regroup(points, features, grouping, grouping)
-    for passes in range(max_passes if means else 0):
+    if not means:
+        return points
+    for passes in range(max_passes):
         centers = _refilled(points, features, means, k)
         nearest = _nearest(features, centers)["center"]
         next_means, moved = _regroup(points, features, grouping, nearest)
         # The given grouping may part equal points, so it is never the result.
         if passes > 0 and moved <= tolerance and centers == means:
-            break
+            return points.withColumn(group, grouping)
         grouping, means = nearest, next_means
-    return points.withColumn(group, grouping)
+    raise NotConverged(f"k-means did not reach the tolerance {tolerance} in {max_passes} passes")
 
 
 def _regroup(points: DataFrame, features: Sequence[str], before: Column, after: Column) -> tuple[Centers, float]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 from typing import Any
 
@@ -69,13 +69,16 @@ class Contract:
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Contract:
-        """From a contract file's content. A rule with a ``description`` but no ``name`` goes by its description."""
-        rules = [dict(rule) for rule in settings.get("rules", [])]
+        """From a contract file's content, ignoring unknown keys. A rule without a ``name`` goes by its description."""
+
+        def build(kind: type, given: Mapping[str, Any]) -> Any:
+            return kind(**{field.name: given[field.name] for field in fields(kind) if field.name in given})
+
         parsed = {
-            "columns": [ContractColumn(**column) for column in settings.get("columns", [])],
-            "rules": [CountRule(**{"name": rule.pop("description", None), **rule}) for rule in rules],
+            "columns": [build(ContractColumn, column) for column in settings.get("columns", [])],
+            "rules": [build(CountRule, {"name": r.get("description"), **r}) for r in settings.get("rules", [])],
         }
-        return cls(**{**settings, **parsed})
+        return build(cls, {**settings, **parsed})
 
 
 def check_columns(df: DataFrame, contract: Contract) -> DataFrame:

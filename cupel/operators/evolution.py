@@ -51,7 +51,10 @@ class FeedSchema:
             staged.write_json(_FILE, {header: field.jsonValue() for header, field in self.columns.items()})
 
     def widened(self, files: HeadedFiles) -> FeedSchema:
-        """This schema and, in the order in which they landed, the names that are new in the files' headers."""
+        """This schema and, in the order in which they landed, the names that are new in the files' headers.
+
+        Beyond ``MAX_COLUMNS``, the error names the file. The feed goes on once that file's header is corrected.
+        """
         new_names = (
             header_names(files.headers)
             .where(~F.col("column_name").isin(*self.columns))
@@ -61,7 +64,8 @@ class FeedSchema:
             .take(MAX_COLUMNS + 1)
         )
         if len(self.columns) + len(new_names) > MAX_COLUMNS:
-            raise CupelError(f"the headers would widen the feed beyond {MAX_COLUMNS} columns")
+            file = new_names[max(0, MAX_COLUMNS - len(self.columns))].first_seen.file_name
+            raise CupelError(f"the header of {file} would widen the feed beyond {MAX_COLUMNS} columns; correct it")
         columns = dict(self.columns)
         taken = {*_RESERVED, *(field.name.lower() for field in columns.values())}
         for header, _ in new_names:

@@ -91,3 +91,9 @@ def test_all_mismatches_and_unreadable_tables_are_collected(namespace, items):
     report = compare_row_counts(namespace, {"right": 3, "wrong": 4, "damaged": 3, "absent": 0})
     unreadable = [("damaged", 3, None, "unreadable"), ("absent", 0, None, "unreadable")]
     assert_rows(report, [("right", 3, 3, "ok"), ("wrong", 4, 3, "mismatch"), *unreadable])
+
+
+def test_unknown_keys_of_a_contract_are_ignored():
+    column = {"name": "id", "type": "long", "description": "The key"}
+    settings = {"table": "t", "sla": "daily", "columns": [column], "rules": [{"name": "r", "expect": "> 0", "why": ""}]}
+    assert Contract.from_settings(settings) == Contract("t", [ContractColumn("id", "long")], [CountRule("r", "> 0")])

@@ -7,9 +7,10 @@ from statistics import fmean, median, pstdev
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.errors import NotConverged
 from cupel.operators.clustering import equal_groups, k_means
 from cupel.operators.rules import Rule, RuleSet, route, rule_counts
-from cupel.operators.suggestions import suggest_rules
+from cupel.operators.suggestions import describe_rules, suggest_rules
 from cupel.plans.retail import CUSTOMERS, ENTITIES
 from cupel.plans.run_models import predict_volumes, volume_forecast
 from cupel.queries import profiles, raw, runs
@@ -156,7 +157,28 @@ def test_suggested_rules_catch_what_is_unusual(spark):
 
 def test_listed_suggestions_can_be_used_as_they_stand(spark, data_dir):
     listed = profiles.quality_rule_suggestion(spark, data_dir).where("table_name = 'customers_bronze'").collect()
+    assert all((row.condition is None) != (row.withheld is None) for row in listed)
+    listed = [row for row in listed if row.condition]
     rules = RuleSet([Rule(row.rule_name, row.condition, row.severity) for row in listed])
     counts = rule_counts(raw.export(spark, data_dir, CUSTOMERS), rules).select("rule_name", "failed_records")
     assert listed
     assert_rows(counts, [(row.rule_name, row.failed_records) for row in listed])
+
+
+def test_lists_are_suggested_whole_or_withheld_with_a_reason(spark):
+    rows = spark.range(3000).selectExpr(
+        "if(id % 25 = 0, repeat('x', 65), 'short') AS long",
+        "concat('v', id % 600) AS many",
+        "concat('a', repeat('-', int(id % 6)), id) AS shaped",
+    )
+    described = {row.rule_name: row for row in describe_rules(rows, suggest_rules(rows)).collect()}
+    assert [described[name].failed_records for name in ("long_allowed", "many_allowed", "shaped_format")] == [0, 0, 0]
+    assert described["shaped_allowed"].withheld == "nothing was seen 3 times"
+    assert suggest_rules(rows, max_list_bytes=1000).withheld["many_allowed"].startswith("600 entries take 2290 bytes")
+    assert not suggest_rules(spark.range(3)).withheld
+
+
+def test_k_means_reports_a_failure_to_converge(spark):
+    points = spark.range(100).selectExpr("double(id * id) AS x", "int(id % 4) AS part")
+    with pytest.raises(NotConverged):
+        k_means(points, ["x"], "part", 4, tolerance=0, max_passes=2)

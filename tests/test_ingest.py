@@ -10,6 +10,7 @@ from functools import partial
 import pytest
 
 from cupel.errors import CupelError, FullRefreshRequired
+from cupel.operators import evolution
 from cupel.operators.rescue import rescued_text
 from cupel.plans.recovery import repair_rescued
 from cupel.plans.retail import ORDER_FEED
@@ -122,3 +123,13 @@ def test_repairs_release_each_record_once(namespace, landing, folders, despite_s
     clean = namespace.read(ORDER_FEED.clean_table).where("_rescued_data IS NULL")
     expected = [("O1", 1, None), ("O2", Decimal("2.50"), date(2025, 1, 31)), ("O5", None, date(2025, 2, 3))]
     assert_rows(clean.select("order_id", "amount", "order_date"), expected)
+
+
+def test_a_header_beyond_the_column_limit_is_named_and_can_be_corrected(namespace, landing, folders, monkeypatch):
+    monkeypatch.setattr(evolution, "MAX_COLUMNS", 6)
+    write_lines(landing / "wide.csv", f"{FEED_HEADER},a,b,c", "O1,C1,5,2025-01-06,x,y")
+    with pytest.raises(CupelError, match="wide.csv"):
+        ORDER_FEED.ingest(*folders)
+    write_lines(landing / "wide.csv", f"{FEED_HEADER},_typed_0,_TYPED_1", "O1,C1,5,2025-01-06,x,y")
+    ORDER_FEED.ingest(*folders)
+    assert_rows(namespace.read(ORDER_FEED.bronze_table).select("amount", "_typed_0", "_typed_1"), [(5, "x", "y")])
