@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys count. JSON allows them, and Spark has only this switch for it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column | str) -> Column:
-    """JSON text as a variant, or null if it is not valid JSON.
+    """JSON text as a variant, or null if it is not exactly one valid value; see also :func:`allow_repeated_keys`.
 
-    Spark stops reading after the first complete value. Inside a wrapper, text after that value is an error too.
+    Spark stops reading after the first complete value. So the text is parsed in a list, followed by its own hash, which
+    it cannot forge: it is one whole value only if that hash comes out as the second item.
     """
-    wrapped = F.concat(F.lit('[{"document":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].document", "variant")
+    seal = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.filter(F.array(parsed), lambda items: F.try_variant_get(items, "$[1]", "bigint") == seal)
+    return F.try_variant_get(F.get(sealed, 0), "$[0]", "variant")
 
 
 def string_at(document: Column | str, path: str = "$") -> Column:

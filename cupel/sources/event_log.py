@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import any_of
-from cupel.functions.json_paths import integer_at, items_at, parse_document, string_at
+from cupel.functions.json_paths import allow_repeated_keys, integer_at, items_at, parse_document, string_at
 from cupel.operators.frames import computed_once
 
 LOG_SCHEMA = (
@@ -45,6 +45,7 @@ _FIELDS = {
 
 def decode(log: DataFrame, *event_types: str) -> DataFrame:
     """All events with a flat origin and the columns that the given types report. Only their JSON is parsed, once."""
+    allow_repeated_keys(log.sparkSession)
     events = log.selectExpr(
         "event_id",
         "event_time",

@@ -71,6 +71,7 @@ def test_json_values_of_another_type_and_in_invalid_documents_are_absent(spark):
         '{"v": ""}': ("", None),
         **{f'{{"v": {value}}}': (None, None) for value in ("5.0", "true", "null", '["5"]', 2**63)},
         **dict.fromkeys([None, "", '{"v": 5', '{"v": 5}}', '{"v": 5}]', '{"v": 5} x', "{'v': 5}"], (None, None)),
+        **dict.fromkeys(['{"v": 5},"x":1', '{"v": 5},1', '{"v": 5},1] x', '{"v": 5}}]'], (None, None)),
     }
     document = parse_document("text")
     assert applied(spark, expected, string_at(document, "$.v"), integer_at(document, "$.v")) == list(expected.values())

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from cupel.plans import links, run_models, run_reports, run_trends
-from cupel.sources.event_log import LOG_SCHEMA
+from cupel.sources.event_log import LOG_SCHEMA, decode
 from tests.comparing import assert_rows
 
 START = datetime(2025, 1, 6)
@@ -151,3 +151,16 @@ def test_the_duration_model_recovers_a_straight_line(log):
         log.state(update, "COMPLETED", second=30 + 8 * update)
     fitted = run_models.duration_fit(log.frame()).select("expected_seconds", "seconds_per_million_rows")
     assert_rows(fitted, [(30.0 + 8 * update, 4.0) for update in range(5)])
+
+
+def test_a_repeated_key_is_valid_json_and_text_after_the_document_is_not(spark):
+    body = '{"update_progress":{"state":"COMPLETED"},"flow_progress":{"metrics":{"num_output_rows":5}}'
+    documents = {"valid": body + ',"note":1,"note":2}', "invalid": body + '},"x":1'}
+    events = [
+        (0, START, event_type, ("prod", update_id, "silver"), details)
+        for update_id, details in documents.items()
+        for event_type in ("update_progress", "flow_progress")
+    ]
+    decoded = decode(spark.newSession().createDataFrame(events, LOG_SCHEMA), "update_progress", "flow_progress")
+    expected = [("valid", "COMPLETED", None), ("valid", None, 5), *[("invalid", None, None)] * 2]
+    assert_rows(decoded.select("update_id", "state", "output_rows"), expected)
