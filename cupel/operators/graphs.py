@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup_join
 from cupel.session import slice_rows
-from cupel.sources.scratch import Stored, materialize, store
+from cupel.sources.scratch import Stored, store
+
+_STRIDES_PER_LINK = 64
 
 
 def shortest_paths(links: DataFrame, scope: Sequence[str], source: str, target: str) -> DataFrame:
@@ -21,18 +23,28 @@ def shortest_paths(links: DataFrame, scope: Sequence[str], source: str, target:
     Once all paths of up to k links are known, any longer shortest path starts with one of exactly k. Extending only
     those by a known path doubles k. Cycles are allowed.
     """
-    pair = [*scope, source, target]
-    different = F.col(source) != F.col(target)
-    known = materialize(links.where(different).select(*pair).distinct().withColumn("distance", F.lit(1)))
-    reach = 1
-    while not (longest := known.where(F.col("distance") == reach)).isEmpty():
-        heads = longest.select(*scope, source, F.col(target).alias("_via"))
-        tails = known.select(*scope, F.col(source).alias("_via"), target, (F.col("distance") + reach).alias("distance"))
-        # Both sides are plain scans, so adaptive execution can split the partition of a hub.
-        longer = heads.join(tails, [*scope, "_via"]).drop("_via").where(different)
-        known = materialize(known.unionByName(longer).groupBy(*pair).agg(F.min("distance").alias("distance")))
-        reach *= 2
-    return known
+    known, reach = _direct_paths(links, scope, source, target), 1
+    while not (longest := known.frame.where(F.col("distance") == reach)).isEmpty():
+        known, reach = _extended(known, longest, known.frame), 2 * reach
+    return known.frame
+
+
+def paths_from(starts: DataFrame, links: DataFrame, scope: Sequence[str], source: str, target: str) -> DataFrame:
+    """The rows of :func:`shortest_paths` whose ``scope`` and ``source`` are among ``starts``.
+
+    The search moves a frontier outwards from the starts. On long chains it also doubles its stride, but only while the
+    table of strides stays within a fixed multiple of the links, so a hub never has all its pairs built.
+    """
+    strides = _direct_paths(links, scope, source, target)
+    most_strides = _STRIDES_PER_LINK * strides.rows
+    known = store(lookup_join(strides.frame, starts.select(*scope, source), [*scope, source], "left_semi"))
+    reach = stride = 1
+    while not (frontier := known.frame.where(F.col("distance") == reach)).isEmpty():
+        longest = strides.frame.where(F.col("distance") == stride)
+        if reach >= 4 * stride and strides.rows + _count_extensions(longest, strides.frame) <= most_strides:
+            strides, stride = _extended(strides, longest, strides.frame), 2 * stride
+        known, reach = _extended(known, frontier, strides.frame), reach + stride
+    return known.frame
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -61,6 +73,28 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     return labels
 
 
+def _direct_paths(links: DataFrame, scope: Sequence[str], source: str, target: str) -> Stored:
+    different = links.where(F.col(source) != F.col(target))
+    return store(different.select(*scope, source, target).distinct().withColumn("distance", F.lit(1)))
+
+
+def _extended(known: Stored, heads: DataFrame, tails: DataFrame) -> Stored:
+    """The shortest of the known paths and of those that are one of ``heads`` followed by one of ``tails``."""
+    *scope, source, target, _ = known.frame.columns
+    # Both sides are plain scans, so adaptive execution can split the partition of a hub.
+    joined = heads.toDF(*scope, source, "_via", "_before").join(tails.withColumnRenamed(source, "_via"), [*scope, "_via"])
+    longer = joined.where(F.col(source) != F.col(target)).select(*scope, source, target, F.expr("_before + distance"))
+    return store(known.frame.union(longer).groupBy(*scope, source, target).agg(F.min("distance").alias("distance")))
+
+
+def _count_extensions(heads: DataFrame, tails: DataFrame) -> float:
+    """How many paths :func:`_extended` would put together, from the nodes' degrees alone."""
+    *scope, source, target, _ = heads.columns
+    arriving = heads.groupBy(*scope, F.col(target).alias("_via")).agg(F.count("*").alias("arriving"))
+    leaving = tails.groupBy(*scope, F.col(source).alias("_via")).agg(F.count("*").alias("leaving"))
+    return arriving.join(leaving, [*scope, "_via"]).agg(F.expr("sum(double(arriving) * leaving)")).first()[0] or 0
+
+
 def _simple_graph(edges: DataFrame) -> Stored:
     """The edges without loops, each once."""
     ordered = edges.where("node <> other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")

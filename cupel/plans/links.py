@@ -7,7 +7,7 @@ import string
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.operators.graphs import connected_components, shortest_paths
+from cupel.operators.graphs import connected_components, paths_from, shortest_paths
 from cupel.operators.joins import lookup_join
 from cupel.sources.event_log import FLOW_PROGRESS, UPDATE_KEY, events_of, mentioning, table_links, within_updates
 from cupel.sources.scratch import materialize
@@ -34,8 +34,7 @@ def causes_of_skips(log: DataFrame) -> DataFrame:
     to_explain = troubled.groupBy(*UPDATE_KEY).agg(F.expr("min(status) <> max(status) AS both")).where("both")
     links = lookup_join(table_links(log), to_explain, UPDATE_KEY, "left_semi")
     causes = (
-        shortest_paths(links, UPDATE_KEY, "upstream_table", "table_name")
-        .join(failed, failed.columns, "left_semi")
+        paths_from(failed, links, UPDATE_KEY, "upstream_table", "table_name")
         .groupBy(*skipped.columns)
         .agg(F.min(F.struct("distance", "upstream_table")).alias("nearest"), F.count("*").alias("causes"))
     )

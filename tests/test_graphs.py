@@ -5,9 +5,11 @@ from random import Random
 
 import pytest
 
-from cupel.operators.graphs import connected_components, shortest_paths
+from cupel.operators import graphs
+from cupel.operators.graphs import connected_components, paths_from, shortest_paths
 from cupel.plans.links import identity_clusters
 from cupel.queries.profiles import customer_identity_clusters
+from cupel.sources.scratch import store
 from tests.comparing import assert_rows, connect
 
 
@@ -33,15 +35,15 @@ def clusters_by_search(sightings):
 
 def test_shortest_paths_follow_chains_and_cycles_within_their_scope(spark):
     rng = Random(2)
-    graphs = {
+    shapes = {
         "chain": [(node, node + 1) for node in range(17)],
         "ring": [(0, 1), (1, 2), (2, 0), (2, 0), (1, 1)],
         "tangle": [(rng.randrange(25), rng.randrange(25)) for _ in range(40)],
     }
-    links = [(name, *edge) for name, edges in graphs.items() for edge in edges] + [("ring", None, 1)]
+    links = [(name, *edge) for name, edges in shapes.items() for edge in edges] + [("ring", None, 1)]
     expected = [
         (name, start, end, distance)
-        for name, edges in graphs.items()
+        for name, edges in shapes.items()
         for start in range(25)
         for end, distance in distances(edges, start).items()
         if distance
@@ -79,3 +81,19 @@ def test_identity_clusters_of_whole_tables(spark, sample_root, odd_dir, data):
     both = "SELECT customer_id, customer_email FROM (FROM raw_customers UNION ALL BY NAME FROM customer_cdc_feed)"
     with connect(data_dir) as connection:
         assert_rows(customer_identity_clusters(spark, data_dir), clusters_by_search(connection.sql(both).fetchall()))
+
+
+def test_a_search_from_one_start_never_builds_the_pairs_of_a_hub(spark, monkeypatch):
+    hub = [*((node, 0) for node in range(1, 1001)), *((0, node) for node in range(1001, 2001))]
+    edges = [*hub, *((node, node + 1) for node in range(2000, 2004)), (2004, 1)]
+    stored = []
+    monkeypatch.setattr(graphs, "store", lambda df: stored.append(store(df)) or stored[-1])
+    found = paths_from(spark.sql("SELECT 1 AS a"), spark.createDataFrame(edges, "a int, b int"), [], "a", "b")
+    assert_rows(found, [(1, node, distance) for node, distance in distances(edges, 1).items() if distance])
+    assert max(each.rows for each in stored) <= len(edges)
+
+
+def test_a_search_takes_longer_strides_along_a_chain(spark):
+    chain = spark.range(30).selectExpr("'g' AS g", "id AS a", "id + 1 AS b")
+    found = paths_from(chain.where("a IN (0, 7)"), chain, ["g"], "a", "b")
+    assert_rows(found, [("g", start, end, end - start) for start in (0, 7) for end in range(start + 1, 31)])
