@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -33,6 +33,17 @@ def lookup_join(facts: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str
     return _salted_join(facts, stored.frame, keys, how)
 
 
+def aggregate_join(facts: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join facts to a lookup that has just been grouped by ``keys``.
+
+    Unless a key is hot among the facts, the join uses the grouping's own partitions, so the lookup is neither stored
+    nor shuffled again. Spark then broadcasts it only if it measures small.
+    """
+    if _hot_keys(facts, keys).isEmpty():
+        return facts.join(aggregate, list(keys), "left")
+    return lookup_join(facts, aggregate, keys)
+
+
 def as_of_join(facts: DataFrame, events: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Give each fact the greatest ``value`` among its key's events at or before its ``time``, or null.
 
@@ -48,19 +59,26 @@ def as_of_join(facts: DataFrame, events: DataFrame, keys: Sequence[str], time: s
     return carried.where(F.col("_turn") >= 0).drop("_turn")
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread each hot key's facts over as many tasks as they need, and give each of those the key's lookup rows."""
+def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From a sample, the hash of each key with more facts than one task should get, and how many tasks it needs."""
     rows_per_slice = slice_rows(facts.sparkSession)
     per_slice = min(SAMPLES_PER_SLICE, rows_per_slice)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot = store(
+    return (
         facts.sample(per_slice / rows_per_slice, seed=0)
-        .groupBy(key_hash.alias("_key_hash"))
+        .groupBy(_key_hash(facts, keys).alias("_key_hash"))
         .agg(F.least(F.ceil(F.count("*") / per_slice), F.lit(MAX_SLICES)).cast("int").alias("_ways"))
         .where(F.col("_ways") > 1)
-        .orderBy(F.desc("_ways"))
-        .limit(_MAX_HOT_KEYS)
     )
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spread each hot key's facts over as many tasks as they need, and give each of those the key's lookup rows."""
+    key_hash = _key_hash(facts, keys)
+    hot = store(_hot_keys(facts, keys).orderBy(F.desc("_ways")).limit(_MAX_HOT_KEYS))
     # Without the hints, Spark might still broadcast the lookup, going by its compressed size.
     if not hot.rows:
         return facts.join(lookup.hint("merge"), list(keys), how)

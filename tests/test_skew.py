@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import as_of_join, lookup_join
+from cupel.operators.joins import aggregate_join, as_of_join, lookup_join
 from cupel.operators.windows import earlier, so_far, whole, with_neighbours, with_running
 from cupel.plans.rejections import rejection_list
 from cupel.session import SLICE_ROWS
@@ -98,3 +98,11 @@ def test_an_as_of_join_equals_a_search_through_all_events(rows, strained):
 
     expected = [(key, time, best(key, time)) for key, time in facts.collect()]
     assert_rows(as_of_join(facts, events, ["key"], "time", "value"), expected)
+
+
+def test_an_aggregate_is_joined_in_its_own_partitions_unless_a_key_is_hot(spark, rows, strained):
+    totals = rows.groupBy("key").count()
+    assert_rows(aggregate_join(rows, totals, ["key"]), rows.join(totals, "key", "left").collect())
+    assert largest_task_share(aggregate_join(rows, totals, ["key"])) < 0.25
+    with settings(spark, {SLICE_ROWS: "50000"}):
+        assert plan_of(aggregate_join(rows, totals, ["key"])).count("hashpartitioning") == 2
