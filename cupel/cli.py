@@ -160,7 +160,7 @@ def _summarize_current(args: Arguments) -> None:
 
 @_command("replay-quarantine", "--source --namespace")
 def _replay_quarantine(args: Arguments) -> DataFrame:
-    """Apply resubmitted orders, given as Parquet, to the quarantine; the recovered ones reach silver and gold."""
+    """Move orders fixed by resubmissions (Parquet) to silver and gold. A refresh undoes this, so repeat it then."""
     replayed = recovery.replay_quarantine(args.namespace, ORDERS, args.spark.read.parquet(args.source))
     publish_summary(args.namespace)
     return replayed.groupBy("outcome").count()
@@ -207,13 +207,13 @@ def _publish_history(args: Arguments) -> None:
 @_command("merge-export", "--namespace")
 def _merge_export(args: Arguments) -> DataFrame:
     """Merge the change log into a customer table that starts as the full export."""
-    export, delivered = args.namespace.read(CUSTOMERS.bronze_table), customer_tables.delivered_changes(args.namespace)
-    return customer_tables.merge_into_export(args.namespace, export, delivered)
+    export, log = map(args.namespace.read, (CUSTOMERS.bronze_table, CUSTOMER_CHANGE_JOB.log_table))
+    return customer_tables.merge_into_export(args.namespace, export, log.select(*CUSTOMER_CHANGE_JOB.schema.names))
 
 
 @_command("compact-changes", "--namespace")
 def _compact_changes(args: Arguments) -> DataFrame:
-    """Shrink the change log to one event per customer. History can no longer be rebuilt from it afterwards."""
+    """Shrink the change log to one event per customer. History needs its earlier versions; keep those."""
     compacted = CUSTOMER_CHANGE_JOB.compact_log(args.namespace)
     return compacted.selectExpr("count(*) AS events_kept", "sum(events_removed) AS events_removed")
 
@@ -254,7 +254,7 @@ def _follow_summary(args: Arguments) -> DataFrame:
 def _follow_cities(args: Arguments) -> DataFrame:
     """Update the customers' city history from the change log."""
     generation = args.namespace.generation(CUSTOMER_CHANGE_JOB.log_table)
-    CITY_HISTORY.update(generation.table(CUSTOMER_CHANGE_JOB.log_table).read_stream(), generation)
+    CITY_HISTORY.update(CUSTOMER_CHANGE_JOB.stream_all_events(args.namespace), generation)
     return CITY_HISTORY.read(generation)
 
 

@@ -9,9 +9,24 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep the match linear and off the stack, however long the field is.
 _FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
+# Fields with commas between them, up to a line break that stands outside quotes.
+_FIELD_IN_FILE = r'(?:"(?:[^"]++|"")*+"(?=[,\r\n]|\z)|[^,\r\n]*+)'
+_RECORD = rf"(?=[^\r\n]){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
+
 
 def split_fields(line: Column) -> Column:
     """All fields of one line, unquoted and untrimmed. Lines without a quote skip the regular expression."""
     one_per_row = F.substr(F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2"), F.lit(2))
     unquoted = F.replace(one_per_row, F.lit('""'), F.lit('"'))
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
+
+
+def split_records(content: Column) -> Column:
+    """The records of a whole file whose quoted fields may hold line breaks, without those that are blank."""
+    return F.filter(F.regexp_extract_all(content, F.lit(_RECORD), 0), lambda record: F.ltrim(record) != "")
+
+
+def split_multiline_fields(record: Column) -> Column:
+    """Like :func:`split_fields`, for a record of :func:`split_records`."""
+    quoted, plain = (F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), group) for group in (1, 2))
+    return F.zip_with(quoted, plain, lambda one, other: F.replace(F.concat(one, other), F.lit('""'), F.lit('"')))

@@ -149,21 +149,22 @@ def quarantine(df: DataFrame, rules: RuleSet, prepare: Callable[[DataFrame], Dat
 
 def rule_counts(df: DataFrame, rules: RuleSet) -> DataFrame:
     """Passed and failed rows per rule, beside the rows that the whole set drops and keeps, from one scan."""
+    return counts_per_rule(df.agg(*rules.counters()), rules)
+
+
+def counts_per_rule(counters: DataFrame, rules: RuleSet) -> DataFrame:
+    """The result of :func:`rule_counts` from the one row of :meth:`RuleSet.counters`."""
 
     def per_rule(values: list[str]) -> Column:
         return F.get(F.lit(values).cast("array<string>"), "position")
 
-    return (
-        df.agg(*rules.counters())
-        .select("*", F.posexplode("failures").alias("position", "failed_records"))
-        .select(
-            per_rule([rule.name for rule in rules.rules]).alias("rule_name"),
-            per_rule([str(rule.severity) for rule in rules.rules]).alias("severity"),
-            F.expr("input_rows - failed_records AS passed_records"),
-            "failed_records",
-            "dropped_records",
-            F.expr("input_rows - dropped_records AS output_rows"),
-        )
+    return counters.select("*", F.posexplode("failures").alias("position", "failed_records")).select(
+        per_rule([rule.name for rule in rules.rules]).alias("rule_name"),
+        per_rule([str(rule.severity) for rule in rules.rules]).alias("severity"),
+        F.expr("input_rows - failed_records AS passed_records"),
+        "failed_records",
+        "dropped_records",
+        F.expr("input_rows - dropped_records AS output_rows"),
     )
 
 

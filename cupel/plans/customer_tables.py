@@ -18,8 +18,8 @@ HISTORY_TABLE, NET_CHANGES_TABLE, MERGED_TABLE = "customers_history", "customers
 
 
 def delivered_changes(namespace: Namespace) -> DataFrame:
-    """The events in a namespace's change log, with their ``landed_at``."""
-    log = namespace.read(CUSTOMER_CHANGE_JOB.log_table)
+    """All events that a namespace's change log has taken in, with their ``landed_at``, also after a compaction."""
+    log = CUSTOMER_CHANGE_JOB.all_events(namespace)
     return log.select(*CUSTOMER_CHANGE_JOB.schema.names, F.col(LANDED_AT).alias("landed_at"))
 
 

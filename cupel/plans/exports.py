@@ -93,19 +93,27 @@ def load_migrated(namespace: Namespace, entity: Entity, path: str, renames: Mapp
     namespace.table(entity.bronze_table).replace(records.withColumn(INGESTED_AT, F.current_timestamp()))
 
 
-def gate_order_files(namespace: Namespace, landing: str, full_refresh: bool = False) -> DataFrame:
+def gate_order_files(
+    namespace: Namespace, landing: str, full_refresh: bool = False, whole_file: Column | None = None
+) -> DataFrame:
     """Publish or hold each newly landed order file on its own, and return the verdicts on all files so far.
 
     A file with a record that breaks a critical rule is held, and none of it reaches silver; its sound records wait in
     the held table. Every record that breaks a rule is quarantined, whatever becomes of its file.
+
+    A large file may come in parts, each under the header. ``whole_file`` then derives its identity from a part's
+    ``_source_file``. All its parts must land before one run, which judges them together in a single batch.
     """
     spark = namespace.spark
     generation = namespace.following(GATE_JOB, landing, full_refresh)
+    identity = F.col(SOURCE_FILE) if whole_file is None else whole_file
 
     def decide(lines: DataFrame, batch: str) -> None:
         files = HeadedFiles.from_lines(number_lines(lines))
-        records = materialize(parse_columns(files.by_name(ORDERS.schema.names), ORDERS.schema))
-        generation.table(GATE_FILES_TABLE).append(_file_verdicts(files.headers, records), batch)
+        parsed = parse_columns(files.by_name(ORDERS.schema.names), ORDERS.schema)
+        records = materialize(parsed.withColumn(SOURCE_FILE, identity))
+        parts = files.headers.withColumnRenamed("file_name", SOURCE_FILE).withColumn(SOURCE_FILE, identity)
+        generation.table(GATE_FILES_TABLE).append(_file_verdicts(parts, records), batch)
         verdicts = generation.table(GATE_FILES_TABLE).read([batch])
         held = store(verdicts.where("status = 'held'").select(SOURCE_FILE))
         outputs = {
@@ -115,11 +123,11 @@ def gate_order_files(namespace: Namespace, landing: str, full_refresh: bool = Fa
         }
         in_parallel(spark, (partial(generation.table(table).append, rows, batch) for table, rows in outputs.items()))
 
-    drain(stream_lines(spark, landing), generation, GATE_JOB, decide)
+    drain(stream_lines(spark, landing, one_batch=whole_file is not None), generation, GATE_JOB, decide)
     return generation.read(GATE_FILES_TABLE)
 
 
-def _file_verdicts(headers: DataFrame, records: DataFrame) -> DataFrame:
+def _file_verdicts(parts: DataFrame, records: DataFrame) -> DataFrame:
     accepted = ORDERS.rules.accepts()
     counts = records.groupBy(SOURCE_FILE).agg(
         F.count_if(ORDERS.rules.breaks(Severity.CRITICAL)).alias("fatal_records"),
@@ -127,7 +135,8 @@ def _file_verdicts(headers: DataFrame, records: DataFrame) -> DataFrame:
         total(F.when(accepted, F.col("amount")), TOTAL_TYPE).alias("sound_amount"),
     )
     return (
-        headers.select(F.col("file_name").alias(SOURCE_FILE), "records")
+        parts.groupBy(SOURCE_FILE)
+        .agg(F.sum("records").alias("records"))
         .join(counts, SOURCE_FILE, "left")
         .fillna(0)
         .selectExpr(

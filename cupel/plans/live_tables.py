@@ -15,7 +15,7 @@ from cupel.plans.retail import CUSTOMER_CHANGES, CUSTOMERS, ORDERS, SUMMARY_COLU
 from cupel.sources.declared_csv import LANDED_AT
 from cupel.sources.headed_csv import HeadedFiles, number_lines, stream_lines
 from cupel.sources.tables import Namespace
-from cupel.streaming.runner import drain
+from cupel.streaming.runner import drain, drain_totals
 from cupel.streaming.state import KeyedTable, MergedTable, sums_by
 
 _ONE_ORDER = ("1L AS order_count", f"CAST(amount AS {TOTAL_TYPE}) AS total_amount")
@@ -24,36 +24,31 @@ _ONE_ORDER = ("1L AS order_count", f"CAST(amount AS {TOTAL_TYPE}) AS total_amoun
 class LiveSummary:
     """The gold summary, kept up to date from a stream of orders and a stream of customer changes.
 
-    Totals are kept for every customer id, so orders count even if they came before their customer or while it was
-    deleted.
+    Spark's state store keeps the totals of every customer id, so orders count even if they came before their customer
+    or while it was deleted.
     """
 
     def __init__(self, namespace: Namespace):
         self.namespace = namespace
-        self._customers = MergedTable(namespace.table("live_summary_inputs"), self._merge)
         self._summary = KeyedTable(namespace.table("live_summary_state"), SUMMARY_COLUMNS[:1], SUMMARY_COLUMNS[1:])
 
     def update(self, orders: DataFrame, changes: DataFrame) -> None:
         """Apply what is new in the two streams of raw rows."""
         events = usable_events(changes, CUSTOMER_CHANGES).select("customer_id", *CUSTOMER_CHANGES.ranking)
         both = union_all([events, ORDERS.silver(orders).selectExpr("customer_id", *_ONE_ORDER)])
-        drain(both, self.namespace, "live_summary", self._apply)
+        totals = {"order_count": total("order_count"), "total_amount": total("total_amount", TOTAL_TYPE)}
+        customers = greatest_per(both, ["customer_id"], CUSTOMER_CHANGES.ranking, **totals)
+        drain_totals(customers, self.namespace, "live_summary", self._apply)
 
     def read(self) -> DataFrame:
         """The summary after the last update."""
         return self._summary.read()
 
-    def _apply(self, rows: DataFrame, batch: str) -> None:
-        self._customers.add(rows, batch)
-        known = self._customers.touched_by(batch, ["customer_id"]).where(F.isnotnull(IS_DELETED))
+    def _apply(self, customers: DataFrame, batch: str) -> None:
+        known = customers.where(F.isnotnull(IS_DELETED))
         judged = CUSTOMERS.prepare(known).withColumn("accepted", CUSTOMERS.rules.accepts())
         self._summary.write(judged, batch, delete_when=f"{IS_DELETED} OR NOT accepted")
 
-    @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
-        totals = {"order_count": total("order_count"), "total_amount": total("total_amount", TOTAL_TYPE)}
-        return greatest_per(rows, ["customer_id"], CUSTOMER_CHANGES.ranking, **totals)
-
 
 class CurrentOrders:
     """One row per order of the evolving feed: its latest clean record, and how often it was delivered."""

@@ -16,7 +16,7 @@ from cupel.operators.entities import Entity
 from cupel.operators.rules import Mode, fail_on_critical, keep_valid
 from cupel.parallel import in_parallel
 from cupel.plans.reconciliation import one_row_per_id
-from cupel.plans.retail import CUSTOMER_CHANGE_JOB, CUSTOMERS, ENTITIES, ORDERS, SUMMARY_TABLE, summarize
+from cupel.plans.retail import CUSTOMER_CHANGE_JOB, CUSTOMERS, DESCRIPTIONS, ENTITIES, ORDERS, SUMMARY_TABLE, summarize
 from cupel.plans.run_log import Update, Written
 from cupel.sources.declared_csv import CsvOptions, read_csv, with_lineage
 from cupel.sources.scratch import scratch_scope
@@ -54,6 +54,7 @@ def refresh(
     written before :class:`~cupel.errors.UpdateFailed` is raised. ``full_refresh`` discards the change tables' state.
     """
     mode = Mode(mode)
+    namespace.describe(DESCRIPTIONS)
     with Update(namespace, LINEAGE) as update:
         exports = partial(_build_exports, update, source, mode, csv_options)
         changes = partial(_build_changes, update, f"{source}/cdc", full_refresh, csv_options)
@@ -66,6 +67,7 @@ def refresh_exports(
 ) -> str:
     """Like :func:`refresh`, for only the seven tables that come from the two exports."""
     mode = Mode(mode)
+    namespace.describe(DESCRIPTIONS)
     with Update(namespace, EXPORT_LINEAGE) as update:
         _build_exports(update, source, mode, csv_options)
     return update.update_id
@@ -76,6 +78,7 @@ def load_entity(
 ) -> str:
     """Like :func:`refresh`, for the bronze, rejected and silver tables of the one export at ``path``."""
     mode = Mode(mode)
+    namespace.describe(DESCRIPTIONS)
     with Update(namespace, entity_lineage(entity)) as update:
         _build_entity(update, entity, path, mode, csv_options)
     return update.update_id

@@ -12,7 +12,7 @@ from cupel.functions.columns import total
 from cupel.operators.changes import ChangeFeed
 from cupel.operators.entities import Entity
 from cupel.operators.frames import trim_columns
-from cupel.operators.joins import lookup_join
+from cupel.operators.joins import aggregate_join, lookup_join
 from cupel.operators.rules import Rule, RuleSet, Severity
 from cupel.streaming.changes import ChangeJob, TrackedHistory
 from cupel.streaming.ingest import EvolvingFeed
@@ -23,6 +23,19 @@ UNKNOWN_REGION = "UNKNOWN"
 
 SUMMARY_TABLE = "customer_order_summary"
 
+# What the catalog says about each table of the refresh.
+DESCRIPTIONS = {
+    "customers_bronze": "Raw customer data",
+    "customers_silver": "Validated customers",
+    "customers_rejected": "Rejected customer rows with reason and severity",
+    "orders_bronze": "Raw orders data",
+    "orders_silver": "Validated orders",
+    "orders_rejected": "Rejected orders with reason and severity",
+    SUMMARY_TABLE: "Gold customer order summary",
+    "customers_cdc_bronze": "Raw CDC events for customers",
+    "customers_current": "Current customer state",
+}
+
 # The only columns that reach gold; a new silver column stays out until it is named here.
 SUMMARY_COLUMNS = ["customer_id", "customer_name", "city", "region", "order_count", "total_amount"]
 
@@ -99,7 +112,9 @@ CUSTOMER_CHANGES = ChangeFeed(
     payload=["customer_name", "city", "customer_email"],
     delete_when="change_type = 'DELETE'",
 )
-CUSTOMER_CHANGE_JOB = ChangeJob(CHANGE_SCHEMA, CUSTOMER_CHANGES, "customers_cdc_bronze", "customers_current")
+CUSTOMER_CHANGE_JOB = ChangeJob(
+    CHANGE_SCHEMA, CUSTOMER_CHANGES, "customers_cdc_bronze", "customers_current", DESCRIPTIONS
+)
 CITY_HISTORY = TrackedHistory("customer_city_history", CUSTOMER_CHANGES, tracked=["city"])
 
 ORDER_FEED = EvolvingFeed(
@@ -124,7 +139,7 @@ def with_order_totals(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
     Orders are summed before they are shuffled, so a customer with a third of them is one row in the join.
     """
-    return lookup_join(customers, order_totals(orders), ["customer_id"])
+    return aggregate_join(customers, order_totals(orders), ["customer_id"])
 
 
 def with_zero_totals(customers: DataFrame) -> DataFrame:

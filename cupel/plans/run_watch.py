@@ -17,8 +17,8 @@ from cupel.sources.event_log import (
     within_updates,
 )
 from cupel.sources.tables import Namespace
-from cupel.streaming.runner import drain
-from cupel.streaming.state import FirstSightings, KeyedTable, MergedTable, merged_by, sums_by
+from cupel.streaming.runner import drain, drain_totals
+from cupel.streaming.state import FirstSightings, KeyedTable, MergedTable, sums_by
 
 
 class FailureAlerts:
@@ -26,42 +26,30 @@ class FailureAlerts:
 
     def __init__(self, namespace: Namespace):
         self.namespace = namespace
-        merge = merged_by([*UPDATE_KEY, "table_name"], failed_at=F.min, first_failure=F.min, skipped=F.max)
-        self._troubles = MergedTable(namespace.table("failure_alerts_inputs"), merge)
         details = ["failed_at", "first_failed_table", "failed_tables", "skipped_tables"]
         self._alerts = KeyedTable(namespace.table("failure_alerts_state"), UPDATE_KEY, details)
 
     def update(self, log: DataFrame) -> None:
         """Apply the events that are new in a stream."""
-        troubles = (
+        findings = [
+            "min(if(state = 'FAILED', event_time, NULL)) AS failed_at",
+            "min(if(status = 'FAILED', struct(event_time, event_id, table_name), NULL)).table_name AS first_failed_table",
+            "bigint(size(collect_set(if(status = 'FAILED', table_name, NULL)))) AS failed_tables",
+            "bigint(size(collect_set(if(status = 'SKIPPED', table_name, NULL)))) AS skipped_tables",
+        ]
+        troubled = (
             decode(mentioning(within_updates(log), "FAILED", "SKIPPED"), UPDATE_PROGRESS, FLOW_PROGRESS)
             .where("state = 'FAILED' OR (status IN ('FAILED', 'SKIPPED') AND table_name IS NOT NULL)")
-            .selectExpr(
-                *UPDATE_KEY,
-                "table_name",
-                "if(state = 'FAILED', event_time, NULL) AS failed_at",
-                "if(status = 'FAILED', struct(event_time, event_id, table_name), NULL) AS first_failure",
-                "status <=> 'SKIPPED' AS skipped",
-            )
+            .groupBy(*UPDATE_KEY)
+            .agg(*map(F.expr, findings))
         )
-        drain(troubles, self.namespace, "failure_alerts", self._apply)
+        drain_totals(troubled, self.namespace, "failure_alerts", self._apply)
 
     def read(self) -> DataFrame:
         """The alerts after the last update."""
         return self._alerts.read()
 
-    def _apply(self, troubles: DataFrame, batch: str) -> None:
-        self._troubles.add(troubles, batch)
-        updates = (
-            self._troubles.touched_by(batch, UPDATE_KEY)
-            .groupBy(*UPDATE_KEY)
-            .agg(
-                F.min("failed_at").alias("failed_at"),
-                F.min("first_failure")["table_name"].alias("first_failed_table"),
-                F.count("first_failure").alias("failed_tables"),
-                F.count_if("skipped").alias("skipped_tables"),
-            )
-        )
+    def _apply(self, updates: DataFrame, batch: str) -> None:
         self._alerts.write(updates.where("failed_at IS NOT NULL"), batch)
 
 
@@ -71,35 +59,30 @@ class StalledUpdates:
     def __init__(self, namespace: Namespace, patience_seconds: int = 3600):
         self.namespace = namespace
         self.patience_seconds = patience_seconds
-        merge = merged_by(UPDATE_KEY, started_at=F.min, last_event_at=F.max, last_report=F.max, ended=F.max)
-        self._updates = MergedTable(namespace.table("stalled_updates_inputs"), merge)
-        self._open = namespace.table("open_updates")
+        self._open = KeyedTable(
+            namespace.table("open_updates_state"), UPDATE_KEY, ["started_at", "last_event_at", "last_state"]
+        )
+        self._clock = MergedTable(namespace.table("log_clock_state"), lambda rows: rows.agg(F.max("now").alias("now")))
 
     def update(self, log: DataFrame) -> None:
         """Apply the events that are new in a stream. Those of no update only move the clock."""
-        signs_of_life = decode(log, UPDATE_PROGRESS).selectExpr(
-            *UPDATE_KEY,
-            "event_time AS started_at",
-            "event_time AS last_event_at",
-            "if(state IS NOT NULL, struct(event_time, event_id, state), NULL) AS last_report",
-            f"coalesce(state IN {FINAL_STATES}, false) AS ended",
-        )
-        drain(signs_of_life, self.namespace, "stalled_updates", self._apply)
+        signs_of_life = [
+            "min(event_time) AS started_at",
+            "max(event_time) AS last_event_at",
+            "max(if(state IS NOT NULL, struct(event_time, event_id, state), NULL)).state AS last_state",
+            f"bool_or(state IN {FINAL_STATES}) AS ended",
+        ]
+        updates = decode(log, UPDATE_PROGRESS).groupBy(*UPDATE_KEY).agg(*map(F.expr, signs_of_life))
+        drain_totals(updates, self.namespace, "stalled_updates", self._apply)
 
     def read(self) -> DataFrame:
         """The stalled updates after the last update of this monitor."""
-        return self._open.read().where("stalled").drop("stalled")
-
-    def _apply(self, events: DataFrame, batch: str) -> None:
-        self._updates.add(events, batch)
-        touched = self._updates.touched_by(batch, UPDATE_KEY).where("NOT ended")
-        still_open = touched.selectExpr(*UPDATE_KEY, "started_at", "last_event_at", "last_report.state AS last_state")
-        if self._open.exists():
-            untouched = self._open.read().join(self._updates.added_by(batch), UPDATE_KEY, "left_anti")
-            still_open = still_open.unionByName(untouched.drop("stalled"))
-        now = self._updates.table.read().agg(F.max("last_event_at")).scalar()
         deadline = F.col("last_event_at") + F.make_dt_interval(secs=F.lit(self.patience_seconds))
-        self._open.replace(still_open.withColumn("stalled", deadline < now), batch)
+        return self._open.read().where(deadline < self._clock.read().scalar())
+
+    def _apply(self, updates: DataFrame, batch: str) -> None:
+        self._open.write(updates.dropna(subset=UPDATE_KEY), batch, delete_when="ended")
+        self._clock.add(updates.selectExpr("last_event_at AS now"), batch)
 
 
 class HourlyThroughput:

@@ -1,45 +1,53 @@
-"""Headered CSV files read by position under a declared schema, in one pass and with nothing inferred.
+"""Headered CSV files read by position under a declared schema, without a shuffle and with nothing inferred.
 
-An empty, missing or malformed field becomes null, surplus fields are dropped, and no record stops the load.
+Lines that are empty or all spaces are skipped. An empty, missing or malformed field becomes null, any number of surplus
+fields are dropped, and no record stops the load.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from cupel.functions.csv_fields import split_fields, split_multiline_fields, split_records
+from cupel.operators.frames import computed_once
 from cupel.operators.rescue import parse_columns
 from cupel.sources.tables import file_stream
 
+# Options of Spark's file source, such as ``pathGlobFilter``, and possibly those of ``MULTILINE``.
 CsvOptions = Mapping[str, str] | None
 
 SOURCE_FILE, LANDED_AT, INGESTED_AT = "_source_file", "_landed_at", "_ingested_at"
 
-# Inner quotes are doubled, a backslash is ordinary text and nothing is trimmed.
+# The options with which Spark writes such files: inner quotes are doubled, a backslash is ordinary text and nothing
+# is trimmed.
 DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# Reader options for files with line breaks inside quoted fields. Spark cannot split such a file between tasks.
-MULTILINE = {"multiLine": "true", "lineSep": "\n"}
+# For files with line breaks inside quoted fields. Such a file cannot be split, and must fit in one task's memory.
+MULTILINE = {"multiLine": "true"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, options: CsvOptions = None) -> DataFrame:
     """The records of one file, or of all files in and below a folder."""
-    reader = spark.read.options(**{**DIALECT, "recursiveFileLookup": "true", **(options or {})})
-    return parse_columns(reader.schema(_as_text(schema)).csv(path), schema)
+    return _records(lambda: spark.read.option("recursiveFileLookup", "true"), path, schema, options or {}, [])
 
 
-def stream_csv(spark: SparkSession, folder: str, schema: StructType, options: CsvOptions = None) -> DataFrame:
-    """The records of the files that land in a folder, as a stream."""
-    reader = file_stream(spark).options(**{**DIALECT, **(options or {})})
-    return parse_columns(reader.schema(_as_text(schema)).csv(folder), schema)
+def stream_csv(
+    spark: SparkSession, folder: str, schema: StructType, options: CsvOptions = None, *, with_landing_time: bool = False
+) -> DataFrame:
+    """The records of the files that land in a folder, as a stream; optionally with their file's ``_landed_at``."""
+    of_file = [landing_time().alias(LANDED_AT)] if with_landing_time else []
+    return _records(lambda: file_stream(spark), folder, schema, options or {}, of_file)
 
 
 def with_lineage(records: DataFrame) -> DataFrame:
     """Stamp freshly read records with the path of their file and with one load time for the whole write."""
-    return records.withColumns({SOURCE_FILE: F.col("_metadata.file_path"), INGESTED_AT: F.current_timestamp()})
+    path = F.replace(F.input_file_name(), F.lit(":///"), F.lit(":/"))
+    return records.withColumns({SOURCE_FILE: path, INGESTED_AT: F.current_timestamp()})
 
 
 def landing_time() -> Column:
@@ -48,5 +56,26 @@ def landing_time() -> Column:
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}")
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
+def _records(
+    reader: Callable[[], DataFrameReader | DataStreamReader],
+    path: str,
+    schema: StructType,
+    options: Mapping[str, str],
+    of_file: Sequence[Column],
+) -> DataFrame:
+    def load(source: str, **own_options: object) -> DataFrame:
+        configured = reader().format(source).schema("value string").options(**{**options, **own_options})
+        return configured.load(path).select("value", *of_file)
+
+    if MULTILINE.items() <= options.items():
+        records = F.filter(split_records(F.col("value")), lambda _, place: place > 0)
+        lines, split = load("text", wholetext=True).withColumn("value", F.explode(records)), split_multiline_fields
+    else:
+        # Only Spark's CSV reader can drop each file's header, so it supplies whole lines: no line holds this separator
+        # or this quote. It takes lines of control characters for blank, and the text reader makes up for those.
+        overlooked = F.col("value").rlike(r"\A *+[\x00-\x1F][\x00-\x20]*+\z")
+        lines = load("csv", header=True, sep="\r", quote="\n").union(load("text").where(overlooked))
+        split = split_fields
+    values = (f"nullif(get(_fields, {place}), '')" for place in range(len(schema)))
+    texts = computed_once(lines, {"_fields": split(F.col("value"))}).selectExpr(*values, *lines.columns[1:])
+    return parse_columns(texts.toDF(*schema.names, *lines.columns[1:]), schema)

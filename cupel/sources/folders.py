@@ -49,7 +49,15 @@ class Folder:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+        # Joined in the JVM, since every call into it is a round trip.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._hadoop_path))
+        listing = getattr(jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def move_to(self, target: Folder) -> None:
         """Rename this path to one that is not taken yet."""
@@ -93,6 +101,10 @@ class Folder:
         versions = self.versions()
         return versions[-1] if versions else None
 
+    def has_all_versions(self) -> bool:
+        """Whether none of the published subfolders has been expired."""
+        return all(int(version.name[1:]) == number for number, version in enumerate(self.versions(), start=1))
+
     @contextmanager
     def next_version(self) -> Iterator[Folder]:
         """Give a hidden folder to fill, and publish it as the latest version if the block succeeds."""

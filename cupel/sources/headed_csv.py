@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from cupel.functions.csv_fields import split_fields
 from cupel.operators.frames import computed_once
 from cupel.operators.joins import lookup_join
-from cupel.sources.declared_csv import DIALECT, LANDED_AT, SOURCE_FILE, landing_time
-from cupel.sources.scratch import BYTES_PER_VALUE, Stored, store
+from cupel.sources.declared_csv import LANDED_AT, SOURCE_FILE, landing_time
+from cupel.sources.scratch import BYTES_PER_VALUE, Stored, materialize, store
 from cupel.sources.tables import file_stream
 
 _ORIGIN = {"file_name": SOURCE_FILE, "landed_at": LANDED_AT}
@@ -32,12 +32,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(_located(spark.read.text(path, recursiveFileLookup=True), None))
 
 
-def stream_lines(spark: SparkSession, folder: str, landed_at: Column | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, folder: str, landed_at: Column | None = None, one_batch: bool = False
+) -> DataFrame:
     """The lines of the files that land in a folder; pass each micro-batch through :func:`number_lines`.
 
     A file's landing time is its modification time in UTC, unless ``landed_at`` derives another from ``_metadata``.
+    With ``one_batch``, a run takes all new files at once, however many they are.
     """
-    return _located(file_stream(spark).text(folder), landed_at)
+    reader = file_stream(spark).option("maxFilesPerTrigger", 2**31 - 1) if one_batch else file_stream(spark)
+    return _located(reader.text(folder), landed_at)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -54,11 +58,13 @@ def filled_lines(lines: DataFrame) -> DataFrame:
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file with a header: ``file_name``, ``header``, ``header_line``, ``records`` and any ``landed_at``."""
     landing = [F.min("landed_at").alias("landed_at")] if "landed_at" in lines.columns else []
+    # Spark sorts all rows for an aggregate of text, but hashes them if a list is aggregated too. This one stays empty.
+    hashed = F.collect_list(F.lit(None).cast("string"))
     return (
         filled_lines(lines)
         .groupBy("file_name")
         .agg(
-            split_fields(F.min_by("line_text", "line_no")).alias("header"),
+            F.concat(split_fields(F.min_by("line_text", "line_no")), hashed).alias("header"),
             F.min("line_no").alias("header_line"),
             (F.count("*") - 1).alias("records"),
             *landing,
@@ -81,24 +87,16 @@ class HeadedFiles:
 
     _headers: Stored
     _lines: DataFrame
-    _is_record: Column
-    _fields: Column
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> HeadedFiles:
         """From one row per line: ``file_name``, ``line_no``, ``line_text`` and optionally ``landed_at``."""
-        is_record, fields = F.expr("line_no > header_line"), split_fields(F.col("line_text"))
-        return cls(store(file_headers(lines)), filled_lines(lines).drop("landed_at"), is_record, fields)
+        return cls(store(file_headers(lines)), filled_lines(lines).drop("landed_at"))
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str) -> HeadedFiles:
-        """From files at rest. Spark's reader splits the records, and also skips lines of only control characters."""
-        headers = store(file_headers(read_lines(spark, path).where(F.col("line_text").rlike(r"[^\x00-\x20]"))))
-        width = headers.frame.agg(F.max(F.size("header"))).first()[0] or 1
-        slots = [f"field_{index}" for index in range(width)]
-        reader = spark.read.options(**DIALECT, recursiveFileLookup=True)
-        records = reader.csv(path, schema=", ".join(f"{slot} string" for slot in slots))
-        return cls(headers, records.withColumn("file_name", F.col("_metadata.file_path")), F.lit(True), F.array(*slots))
+        """From files at rest. Their lines are stored first, so that both passes see the same line numbers."""
+        return cls.from_lines(materialize(read_lines(spark, path)))
 
     @property
     def headers(self) -> DataFrame:
@@ -137,8 +135,8 @@ class HeadedFiles:
     def _records(self, per_file: dict[str, Column], values_added: int = 0) -> DataFrame:
         rows, size = self._headers.rows, self._headers.size
         files = Stored(self.headers.withColumns(per_file), rows, size + rows * values_added * BYTES_PER_VALUE)
-        records = lookup_join(self._lines, files, ["file_name"], "inner").where(self._is_record)
-        return computed_once(records, {"_fields": self._fields})
+        records = lookup_join(self._lines, files, ["file_name"], "inner").where("line_no > header_line")
+        return computed_once(records, {"_fields": split_fields(F.col("line_text"))})
 
 
 def _position(names: Column) -> Column:

@@ -10,8 +10,10 @@ is ever removed here. A namespace has one writing job at a time and any number o
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from cupel.errors import FullRefreshRequired, MissingSource, MissingTable
-from cupel.functions.columns import quoted
+from cupel.functions.columns import literal, quoted
+from cupel.sources.catalog import CatalogSchema
 from cupel.sources.folders import Folder
 from cupel.sources.scratch import scratch_folder
 
@@ -27,6 +30,7 @@ BATCH = "_batch"
 FILES_PER_BATCH = 10_000
 
 _SCHEMAS, _SCHEMA_FILE = "_schema", "schema.json"
+_DERIVATION_FILE = "_derivation.json"
 _JOBS, _SETTINGS_FILE = "_jobs", "settings.json"
 
 
@@ -38,8 +42,16 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="365000d", recursiveFileLookup=True)
 
 
+@dataclass(frozen=True)
+class Derived:
+    """Rows that are computed when read: an SQL ``statement`` in which ``{rows}`` stands for ``source`` as it is now."""
+
+    source: TableVersion
+    statement: str
+
+
 class TableVersion:
-    """One version of a table. Its folder is ordinary Parquet for any other reader."""
+    """One version of a table. Unless it is :class:`Derived`, its folder is ordinary Parquet for any other reader."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -64,18 +76,42 @@ class TableVersion:
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of some batches. Columns that were added later are null on earlier rows."""
+        if derivation := self._derivation():
+            source, source_batches, statement = derivation
+            return self.folder.spark.sql(statement, rows=source.read(source_batches))
         reader = self.folder.spark.read.schema(self.schema())
         if batches is None:
             return reader.parquet(self.folder.path).drop(BATCH)
         return reader.parquet(*(self.batch_folder(batch).path for batch in batches))
 
+    def query(self) -> str:
+        """Plain SQL for all its rows."""
+        if derivation := self._derivation():
+            source, source_batches, statement = derivation
+            return statement.format(rows=f"({source.query()} WHERE {BATCH} <= {literal(source_batches[-1])})")
+        widened = " WITH (mergeSchema = true)" if len((self.folder / _SCHEMAS).versions()) > 1 else ""
+        return f"SELECT * EXCEPT ({BATCH}) FROM parquet.{quoted(self.folder.uri)}{widened}"
+
+    def derive(self, derived: Derived, batch: str) -> None:
+        """Fill this new version with a definition in place of rows. The path is relative, so a namespace can move."""
+        source = posixpath.relpath(derived.source.folder.uri, self.folder.uri)
+        self.batch_folder(batch).create()
+        self.folder.write_json(_DERIVATION_FILE, [source, derived.source.batches(), derived.statement])
+
+    def _derivation(self) -> tuple[TableVersion, list[str], str] | None:
+        if not (self.folder / _DERIVATION_FILE).exists():
+            return None
+        source, source_batches, statement = self.folder.read_json(_DERIVATION_FILE)
+        return TableVersion(self.folder / source), source_batches, statement
+
 
 class Table:
     """One stored table."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, catalog: CatalogSchema | None = None):
         self.folder = folder
         self.name = folder.name
+        self._catalog = catalog
 
     def exists(self) -> bool:
         """Whether the table has been published."""
@@ -109,29 +145,43 @@ class Table:
         version = self.latest()
         return file_stream(self.folder.spark).schema(version.schema()).parquet(version.folder.path)
 
-    def replace(self, df: DataFrame, batch: str = "full", partition_by: Sequence[str] = ()) -> None:
-        """Publish ``df`` as the whole table. It may read the table's present content."""
-        # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
-        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+    def replace(
+        self, rows: DataFrame | Derived, batch: str = "full", partition_by: Sequence[str] = (), **options: object
+    ) -> None:
+        """Publish ``rows`` as the whole table; they may read its present content. ``options`` are the writer's."""
         with self.folder.next_version() as staged:
             version = TableVersion(staged)
-            writer.parquet(version.batch_folder(batch).path)
-            version.save_schema(df.schema.fields)
-
-    def append(self, df: DataFrame, batch: str) -> None:
+            if isinstance(rows, Derived):
+                version.derive(rows, batch)
+                version.save_schema(version.read().schema.fields)
+            else:
+                # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
+                writer = (rows.hint("rebalance", *partition_by) if partition_by else rows).write
+                writer.partitionBy(*partition_by).options(**options).parquet(version.batch_folder(batch).path)
+                version.save_schema(rows.schema.fields)
+        self.announce()
+
+    def append(self, df: DataFrame, batch: str, **options: object) -> None:
         """Add ``df`` unless the table already has a batch of this label, so that a retry adds nothing twice.
 
         New columns widen the table. A changed type raises :class:`~cupel.errors.FullRefreshRequired`.
         """
         if not self.exists():
-            self.replace(df, batch)
+            self.replace(df, batch, **options)
             return
         version = self.latest()
         if not version.batch_folder(batch).exists():
             self._widen(version, df.schema)
             with self.folder.staging() as staged:
-                df.write.parquet(staged.path)
+                df.write.options(**options).parquet(staged.path)
                 staged.move_to(version.batch_folder(batch))
+        self.announce()
+
+    def announce(self) -> None:
+        """Bring the table's name in the catalog up to date, if it has a description."""
+        if self._catalog and self.exists() and (description := self._catalog.descriptions().get(self.name)):
+            version = self.latest()
+            self._catalog.point(self.name, description, version.query(), version.schema())
 
     def _widen(self, version: TableVersion, schema: StructType) -> None:
         stored = version.schema()
@@ -144,20 +194,31 @@ class Table:
 
 
 class Namespace:
-    """The tables and stream checkpoints of one environment, all under one folder."""
+    """The tables and stream checkpoints of one environment, all under one folder.
+
+    If it is ``listed``, its described tables also go by ``<folder name>.<table>`` in the session's catalog.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | PathLike[str]):
+    def __init__(self, spark: SparkSession, root: str | PathLike[str], listed: bool = True):
         self.spark = spark
         self.root = Folder(spark, root)
+        self.catalog = CatalogSchema(self.root) if listed else None
 
     @classmethod
     def throwaway(cls, spark: SparkSession) -> Namespace:
-        """An empty namespace in the shared scratch folder."""
-        return cls(spark, scratch_folder(spark).path)
+        """An empty, unlisted namespace in the shared scratch folder."""
+        return cls(spark, scratch_folder(spark).path, listed=False)
 
     def table(self, name: str) -> Table:
         """The table of this name directly in the namespace, published or not."""
-        return Table(self.root / name)
+        return Table(self.root / name, self.catalog)
+
+    def describe(self, descriptions: Mapping[str, str]) -> None:
+        """Give tables their descriptions, and with that their names in the catalog from their first version on."""
+        if self.catalog:
+            self.catalog.describe(descriptions)
+            for name in descriptions.keys() & self.table_names():
+                self.find(name).announce()
 
     def holder_of(self, name: str) -> Namespace:
         """Where a published table lies: here, or in the latest generation of a streaming job."""
@@ -182,7 +243,9 @@ class Namespace:
     def create_views(self) -> None:
         """Make every table, as it now stands, available to Spark SQL in this session under its name."""
         for name in self.table_names():
-            self.read(name).createOrReplaceTempView(quoted(name))
+            table = self.find(name)
+            table.read().createOrReplaceTempView(quoted(name))
+            table.announce()
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream that writes to this namespace keeps its progress."""
@@ -193,7 +256,7 @@ class Namespace:
         latest = (self.root / _JOBS / job).latest_version()
         if latest is None:
             raise MissingTable(f"{job} has not run in {self.root.path}")
-        return Generation(latest)
+        return Generation(latest, self.catalog)
 
     def open_generation(self, job: str, settings: Mapping[str, str], full_refresh: bool = False) -> Generation:
         """The place of a streaming job's tables and checkpoints; a full refresh starts an empty one.
@@ -222,14 +285,15 @@ class Namespace:
         yield self
         for job in (self.root / _JOBS).names():
             if latest := (self.root / _JOBS / job).latest_version():
-                yield Generation(latest)
+                yield Generation(latest, self.catalog)
 
 
 class Generation(Namespace):
     """Everything that a streaming job has stored since its last full refresh."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder.spark, folder.path)
+    def __init__(self, folder: Folder, catalog: CatalogSchema | None):
+        super().__init__(folder.spark, folder.path, listed=False)
+        self.catalog = catalog
         stored = folder.read_json(_SETTINGS_FILE)
         self.identity: str = stored["id"]
         self.settings: dict[str, str] = stored["settings"]

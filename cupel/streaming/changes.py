@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.operators.changes import IS_DELETED, ChangeFeed, compact, live_rows, stays, steps, usable_events, winners
+from cupel.errors import HistoryExpired
+from cupel.functions.columns import quoted
+from cupel.operators.changes import IS_DELETED, ChangeFeed, compact, stays, steps, usable_events, winners
 from cupel.operators.frames import union_all
 from cupel.operators.joins import lookup_join
-from cupel.sources.declared_csv import LANDED_AT, CsvOptions, landing_time, stream_csv
+from cupel.sources.declared_csv import CsvOptions, stream_csv
 from cupel.sources.scratch import Stored, materialize, store
-from cupel.sources.tables import Namespace, Table
+from cupel.sources.tables import Derived, Namespace, Table, TableVersion, file_stream
 from cupel.streaming.runner import append_stream, drain
-from cupel.streaming.state import KeyedTable, MergedTable
+from cupel.streaming.state import KeyedTable, MergedTable, key_ranges
+
+# Compaction adds this column. It is null on the events that were delivered afterwards.
+_REMOVED = "events_removed"
 
 
 @dataclass(frozen=True)
 class ChangeJob:
     """Appends landed change files to ``log_table`` and merges that log into one row per key.
 
-    The merged state keeps deletes and sequence numbers, so that late events stay harmless; ``current_table`` is
-    published from it without them. Only publishing costs in proportion to all keys, so a job that is triggered very
-    often can leave it out and let its readers call :meth:`current`.
+    The merged state keeps deletes and sequence numbers, so that late events stay harmless. A run adds only the keys that
+    it touches; ``current_table`` is derived from the state when read, without deletes and sequence numbers.
+    ``descriptions`` are those of the two tables in the catalog, by name.
     """
 
     schema: StructType
     feed: ChangeFeed
     log_table: str
     current_table: str
+    descriptions: Mapping[str, str] = field(default_factory=dict)
 
     def run(
         self, namespace: Namespace, source: str, full_refresh: bool = False, csv_options: CsvOptions = None
@@ -50,39 +56,62 @@ class ChangeJob:
         Raises :class:`~cupel.errors.FullRefreshRequired` if earlier runs read another folder.
         """
         generation = namespace.following(self.log_table, source, full_refresh)
-        events = stream_csv(namespace.spark, source, self.schema, csv_options).withColumn(LANDED_AT, landing_time())
+        own = (self.log_table, self.current_table)
+        namespace.describe({table: text for table, text in self.descriptions.items() if table in own})
+        events = stream_csv(namespace.spark, source, self.schema, csv_options, with_landing_time=True)
         append_stream(events, generation, self.log_table)
 
     def merge(self, namespace: Namespace) -> None:
         """Fold the log's new events into the state. A compacted log is read from its start, which changes nothing."""
         generation = namespace.generation(self.log_table)
-        log, state = generation.table(self.log_table), self._state(generation.table(self._state_table))
+        log = generation.table(self.log_table)
+        state = MergedTable(generation.table(self._state_table), partial(winners, feed=self.feed))
         drain(usable_events(log.read_stream(), self.feed), generation, f"merge-{log.latest().folder.name}", state.add)
 
-    def current(self, namespace: Namespace) -> DataFrame:
-        """The live rows after the last merge."""
-        return live_rows(self._state(namespace.find(self._state_table)).read(), self.feed)
-
     def publish(self, namespace: Namespace) -> None:
-        """Replace ``current_table`` by the live rows, unless nothing has been merged since it was published."""
+        """Let ``current_table`` show the live rows as merged so far. No row is read or written."""
         generation, table = namespace.generation(self.log_table), namespace.table(self.current_table)
-        merged_up_to = f"{generation.identity}-{generation.table(self._state_table).batches()[-1]}"
+        state = generation.table(self._state_table).latest()
+        merged_up_to = f"{generation.identity}-{state.batches()[-1]}"
         if not table.has(merged_up_to):
-            table.replace(self.current(namespace), merged_up_to)
+            keys, ranking = (", ".join(map(quoted, names)) for names in (self.feed.keys, self.feed.ranking))
+            best = f"SELECT {keys}, max(struct({ranking})) AS _best FROM {{rows}} GROUP BY {keys}"
+            rows = f"(SELECT {keys}, _best.* FROM ({best}))" if len(state.batches()) > 1 else "{rows}"
+            live = f"SELECT * EXCEPT ({quoted(self.feed.sequence)}, {IS_DELETED}) FROM {rows} WHERE NOT {IS_DELETED}"
+            table.replace(Derived(state, live), merged_up_to)
 
     def compact_log(self, namespace: Namespace) -> DataFrame:
-        """Replace the log by each key's winning event and return it. Until that succeeds, the full log stays."""
+        """Replace the log by each key's winning event and return it. Until that succeeds, the full log stays.
+
+        The removed events remain in the log's superseded versions, for :meth:`all_events`, until those are expired.
+        """
         log = namespace.find(self.log_table)
-        events = usable_events(log.read().drop("events_removed"), self.feed)
-        log.replace(compact(events, self.feed), log.batches()[-1])
+        log.replace(compact(usable_events(log.read().drop(_REMOVED), self.feed), self.feed), log.batches()[-1])
         return log.read()
 
+    def all_events(self, namespace: Namespace) -> DataFrame:
+        """Every delivered event, compacted away or not. Raises :class:`~cupel.errors.HistoryExpired` if any is gone."""
+        versions = self._whole_log(namespace).folder.versions()
+        return _delivered(union_all(TableVersion(version).read() for version in versions))
+
+    def stream_all_events(self, namespace: Namespace) -> DataFrame:
+        """:meth:`all_events` as a stream, which a compaction does not disturb."""
+        log = self._whole_log(namespace)
+        return _delivered(file_stream(namespace.spark).schema(log.latest().schema()).parquet(log.folder.path))
+
     @property
     def _state_table(self) -> str:
         return f"{self.current_table}_state"
 
-    def _state(self, table: Table) -> MergedTable:
-        return MergedTable(table, partial(winners, feed=self.feed))
+    def _whole_log(self, namespace: Namespace) -> Table:
+        log = namespace.find(self.log_table)
+        if not log.folder.has_all_versions():
+            raise HistoryExpired(f"{log.name} was compacted and its earlier versions are gone; run a full refresh")
+        return log
+
+
+def _delivered(log: DataFrame) -> DataFrame:
+    return log.where(F.isnull(_REMOVED)).drop(_REMOVED, IS_DELETED) if _REMOVED in log.columns else log
 
 
 @dataclass(frozen=True)
@@ -90,7 +119,8 @@ class TrackedHistory:
     """Maintains :func:`~cupel.operators.changes.stays` from a stream in which any event may be late.
 
     A late event can split, extend or join stored ranges, so the counting events are kept too. A batch recomputes
-    only the keys that it touches, and those only from its earliest event onwards.
+    only the keys that it touches, and those only from its earliest event onwards. Both tables are stored in key order,
+    so it also reads only the pages around those keys.
     """
 
     name: str
@@ -107,16 +137,20 @@ class TrackedHistory:
 
     def _apply(self, namespace: Namespace, events: DataFrame, batch: str) -> None:
         keys, sequence = self.feed.keys, self.feed.sequence
-        counting = MergedTable(namespace.table(f"{self.name}_inputs"), partial(steps, feed=self.feed))
+        inputs = namespace.table(f"{self.name}_inputs")
+        counting = MergedTable(inputs, partial(steps, feed=self.feed), [*keys, sequence])
         counting.add(events, batch)
         earliest = store(counting.added_by(batch).groupBy(*keys).agg(F.min(sequence).alias("_since")))
-        tail = counting.read(lambda rows: lookup_join(rows, earliest, keys, "inner").where(f"{sequence} >= _since"))
+        nearby = key_ranges(earliest, keys[0])
+        tail = counting.read(
+            lambda rows: lookup_join(rows.where(nearby), earliest, keys, "inner").where(f"{sequence} >= _since")
+        )
 
         ranges = self._ranges(namespace)
         if not ranges.table.exists():
             ranges.write(stays(tail, self.feed, self.tracked), batch)
             return
-        outdated = self._outdated(ranges, earliest)
+        outdated = self._outdated(ranges, earliest, nearby)
         # The range that was open when the tail begins stands in for all events before it.
         open_before = outdated.where("start_sequence < _since").select(
             *keys, F.col("start_sequence").alias(sequence), F.lit(False).alias(IS_DELETED), *self.tracked
@@ -125,12 +159,12 @@ class TrackedHistory:
         withdrawn = outdated.select(*ranges.keys, F.lit(True).alias("_withdrawn"))
         ranges.write(union_all([recomputed, withdrawn]), batch, delete_when="_withdrawn")
 
-    def _outdated(self, ranges: KeyedTable, earliest: Stored) -> DataFrame:
+    def _outdated(self, ranges: KeyedTable, earliest: Stored, nearby: Column) -> DataFrame:
         """The stored ranges that had not ended before their key's earliest new event, ``_since``."""
-        touched = ranges.read(lambda rows: lookup_join(rows, earliest, self.feed.keys, "left_semi"))
+        touched = ranges.read(lambda rows: lookup_join(rows.where(nearby), earliest, self.feed.keys, "left_semi"))
         dated = lookup_join(touched, earliest, self.feed.keys, "inner")
         return materialize(dated.where("end_sequence IS NULL OR end_sequence >= _since"))
 
     def _ranges(self, namespace: Namespace) -> KeyedTable:
         table = namespace.table(f"{self.name}_state")
-        return KeyedTable(table, [*self.feed.keys, "start_sequence"], [*self.tracked, "end_sequence"])
+        return KeyedTable(table, [*self.feed.keys, "start_sequence"], [*self.tracked, "end_sequence"], ordered=True)

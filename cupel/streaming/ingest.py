@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.operators.evolution import FeedSchema
-from cupel.operators.rescue import rescued_rows, unrescued_rows
-from cupel.operators.rules import RuleSet, keep_valid, rule_counts
+from cupel.operators.rescue import RESCUED, rescued_rows, unrescued_rows
+from cupel.operators.rules import RuleSet, keep_valid
+from cupel.parallel import in_parallel
 from cupel.sources.declared_csv import INGESTED_AT
 from cupel.sources.folders import Folder
 from cupel.sources.headed_csv import HeadedFiles, number_lines, stream_lines
 from cupel.sources.tables import Generation, Namespace
-from cupel.streaming.quality import append_routed
+from cupel.streaming.quality import append_valid
 from cupel.streaming.runner import drain
 
 
@@ -75,6 +77,14 @@ class EvolvingFeed:
         }
         generation = namespace.following(self.name, landing, full_refresh, **settings)
         schema_folder = _schema_folder(generation)
+        subject = self.name.replace("_", " ")
+        namespace.describe(
+            {
+                self.bronze_table: f"Raw {subject} records, with malformed values kept in {RESCUED}",
+                self.clean_table: f"Validated {subject} records without malformed values",
+                self.rescued_table: f"The {subject} records with a malformed value",
+            }
+        )
 
         def append(lines: DataFrame, batch: str) -> None:
             files = HeadedFiles.from_lines(number_lines(lines))
@@ -92,8 +102,9 @@ class EvolvingFeed:
         generation = namespace.generation(self.name)
 
         def append(rows: DataFrame, batch: str) -> None:
-            counts = rule_counts(unrescued_rows(rows), self.rules)
-            append_routed(generation, self.split(rows), self.clean_table, counts, batch)
+            clean = partial(append_valid, generation, self.clean_table, unrescued_rows(rows), self.rules, batch)
+            rescued = partial(generation.table(self.rescued_table).append, rescued_rows(rows), batch)
+            in_parallel(namespace.spark, [clean, rescued])
 
         drain(generation.table(self.bronze_table).read_stream(), generation, self.clean_table, append)
 

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from cupel.operators.entities import Entity
-from cupel.operators.rules import Mode, fail_on_critical, rule_counts
+from cupel.operators.frames import small_frame
+from cupel.operators.rules import Mode, RuleSet, counts_per_rule, fail_on_critical, keep_valid
 from cupel.parallel import in_parallel
 from cupel.sources.tables import Namespace
 from cupel.streaming.runner import drain
 from cupel.streaming.state import MergedTable, sums_by
 
+_COUNTERS = "input_rows bigint, dropped_records bigint, failures array<bigint>"
 _add_up_rules = sums_by("rule_name", "severity")
 
 
@@ -25,22 +26,27 @@ def validate_stream(stream: DataFrame, namespace: Namespace, entity: Entity, mod
     strict = Mode(mode) is Mode.FAIL
 
     def route(rows: DataFrame, batch: str) -> None:
+        prepared = entity.prepare(rows)
+        reject = partial(namespace.table(entity.rejected_table).append, entity.rejected(rows), batch)
+        accept = partial(append_valid, namespace, entity.silver_table, prepared, entity.rules, batch)
         if strict:
-            namespace.table(entity.rejected_table).append(entity.rejected(rows), batch)
-            fail_on_critical(entity.prepare(rows), entity.rules, entity.silver_table)
-        outputs = {entity.silver_table: entity.silver(rows), entity.rejected_table: entity.rejected(rows)}
-        append_routed(namespace, outputs, entity.silver_table, rule_counts(entity.prepare(rows), entity.rules), batch)
+            reject()
+            fail_on_critical(prepared, entity.rules, entity.silver_table)
+        in_parallel(namespace.spark, [reject, accept])
 
     drain(stream, namespace, entity.silver_table, route)
 
 
-def append_routed(
-    namespace: Namespace, outputs: Mapping[str, DataFrame], validated: str, counts: DataFrame, batch: str
-) -> None:
-    """Append one batch to several tables side by side, and add ``counts`` to those of the ``validated`` table."""
-    writes = [partial(namespace.table(table).append, rows, batch) for table, rows in outputs.items()]
-    totals = MergedTable(namespace.table(f"{validated}_rule_counts"), _add_up_rules)
-    in_parallel(namespace.spark, [*writes, partial(totals.add, counts, batch)])
+def append_valid(namespace: Namespace, table: str, rows: DataFrame, rules: RuleSet, batch: str) -> None:
+    """Append the rows that meet the rules, and add the counts per rule, which the same scan takes, to the table's."""
+    if namespace.table(table).has(batch):
+        counted = rows.agg(*rules.counters()).first().asDict()
+    else:
+        observed = Observation()
+        namespace.table(table).append(keep_valid(rows.observe(observed, *rules.counters()), rules), batch)
+        counted = observed.get
+    counts = counts_per_rule(small_frame(namespace.spark, [counted], _COUNTERS), rules)
+    MergedTable(namespace.table(f"{table}_rule_counts"), _add_up_rules).append(counts, batch)
 
 
 def running_rule_counts(namespace: Namespace, validated: str) -> DataFrame:

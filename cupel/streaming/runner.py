@@ -8,13 +8,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from cupel.sources.folders import Folder
-from cupel.sources.scratch import scratch_scope
+from cupel.sources.scratch import materialize, scratch_scope
 from cupel.sources.tables import Namespace
 
 BatchHandler = Callable[[DataFrame, str], None]
 
 
-def drain(stream: DataFrame, namespace: Namespace, name: str, handle: BatchHandler) -> None:
+def drain(
+    stream: DataFrame, namespace: Namespace, name: str, handle: BatchHandler, output_mode: str = "append"
+) -> None:
     """Pass everything that is new in ``stream`` to ``handle(rows, batch)``, in micro-batches, and return.
 
     After a stop Spark hands the unfinished micro-batch over again, with the same rows and the same ``batch`` label.
@@ -33,7 +35,7 @@ def drain(stream: DataFrame, namespace: Namespace, name: str, handle: BatchHandl
             raise
 
     writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
+    query = writer.outputMode(output_mode).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     except StreamingQueryException:
@@ -50,3 +52,12 @@ def drain(stream: DataFrame, namespace: Namespace, name: str, handle: BatchHandl
 def append_stream(stream: DataFrame, namespace: Namespace, table: str) -> None:
     """Append everything that is new in ``stream`` to a table, exactly once."""
     drain(stream, namespace, table, namespace.table(table).append)
+
+
+def drain_totals(totals: DataFrame, namespace: Namespace, name: str, handle: BatchHandler) -> None:
+    """:func:`drain` for a streaming aggregation: ``handle`` gets the new totals of the keys that a batch has touched.
+
+    Spark's state store looks up just those keys. It commits when the batch is computed, so that is done exactly once
+    here, whether ``handle`` then reads the rows several times or, on a repeat, not at all.
+    """
+    drain(totals, namespace, name, lambda rows, batch: handle(materialize(rows), batch), output_mode="update")

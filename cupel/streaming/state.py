@@ -2,8 +2,7 @@
 
 Parquet has no MERGE, and rewriting a large table for every small batch would be ruinous. A batch therefore appends
 one row per key that it touches, readers combine the rows of a key, and every so often the table is rewritten combined.
-Spark's state store would not replace this: its totals would still need such a table as their sink, and a triggered run
-would begin by restoring all of its state.
+A job that needs each touched key's total at once keeps the totals in Spark's state store, with such a table as its sink.
 """
 
 from __future__ import annotations
@@ -13,26 +12,34 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import total
+from cupel.functions.columns import any_of, total
+from cupel.operators.clustering import equal_groups
 from cupel.operators.frames import greatest_per
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import Stored, materialize
 from cupel.sources.tables import Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
 BATCHES_BEFORE_COMPACTION = 16
+MOST_BATCHES = 1024
+
+_KEY_RANGES = 256
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 
 
 class MergedTable:
     """A table of partial results, written by one stream.
 
     ``merge`` reduces rows to one per key. It must keep the schema, and give the same whether it is applied once to
-    all rows or again to its own results, as sums, minima and maxima do.
+    all rows or again to its own results, as sums, minima and maxima do. With an ``order``, every batch is stored sorted
+    and in small pages, so that a scan for :func:`key_ranges` of its first column skips the rest.
     """
 
-    def __init__(self, table: Table, merge: Transform):
+    def __init__(self, table: Table, merge: Transform, order: Sequence[str] = ()):
         self.table = table
         self.merge = merge
+        self._order = order
+        self._options = _SMALL_PAGES if order else {}
 
     def add(self, rows: DataFrame, batch: str) -> None:
         """Merge rows into the table, unless this batch is already in it."""
@@ -42,15 +49,15 @@ class MergedTable:
         """Like :meth:`add`, but leave all merging to readers, who take only a table's first batch as it is."""
         stored = self.table.batches()
         if batch not in stored:
-            if len(stored) >= BATCHES_BEFORE_COMPACTION:
+            if len(stored) >= MOST_BATCHES or (len(stored) >= BATCHES_BEFORE_COMPACTION and self._has_grown(stored[0])):
                 self.compact()
-            self.table.append(rows, batch)
+            self.table.append(self._sorted(rows), batch, **self._options)
 
     def compact(self) -> None:
         """Rewrite the table with one row per key. It keeps the last label, the only one that can come again."""
         stored = self.table.batches()
         if len(stored) > 1:
-            self.table.replace(self.read(), stored[-1])
+            self.table.replace(self._sorted(self.read()), stored[-1], **self._options)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """One row per key. ``narrow`` selects keys before they are merged, so the others are never shuffled."""
@@ -62,19 +69,23 @@ class MergedTable:
         """What the latest batch contributed, one row per key that it touched."""
         return self.table.read([batch])
 
-    def touched_by(self, batch: str, keys: Sequence[str]) -> DataFrame:
-        """The merged rows that share non-null ``keys`` with a row of the latest batch. This scans the table."""
-        return self.read(lambda rows: rows.join(self.added_by(batch).select(*keys), list(keys), "left_semi"))
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self._order) if self._order else rows
+
+    def _has_grown(self, first_batch: str) -> bool:
+        """Waiting for a quarter more data keeps all rewriting in proportion to what the batches brought."""
+        version = self.table.latest()
+        return version.folder.size() >= 1.25 * version.batch_folder(first_batch).size()
 
 
 class KeyedTable:
-    """A table whose rows one stream upserts and deletes by key."""
+    """A table whose rows one stream upserts and deletes by key; ``ordered`` as in :class:`MergedTable`."""
 
-    def __init__(self, table: Table, keys: Sequence[str], values: Sequence[str]):
+    def __init__(self, table: Table, keys: Sequence[str], values: Sequence[str], ordered: bool = False):
         self.table = table
         self.keys = keys
         self.values = values
-        self._writes = MergedTable(table, self._last_writes)
+        self._writes = MergedTable(table, self._last_writes, keys if ordered else ())
 
     def write(self, rows: DataFrame, batch: str, delete_when: str = "false") -> None:
         """Upsert the rows, but delete the keys of those that meet an SQL condition.
@@ -117,9 +128,14 @@ class FirstSightings:
         return rows.join(seen, self.key, "left_anti")
 
 
-def merged_by(keys: Sequence[str], **functions: Callable[[str], Column]) -> Transform:
-    """A merge that reduces each named column with its own function, such as ``min`` or ``max``."""
-    return lambda rows: rows.groupBy(*keys).agg(*(reduce(name).alias(name) for name, reduce in functions.items()))
+def key_ranges(keys: Stored, key: str) -> Column:
+    """A condition that Parquet can skip pages by and that all these keys meet. A few keys get a range each."""
+    if keys.rows <= _KEY_RANGES:
+        ranges = keys.frame.select(key, key)
+    else:
+        parts = equal_groups(keys.frame.select(key).distinct(), [key], _KEY_RANGES, "_range")
+        ranges = parts.groupBy("_range").agg(F.min(key), F.max(key)).drop("_range")
+    return any_of(F.col(key).between(least, greatest) for least, greatest in ranges.collect())
 
 
 def sums_by(*keys: str) -> Transform:

@@ -29,6 +29,10 @@ def spark() -> SparkSession:
         # Hadoop starts a process for every local file that it creates or renames, which is most of a tiny job's time.
         "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        # RocksDB does not work with that file system.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+        ),
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

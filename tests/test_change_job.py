@@ -1,10 +1,13 @@
 """Streaming change files into the log and the current table. All records are made up for the tests."""
 
 import os
+import shutil
 
 import pytest
 
-from cupel.errors import FullRefreshRequired, MissingSource
+from cupel.errors import FullRefreshRequired, HistoryExpired, MissingSource
+from cupel.plans.customer_tables import delivered_changes, publish_history
+from cupel.plans.retail import CITY_HISTORY
 from cupel.plans.retail import CUSTOMER_CHANGE_JOB as JOB
 from tests.comparing import assert_rows
 from tests.helpers import CHANGE_HEADER, write_lines
@@ -72,3 +75,21 @@ def test_the_job_carries_on_from_a_compacted_log(namespace, tmp_path):
     JOB.run(namespace, str(folder))
     assert_rows(names(namespace), [(1, "b"), (3, "c")])
     assert JOB.compact_log(namespace).count() == 3
+
+
+def test_history_stays_whole_after_a_compaction_or_is_refused(namespace, tmp_path):
+    folder = tmp_path / "cdc"
+    write_lines(folder / "1.csv", CHANGE_HEADER, "1,a,Oslo,,INSERT,1", "1,a,Bergen,,UPDATE,2")
+    JOB.ingest(namespace, str(folder))
+    JOB.compact_log(namespace)
+    write_lines(folder / "2.csv", CHANGE_HEADER, "1,a,Bodø,,UPDATE,3")
+    JOB.ingest(namespace, str(folder))
+    stays = [(1, "Oslo", 1, 2), (1, "Bergen", 2, 3), (1, "Bodø", 3, None)]
+    assert delivered_changes(namespace).count() == publish_history(namespace, delivered_changes(namespace)).count() == 3
+    CITY_HISTORY.update(JOB.stream_all_events(namespace), namespace)
+    assert_rows(CITY_HISTORY.read(namespace), stays)
+
+    shutil.rmtree(*namespace.find(JOB.log_table).superseded())
+    for read in (delivered_changes, JOB.stream_all_events):
+        with pytest.raises(HistoryExpired):
+            read(namespace)

@@ -7,11 +7,12 @@ from decimal import Decimal
 import pytest
 
 from cupel.operators.evolution import FeedSchema
+from cupel.plans.exports import parse_loss
 from cupel.plans.retail import CUSTOMER_SCHEMA, ORDER_SCHEMA
 from cupel.queries.files import FEED_RECORDS, widened_feed
-from cupel.sources.declared_csv import MULTILINE, read_csv, with_lineage
-from cupel.sources.headed_csv import HeadedFiles, number_lines, stream_lines
-from cupel.streaming.runner import drain
+from cupel.sources.declared_csv import MULTILINE, read_csv, stream_csv, with_lineage
+from cupel.sources.headed_csv import HeadedFiles, file_headers, number_lines, read_lines, stream_lines
+from cupel.streaming.runner import append_stream, drain
 from tests.comparing import assert_rows, connect
 from tests.helpers import CUSTOMER_HEADER, ORDER_HEADER, plan_of, settings, write_lines
 
@@ -37,6 +38,29 @@ def test_line_breaks_in_fields_can_be_allowed(spark, tmp_path):
     assert_rows(read_csv(spark, path, CUSTOMER_SCHEMA, MULTILINE), [(1, "two\r\nlines", "Oslo", None)])
 
 
+@pytest.mark.parametrize("options", [None, MULTILINE], ids=["lines", "multiline"])
+def test_no_record_is_lost_whatever_the_line_endings(spark, namespace, tmp_path, options):
+    lines = [" ", ORDER_HEADER, "1,1,1,Oslo", "\t", "", "2,2,2,Bergen" + ",x" * 21_000, " \x00\x1f", '3,3,3,"Å, Lofoten"']
+    write_lines(tmp_path / "in" / "lf.csv", *lines)
+    write_lines(tmp_path / "in" / "crlf.csv", *(f"{line}\r" for line in lines))
+    expected = [(1, 1, 1, "Oslo"), (2, 2, 2, "Bergen"), (3, 3, 3, "Å, Lofoten"), (None,) * 4, (None,) * 4] * 2
+    assert_rows(read_csv(spark, str(tmp_path / "in"), ORDER_SCHEMA, options), expected)
+    append_stream(stream_csv(spark, str(tmp_path / "in"), ORDER_SCHEMA, options), namespace, "streamed")
+    assert_rows(namespace.read("streamed"), expected)
+
+
+def test_the_parse_loss_accounts_for_every_null_of_a_load(spark, tmp_path):
+    path = write_lines(tmp_path / "orders.csv", ORDER_HEADER, "\t", "x,,1" + "," * 21_000, '1,2,"1,5"', "7")
+    loss = parse_loss(HeadedFiles.from_path(spark, path), ORDER_SCHEMA)
+    loaded = read_csv(spark, path, ORDER_SCHEMA).collect()
+    nulls = [(name, 4, sum(row[name] is None for row in loaded)) for name in ORDER_SCHEMA.names[:3]]
+    assert_rows(loss.selectExpr("column_name", "records", "empty_values + malformed_values"), nulls)
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
+    assert "Sort" not in plan_of(file_headers(read_lines(spark, write_lines(tmp_path / "one.csv", "a", "1"))))
+
+
 def test_lineage_names_each_file_and_one_load_time(spark, tmp_path):
     paths = [write_lines(tmp_path / name, ORDER_HEADER, "1,1,1,Oslo") for name in ("a.csv", "deeper/b.csv")]
     rows = with_lineage(read_csv(spark, str(tmp_path), ORDER_SCHEMA)).collect()

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cupel.errors import FullRefreshRequired, UpdateFailed
 from cupel.plans import exports
@@ -86,3 +87,13 @@ def test_no_replay_into_a_silver_table_that_is_older_than_the_quarantine(spark,
     with pytest.raises(FullRefreshRequired):
         replay_quarantine(namespace, ORDERS, resubmitted)
     assert namespace.read(ORDERS.silver_table).count() == 1
+
+
+def test_the_parts_of_a_file_are_held_or_published_together(namespace, tmp_path):
+    parts = {"sound/1": "1,1,10,Oslo", "sound/2": "2,1,5,Oslo", "fatal/1": "3,1,10,Oslo", "fatal/2": ",1,1,Oslo"}
+    for name, record in parts.items():
+        write_lines(tmp_path / "exports" / name, ORDER_HEADER, record)
+    folder_name = F.regexp_extract("_source_file", "([^/]+)/[^/]+$", 1)
+    verdicts = exports.gate_order_files(namespace, str(tmp_path / "exports"), whole_file=folder_name)
+    assert_rows(verdicts, [("sound", "published", 2, 0, 2, 15), ("fatal", "held", 2, 1, 0, 0)])
+    assert_rows(namespace.read(exports.GATE_SILVER_TABLE).select("order_id"), [(1,), (2,)])
