@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm.corpus import whole_text
+from cupel.llm.corpus import valid_text
 from cupel.sources.folders import Folder
 from cupel.sources.scratch import shared_folder
 
@@ -63,7 +63,7 @@ def per_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], resu
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for _, chunk in chunks(texts)])
 
-    return F.arrow_udf(apply, result_type)(whole_text())
+    return F.arrow_udf(apply, result_type)(valid_text())
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:

@@ -17,7 +17,9 @@ _FIRST_BLOCKS = 4
 class BlockMaxIndex:
     """An index of sparse vectors with positive weights. It prunes best if similar vectors have adjacent numbers."""
 
-    def __init__(self, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray, term_count: int, block_size: int = 64):
+    def __init__(
+        self, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray, term_count: int, block_size: int = 64
+    ):
         by_term = np.argsort(terms, kind="stable")
         blocks, self._slots = np.divmod(owners_of(sizes)[by_term].astype(np.int32), block_size)
         self._weights = weights[by_term]

@@ -17,6 +17,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """:func:`whole_text` with bytes that are no UTF-8 replaced, as Python and Arrow need it."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def text_key() -> Column:
     """The SHA-256 of a document's text, which identifies the text even where ids are missing or repeated."""
     return F.unhex(F.sha2(whole_text(), 256))
@@ -33,7 +38,7 @@ def task_count(spark: SparkSession, amount: float, per_task: float) -> int:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """Add the struct ``name``: the other columns of the row in ``findings`` with the document's ``text_key``, or null."""
+    """Add the struct ``name``: the rest of the row in ``findings`` with the document's ``text_key``, or null."""
     key = unused_name("_text_key", [*docs.columns, name])
     values = F.struct(*(column for column in findings.columns if column != "text_key"))
     lookup = findings.select(F.col("text_key").alias(key), values.alias(name))

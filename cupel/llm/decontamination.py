@@ -27,7 +27,7 @@ _WORD = f"[^{_SEPARATORS}]+"
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Add ``n_words``, ``n_hit`` (words inside a benchmark window), their ``hit_spans``, and the ``items`` they are from.
+    """Add ``n_words``, ``n_hit`` (words inside a benchmark window), their ``hit_spans``, and the ``items`` hit.
 
     ``benchmark`` has ``item_id`` and ``text``. Spans count words from 0, and their end is exclusive. Items are distinct
     ids as sorted strings; an item with a null id causes hits but is not listed. An empty benchmark hits nothing.
@@ -50,11 +50,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """All documents, without the hit words and the separators that follow each. Other texts, null too, are unchanged."""
+    """All documents, without the hit words and the separators after each. Other texts, null too, are unchanged."""
     name = unused_name("_hits", docs.columns)
 
     def remaining(pieces: Column) -> Column:
-        parts = outside(F.col(name)["spans"], F.size(pieces), lambda start, end: F.slice(pieces, start + 1, end - start))
+        spans = F.col(name)["spans"]
+        parts = outside(spans, F.size(pieces), lambda start, end: F.slice(pieces, start + 1, end - start))
         return F.array_join(F.flatten(parts), "")
 
     lead = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)

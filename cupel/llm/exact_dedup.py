@@ -50,12 +50,8 @@ def find_copies(
     if keep not in ("smallest", "largest") or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2")
     entries = store(
-        docs.select(
-            "doc_id",
-            F.xxhash64(whole_text()).alias("digest"),
-            text_key().alias("text_key"),
-            F.spark_partition_id().alias("lane"),
-            F.monotonically_increasing_id().alias("row"),
+        docs.select("doc_id", *_digests(), F.spark_partition_id().alias("lane")).withColumn(
+            "row", F.monotonically_increasing_id()
         )
     )
     rank = F.col("doc_id") if keep == "smallest" else F.bitwise_not("doc_id")
@@ -102,6 +98,10 @@ def tree_merge(entries: DataFrame, least_lanes: int, fan_in: int) -> DataFrame:
     return runs
 
 
+def _digests() -> list[Column]:
+    return [F.xxhash64(whole_text()).alias("digest"), text_key().alias("text_key")]
+
+
 def _merge(runs: DataFrame) -> DataFrame:
     """The minimum of a struct is a sort-based aggregate: it streams through merged, sorted runs and spills freely."""
     return runs.groupBy(*_RUN_ORDER).agg(F.min("best").alias("best"), F.sum("group_size").alias("group_size"))
@@ -109,7 +109,6 @@ def _merge(runs: DataFrame) -> DataFrame:
 
 def _compare_texts(docs: DataFrame, groups: Stored) -> None:
     """Raise if a group holds different texts. Each task sends on a group's text only once."""
-    texts = docs.select(F.xxhash64(whole_text()).alias("digest"), text_key().alias("text_key"), whole_text().alias("text"))
-    copies = lookup_join(texts, groups, ["digest", "text_key"], "left_semi")
+    copies = lookup_join(docs.select(*_digests(), whole_text().alias("text")), groups, ["digest", "text_key"], "left_semi")
     if copies.distinct().count() != groups.rows:
         raise DigestCollision("a group of copies holds different texts, or the documents changed while being read")

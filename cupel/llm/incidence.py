@@ -125,7 +125,7 @@ def reduce_rows(block: pa.Table, answers: pa.Table, width: int, threshold: Fract
 
 @dataclass(frozen=True)
 class Tile:
-    """The product of two blocks of rows, or of one with itself. ``linked`` marks each pair that is similar enough once."""
+    """The product of two blocks of rows, or of one with itself. ``linked`` marks each similar pair once."""
 
     left: pa.Table
     right: pa.Table

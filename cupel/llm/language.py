@@ -3,7 +3,7 @@
 Texts are lower-cased, every run of other characters than letters becomes one space, and the n-grams of one to three
 characters are hashed to a fixed number of features. The weights are learned by FTRL-Proximal (McMahan et al., KDD
 2013), whose L1 penalty leaves most of them zero. One temperature, fitted on examples that were set aside, then turns
-the outputs into probabilities. The model's size is fixed, and documents are labelled without a shuffle.
+the outputs into probabilities. The model grows only with the number of languages, and labelling needs no shuffle.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from cupel.llm.term_counts import TermCounts, inverse_document_frequencies, trai
 
 UNDETERMINED = "und"
 
+_RESULT = "struct<lang: string, score: double>"
 _LONGEST_NGRAM = 3
 # A feature and the number of a text within its chunk share one 32-bit sort key.
 _FEATURE_BITS = 18
@@ -135,8 +136,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with a score of 0. Ties go to the language that sorts first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    result = per_text(docs.sparkSession, lambda texts: shared.value.identify(texts), "struct<lang: string, score: double>")
-    return docs.withColumn("language", result)
+    return docs.withColumn("language", per_text(docs.sparkSession, lambda texts: shared.value.identify(texts), _RESULT))
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

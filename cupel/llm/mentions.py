@@ -53,7 +53,8 @@ def mentions(text: str) -> list[Mention]:
         if len(match[0]) >= _SHORTEST_CANDIDATE and reach[bisect_left(starts, match.end())] <= match.start():
             spans.append((*match.span(), None))
     return [
-        Mention(start, end, kind, instance_of(text[start:end]), _patterns(text, start, end)) for start, end, kind in spans
+        Mention(start, end, kind, instance_of(text[start:end]), _patterns(text, start, end))
+        for start, end, kind in spans
     ]
 
 

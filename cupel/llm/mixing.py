@@ -57,35 +57,38 @@ def mix_sources(
     seed: int = 0,
     partition_bytes: int = 32 * 1024 * 1024,
     copies_per_task: int = 64,
+    with_details: bool = False,
 ) -> DataFrame:
     """The documents, each repeated for its ``source`` as in :func:`repetition_rates`, in one random order.
 
-    Adds ``copy`` (from 0), and the source's ``rate`` and ``target_share``. Counts and order depend only on the seed,
-    the ids and the texts; rows that agree in both id and text draw the same count. Where a rate exceeds
-    ``copies_per_task``, a document's copies are made by several tasks.
+    ``with_details`` adds the number of the ``copy``, from 0, and the source's ``rate`` and ``target_share``. Counts and
+    order depend only on the seed, the ids and the texts; rows that agree in both id and text draw the same count. Where
+    a rate exceeds ``copies_per_task``, a document's copies are made by several tasks.
     """
+    details = {name: unused_name(f"_{name}", docs.columns) for name in ("copy", "rate", "target_share")}
     helpers = [unused_name(name, docs.columns) for name in ("_source", "_cumulative", "_count", "_first", "_place")]
-    key, cumulative, count, first, place = helpers
+    (copy, rate, share), (key, cumulative, count, first, place) = details.values(), helpers
     rates = repetition_rates(docs, weights, default_weight=default_weight, epochs=epochs).where("rate > 0")
     mix_size, top_rate = rates.agg(F.sum(F.col("size") * F.col("rate")), F.max("rate")).first()
     partitions = task_count(docs.sparkSession, mix_size or 0, partition_bytes)
 
-    source_key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias(key)
-    tables = rates.select(source_key, "rate", "target_share", _cumulative(F.col("rate")).alias(cumulative))
-    planned = lookup_join(docs.drop("rate", "target_share").select("*", source_key), tables, [key], "inner")
+    source_key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))
+    tables = rates.select(source_key, "rate", "target_share", _cumulative(F.col("rate")))
+    planned = lookup_join(docs.withColumn(key, source_key), tables.toDF(key, rate, share, cumulative), [key], "inner")
     draw = uniform(F.lit(seed), "doc_id", whole_text())
-    inverted = _least_count(F.col("rate")) + let(draw, lambda drawn: F.size(F.filter(cumulative, lambda p: p <= drawn)))
+    inverted = _least_count(F.col(rate)) + let(draw, lambda drawn: F.size(F.filter(cumulative, lambda p: p <= drawn)))
     counted = computed_once(planned, {count: inverted}).where(F.col(count) > 0)
 
     lots = counted.withColumn(first, F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(copies_per_task))))
     if (top_rate or 0) > copies_per_task:
         lots = lots.repartition(partitions, F.xxhash64("doc_id", "text", first))
     last = F.least(F.col(first) + copies_per_task, F.col(count)) - 1
-    copies = lots.withColumn("copy", F.explode(F.sequence(first, last))).drop(*helpers)
-    placed = copies.withColumn(place, uniform(F.lit(seed), "doc_id", whole_text(), "copy"))
+    copies = lots.withColumn(copy, F.explode(F.sequence(first, last))).drop(*helpers)
+    placed = copies.withColumn(place, uniform(F.lit(seed), "doc_id", whole_text(), copy))
     # The places are uniform, so their ranges are known without the sampling pass that a global sort would make.
-    dealt = placed.repartitionById(partitions, (F.col(place) * partitions).cast("int"))
-    return dealt.sortWithinPartitions(place).drop(place)
+    dealt = placed.repartitionById(partitions, (F.col(place) * partitions).cast("int")).sortWithinPartitions(place)
+    added = {name: F.col(helper) for name, helper in details.items() if with_details}
+    return dealt.withColumns(added).drop(place, *details.values())
 
 
 def _reach(rate: Column) -> Column:

@@ -56,7 +56,8 @@ class Extraction:
 
         A span also has the ``entity`` that it is taken for and a ``confidence``, which is 1 for well-formed ones.
         """
-        return with_findings(docs, self.findings, column).withColumn(column, F.coalesce(F.col(column)["spans"], F.array()))
+        spans = F.coalesce(F.col(column)["spans"], F.array())
+        return with_findings(docs, self.findings, column).withColumn(column, spans)
 
     def redact(self, docs: DataFrame, replacement: str = "[PERSONAL]") -> DataFrame:
         """The documents of the corpus with ``replacement`` in place of their spans."""
@@ -96,7 +97,8 @@ def extract_personal_data(
     certain = certain.union(small_frame(spark, given, "instance bigint, entity string"))
     known = _most_confident(certain.withColumn("confidence", F.lit(1.0)))
     for _ in range(passes):
-        trusted = store(_score_patterns(edges, known, unknown_weight, doubt).where(F.col("confidence") >= least_confidence))
+        scored = _score_patterns(edges, known, unknown_weight, doubt)
+        trusted = store(scored.where(F.col("confidence") >= least_confidence))
         if not trusted.rows:
             break
         proposed = lookup_join(edges, trusted, ["pattern"], "inner").drop("pattern")

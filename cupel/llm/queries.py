@@ -145,7 +145,7 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled corpus of about the same size in which the sources have their target weights."""
     docs = read_raw(spark, data_dir, "documents")
-    return mixing.mix_sources(docs, SOURCE_WEIGHTS, default_weight=OTHER_SOURCE_WEIGHT)
+    return mixing.mix_sources(docs, SOURCE_WEIGHTS, default_weight=OTHER_SOURCE_WEIGHT, with_details=True)
 
 
 def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<start: int, end: int, kind: string>>"
-
 # Appending to an array copies it, so long sums are run in stretches of this length.
 _STRETCH = 256
 
@@ -44,7 +42,7 @@ def offsets(lengths: Column) -> Column:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """The ``start``, ``end`` and ``value`` of all leftmost, non-overlapping matches of a pattern that is never empty."""
+    """The ``start``, ``end`` and ``value`` of all leftmost, non-overlapping matches; none may be empty."""
 
     def located(values: Column) -> Column:
         steps = F.zip_with(F.split(text, pattern), values, lambda gap, value: F.length(F.concat_ws("", gap, value)))
@@ -72,7 +70,8 @@ def of_kinds(spans: Column | str, kinds: Sequence[str]) -> Column:
 
 def listing(spans: Column | str) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def merged(spans: Column | str) -> Column:

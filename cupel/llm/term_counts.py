@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.batches import lists, owners_of, per_text, ship_package, text_chunks
-from cupel.llm.corpus import uniform, whole_text
+from cupel.llm.corpus import uniform, valid_text
 from cupel.operators.joins import lookup_join
 from cupel.sources.scratch import materialize, store
 
 
 @dataclass(frozen=True)
 class TermCounts:
-    """The distinct ``terms`` of each text in turn, ascending, with their ``counts``; ``sizes`` says how many per text."""
+    """The distinct ``terms`` of each text in turn, ascending, with their ``counts``; ``sizes`` says how many."""
 
     sizes: np.ndarray
     terms: np.ndarray
@@ -67,7 +67,7 @@ def inverse_document_frequencies(docs: DataFrame, count_terms: Counter, term_cou
         yield pa.record_batch({"term": seen, "documents": sums[seen]})
 
     ship_package(docs.sparkSession)
-    partial = docs.select(whole_text().alias("text")).mapInArrow(sum_up, "term bigint, documents bigint")
+    partial = docs.select(valid_text()).mapInArrow(sum_up, "term bigint, documents bigint")
     totals = partial.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
     frequencies = np.zeros(term_count + 1)
     frequencies[totals["term"].to_numpy()] = totals["documents"].to_numpy()
@@ -80,10 +80,13 @@ def training_examples(labelled: DataFrame, count_terms: Counter, max_examples: i
     There are at most ``max_examples`` with at most ``max_entries`` terms in all. Labels get about equal parts, but a
     rare one is taken whole and leaves its room to the others. Choice and order depend only on labels and texts.
     """
-    drawn = labelled.select("label", "doc_id", whole_text().alias("text")).withColumn("draw", F.xxhash64("text", "label"))
+    texts = labelled.select("label", F.col("doc_id").cast("bigint"), valid_text())
+    drawn = texts.withColumn("draw", F.xxhash64("text", "label"))
     draws = materialize(drawn.select("label", "draw").distinct())
     sized = lookup_join(draws, draws.groupBy("label").count(), ["label"], "inner")
-    chosen = store(sized.orderBy(uniform("draw") * F.col("count"), "draw").limit(max_examples).select("draw"))
+    # About a text's place in a random order of its label. Those far beyond the sample need not reach the final sort.
+    place = uniform("draw") * F.col("count")
+    chosen = store(sized.where(place < 2 * max_examples + 50).orderBy(place, "draw").limit(max_examples).select("draw"))
     vector = per_text(labelled.sparkSession, lambda texts: count_terms(texts).to_arrow(), TermCounts.SCHEMA)
     distinct = lookup_join(drawn, chosen, ["draw"], "left_semi").groupBy("draw", "label", "text")
     examples = materialize(distinct.agg(F.min("doc_id").alias("doc_id")).withColumn("vector", vector).drop("text"))

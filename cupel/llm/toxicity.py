@@ -32,13 +32,14 @@ from cupel.llm.batches import (
     text_chunks,
 )
 from cupel.llm.block_max import BlockMaxIndex
-from cupel.llm.corpus import whole_text
+from cupel.llm.corpus import valid_text
 from cupel.llm.term_counts import TermCounts, inverse_document_frequencies, training_examples
 from cupel.operators.joins import lookup_join
 
 THRESHOLD = 0.7
 
-_RESULT = "struct<score: double, cues: array<string>, neighbours: array<struct<doc_id: bigint, toxic: boolean, cosine: double>>>"
+_NEIGHBOUR = "struct<doc_id: bigint, toxic: boolean, cosine: double>"
+_RESULT = f"struct<score: double, cues: array<string>, neighbours: array<{_NEIGHBOUR}>>"
 _STEM_LENGTHS = (5, 7)
 # A vote weighs the inverse of the cosine distance plus this, so that one identical example cannot outvote all others.
 _SOFTENING = 0.05
@@ -113,7 +114,7 @@ def fit_toxicity(
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     label = F.max(F.col("toxic").cast("boolean")).alias("label")
-    labelled = lookup_join(docs.select("doc_id", whole_text().alias("text")), verdicts.agg(label), ["doc_id"], "inner")
+    labelled = lookup_join(docs.select("doc_id", "text"), verdicts.agg(label), ["doc_id"], "inner")
     n_toxic, n_clean = labelled.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
 
     cues = _select_cues(labelled, n_toxic, n_clean, least_evidence, least_lift, max_cues)
@@ -190,7 +191,8 @@ def _select_cues(
             words, forms = _words_and_forms(chunk["text"])
             owners, labels = owners_of(words.counts), chunk["label"].to_numpy(zero_copy_only=False)
             for form in map(pc.dictionary_encode, forms):
-                counted = TermCounts.of_occurrences(owners, form.indices.fill_null(-1).to_numpy()[words.ids], len(chunk))
+                terms = form.indices.fill_null(-1).to_numpy()[words.ids]
+                counted = TermCounts.of_occurrences(owners, terms, len(chunk))
                 cells = 2 * counted.terms + np.repeat(labels, counted.sizes)
                 clean, toxic = np.bincount(cells, minlength=2 * len(form.dictionary)).reshape(-1, 2).T
                 yield pa.record_batch({"term": form.dictionary, "toxic": toxic, "clean": clean})
@@ -201,12 +203,12 @@ def _select_cues(
         return sum(F.when(seen > 0, 2 * seen * F.log(seen / (share * texts))).otherwise(0.0) for seen, texts in parts)
 
     ship_package(labelled.sparkSession)
-    partial_counts = labelled.select("text", "label").mapInArrow(count_by_label, "term string, toxic long, clean long")
-    counts = partial_counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    per_chunk = labelled.select(valid_text(), "label").mapInArrow(count_by_label, "term string, toxic long, clean long")
+    counts = per_chunk.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     evidence = deviance(toxic, clean) + deviance(n_toxic - toxic, n_clean - clean)
-    leaning = counts.where((toxic > 1) & (toxic / n_toxic > least_lift * clean / n_clean) & (evidence >= least_evidence))
-    strongest = leaning.orderBy(evidence.desc(), "term").limit(max_cues)
+    leaning = counts.where((toxic > 1) & (toxic / n_toxic > least_lift * clean / n_clean))
+    strongest = leaning.where(evidence >= least_evidence).orderBy(evidence.desc(), "term").limit(max_cues)
     return pa.array(sorted(row["term"] for row in strongest.collect()), pa.string())
 
 

@@ -15,8 +15,8 @@ Document = tuple[int | None, str | None]
 
 # Names that the operators use for results or for their own intermediate columns.
 CLASHING = (
-    "score count Row text_key words start hash label draw lane size run key_0 rate copy n_hit toxicity language secrets "
-    "licences personal_data _text_key _hits _row_key _verdict _spans _salt _ways _key_hash _count _place a.b"
+    "score count Row text_key words start hash label draw lane size run key_0 rate copy n_hit toxicity language "
+    "secrets licences personal_data _text_key _hits _row_key _verdict _spans _salt _ways _key_hash _count _place a.b"
 ).split()
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu".split()

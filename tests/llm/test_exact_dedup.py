@@ -34,7 +34,8 @@ def test_many_short_runs_and_a_salted_join_give_the_same_groups(spark, strained)
 
 
 def test_one_row_of_each_text_stays_even_among_repeated_rows(spark):
-    docs = frame(spark, [(3, "a"), (2, "a"), (2, "a"), (None, "a"), (None, "b"), (None, "b"), (2, "c"), (5, None), (6, "")])
+    rows = [(3, "a"), (2, "a"), (2, "a"), (None, "a"), (None, "b"), (None, "b"), (2, "c"), (5, None), (6, "")]
+    docs = frame(spark, rows)
     assert_rows(ids_and_texts(drop_copies(docs), docs), [(2, "a"), (None, "b"), (2, "c"), (5, None)])
 
 

@@ -82,3 +82,8 @@ def test_frequencies_cover_all_documents_and_examples_keep_their_bounds(spark):
 def test_without_examples_every_text_is_undetermined(spark):
     model = fit_languages(frame(spark, [], "lang"))
     assert_rows(identify_languages(frame(spark, [(1, "ka ta")]), model).select("language.*"), [("und", 0.0)])
+
+
+def test_bytes_that_are_no_utf8_do_not_stop_the_job(spark, model):
+    docs = spark.sql("SELECT 1 AS doc_id, concat('дани', string(X'FFC3'), ' кора') AS text")
+    assert_rows(identify_languages(docs, model).select("language.lang"), [("east",)])

@@ -19,7 +19,8 @@ def by_brute_force(text):
 def test_names_are_found_wherever_their_words_follow_one_another(spark):
     draw = random.Random(0)
     parts = ["GNU general", "public", "License", "license", "licenses", "Apache", "cc", "BY", "mit", "MİT", "é"]
-    texts = ["".join(draw.choice(parts) + draw.choice([" ", "-", "\n# ", "_", ""]) for _ in range(60)) for _ in range(150)]
+    gaps = [" ", "-", "\n# ", "_", ""]
+    texts = ["".join(draw.choice(parts) + draw.choice(gaps) for _ in range(60)) for _ in range(150)]
     rows = with_odd_rows([*texts, "mit", "license", "The GNU General Public License", "cc by " * 5000], "MIT license")
     found = scan_licences(frame(spark, rows, partitions=2), FAMILY_NAMES).select("doc_id", "licences.*").collect()
     places = [(row.doc_id, row.n_words, [(match.start, match.label) for match in row.matches]) for row in found]

@@ -30,12 +30,12 @@ def docs(spark):
 
 def test_rates_turn_present_sizes_into_target_sizes(docs):
     rates = repetition_rates(docs, {"web": 3, "books": 6, None: 1, "absent": 50}, epochs=2)
-    expected = [("web", 30_000, 0.3, 0.8), ("books", 6000, 0.6, 8.0), (None, 3980, 0.1, 800 / 398), ("rare", 20, 0.0, 0.0)]
-    assert_rows(rates, expected)
+    weighted = [("web", 30_000, 0.3, 0.8), ("books", 6000, 0.6, 8.0), (None, 3980, 0.1, 800 / 398)]
+    assert_rows(rates, [*weighted, ("rare", 20, 0.0, 0.0)])
 
 
 def test_every_count_is_the_poisson_quantile_of_its_draw_even_at_a_huge_rate(docs):
-    mixed = mix_sources(docs, {"web": 1, "books": 2, "rare": 4}, default_weight=1, seed=5)
+    mixed = mix_sources(docs, {"web": 1, "books": 2, "rare": 4}, default_weight=1, seed=5, with_details=True)
     rates = {"web": 500 / 3000, "books": 1000 / 600, None: 500 / 398, "rare": 1000.0}
     draws = docs.select("doc_id", "source", uniform(F.lit(5), "doc_id", whole_text())).collect()
     rows = mixed.select("doc_id", "copy", "source").collect()
@@ -49,7 +49,7 @@ def test_every_count_is_the_poisson_quantile_of_its_draw_even_at_a_huge_rate(doc
 
 def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(docs):
     def order(some, **options):
-        return mix_sources(some, {}, default_weight=1, epochs=0.05, **options).select("doc_id", "copy").collect()
+        return mix_sources(some, {}, default_weight=1, epochs=0.05, **options).select("doc_id").collect()
 
     assert order(docs.repartition(5), partition_bytes=100) == order(docs) != order(docs, seed=1)
 
@@ -57,7 +57,7 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(docs):
 def test_odd_rows_are_repeated_with_all_their_columns(spark, strained):
     rows = with_odd_rows([])
     docs = frame(spark, [(*row, None) for row in rows], "source")
-    mixed = mix_sources(docs, {None: 1}, epochs=20)
+    mixed = mix_sources(docs, {None: 1}, epochs=20, with_details=True)
     assert sorted(mixed.columns) == sorted([*docs.columns, "target_share"])
     assert_rows(mixed.where("copy = 0 AND _place = 'extra' AND _count = 'extra'").select("doc_id", "text"), rows)
 

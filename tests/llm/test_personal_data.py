@@ -44,7 +44,7 @@ def by_plain_patterns(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and luhn(digits(match))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    return [(*match.span(), kind) for kind, (form, ok) in kinds.items() for match in re.finditer(form, text) if ok(match)]
+    return [(*hit.span(), kind) for kind, (form, ok) in kinds.items() for hit in filter(ok, re.finditer(form, text))]
 
 
 def discovered(extraction, docs):
@@ -82,7 +82,8 @@ def test_long_runs_take_linear_time(unit):
 def test_identifiers_are_discovered_through_chains_of_contexts(docs, extraction):
     phones = {(number, "phone") for number in [*LOCAL, "0113 496 0999"]}
     assert discovered(extraction, docs) == phones | {(f"AB-{number}", "passport") for number in range(99100, 99121)}
-    assert {"call me on <number>", "hotline <number>", "passport <code>"} <= {r[0] for r in extraction.patterns.collect()}
+    trusted = {row.pattern for row in extraction.patterns.collect()}
+    assert {"call me on <number>", "hotline <number>", "passport <code>"} <= trusted
 
 
 def test_one_pass_stays_one_step_from_the_seeds(docs, strained):

@@ -46,7 +46,7 @@ def results(spark, data_dir):
 def test_each_filter_removes_its_own_cases_from_what_the_one_before_kept(results):
     removed = {
         "toxicity": ROWS[: len(TOXIC)],
-        "near_duplicates": [ROWS[len(TOXIC) + 1], (None, "once more"), (9005, "once more"), (2**63 - 1, "at both ends")],
+        "near_duplicates": [ROWS[len(TOXIC) + 1], (None, "once more"), (9005, "once more"), ROWS[-1]],
         "decontamination": [ROWS[len(TOXIC) + 2]],
     }
     left = Counter(ROWS)

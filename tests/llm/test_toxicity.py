@@ -31,7 +31,8 @@ def index_of(matrix, **options):
 
 @pytest.fixture(scope="module")
 def labels(spark):
-    rows = [*((number, int(number % 5 == 0)) for number in range(200)), (0, 0), (1, None), (None, 1), (9000, 0), (7777, 1)]
+    odd = [(0, 0), (1, None), (None, 1), (9000, 0), (7777, 1)]
+    rows = [*((number, int(number % 5 == 0)) for number in range(200)), *odd]
     return spark.createDataFrame(rows, "doc_id bigint, toxic int")
 
 
