@@ -7,13 +7,15 @@ one stage. All stages but the last return the columns that they were given, and
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.functions.columns import named
 from cupel.llm import decontamination, jaccard, mixing, token_files, toxicity
 from cupel.llm.queries import END_ID, OTHER_SOURCE_WEIGHT, SOURCE_WEIGHTS, tokenizer_file
+from cupel.session import build_session
 from cupel.sources.archive import read_raw
-from cupel.sources.scratch import materialize, scratch_folder, scratch_scope
+from cupel.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin each source to its target weight, and shuffle. A null source is one of the other sources."""
-    mixed = mixing.mix_sources(docs, SOURCE_WEIGHTS, default_weight=OTHER_SOURCE_WEIGHT)
-    return mixed.select(*map(named, docs.columns))
+    return mixing.mix_sources(docs, SOURCE_WEIGHTS, default_weight=OTHER_SOURCE_WEIGHT)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
@@ -65,4 +66,18 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
         with scratch_scope(spark):
             stage(spark, docs, sf_dir).write.parquet(kept)
         docs = spark.read.parquet(kept)
-    return materialize(final(spark, docs, sf_dir, token_folder))
+    return final(spark, docs, sf_dir, token_folder)
+
+
+def main() -> None:
+    """Run the pipeline from the command line and print how much it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--source", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token files")
+    args = parser.parse_args()
+    written = run(build_session("corpus-pipeline"), args.source, args.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
