@@ -82,7 +82,8 @@ def _extended(known: Stored, heads: DataFrame, tails: DataFrame) -> Stored:
     """The shortest of the known paths and of those that are one of ``heads`` followed by one of ``tails``."""
     *scope, source, target, _ = known.frame.columns
     # Both sides are plain scans, so adaptive execution can split the partition of a hub.
-    joined = heads.toDF(*scope, source, "_via", "_before").join(tails.withColumnRenamed(source, "_via"), [*scope, "_via"])
+    begun = heads.toDF(*scope, source, "_via", "_before")
+    joined = begun.join(tails.withColumnRenamed(source, "_via"), [*scope, "_via"])
     longer = joined.where(F.col(source) != F.col(target)).select(*scope, source, target, F.expr("_before + distance"))
     return store(known.frame.union(longer).groupBy(*scope, source, target).agg(F.min("distance").alias("distance")))
 

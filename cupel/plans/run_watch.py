@@ -33,7 +33,7 @@ class FailureAlerts:
         """Apply the events that are new in a stream."""
         findings = [
             "min(if(state = 'FAILED', event_time, NULL)) AS failed_at",
-            "min(if(status = 'FAILED', struct(event_time, event_id, table_name), NULL)).table_name AS first_failed_table",
+            "min(if(status = 'FAILED', (event_time, event_id, table_name), NULL)).table_name AS first_failed_table",
             "bigint(size(collect_set(if(status = 'FAILED', table_name, NULL)))) AS failed_tables",
             "bigint(size(collect_set(if(status = 'SKIPPED', table_name, NULL)))) AS skipped_tables",
         ]

@@ -50,8 +50,8 @@ class Folder:
         if not self.exists():
             return []
         # Joined in the JVM, since every call into it is a round trip.
-        jvm = self.spark._jvm
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._hadoop_path))
+        jvm, entries = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = getattr(jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 

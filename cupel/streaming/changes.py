@@ -29,8 +29,8 @@ _REMOVED = "events_removed"
 class ChangeJob:
     """Appends landed change files to ``log_table`` and merges that log into one row per key.
 
-    The merged state keeps deletes and sequence numbers, so that late events stay harmless. A run adds only the keys that
-    it touches; ``current_table`` is derived from the state when read, without deletes and sequence numbers.
+    The merged state keeps deletes and sequence numbers, so that late events stay harmless. A run adds only the keys
+    that it touches; ``current_table`` is derived from the state when read, without deletes and sequence numbers.
     ``descriptions`` are those of the two tables in the catalog, by name.
     """
 

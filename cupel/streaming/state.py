@@ -2,7 +2,7 @@
 
 Parquet has no MERGE, and rewriting a large table for every small batch would be ruinous. A batch therefore appends
 one row per key that it touches, readers combine the rows of a key, and every so often the table is rewritten combined.
-A job that needs each touched key's total at once keeps the totals in Spark's state store, with such a table as its sink.
+A job that needs each touched key's total at once keeps totals in Spark's state store, with such a table as its sink.
 """
 
 from __future__ import annotations

@@ -57,12 +57,13 @@ def event_log(spark, folder):
 
 def rows_moved(spark, root, job, keys):
     """The rows that a batch of three events reads, shuffles and writes on top of so many keys."""
+    namespace = Namespace(spark, root / "dev", listed=False)
 
     def run(ids, sequence):
         values = [F.col("id"), *map(F.lit, ["name", f"city {sequence}", "", "UPDATE", sequence])]
         ids.select(*values).toDF(*CHANGE_SCHEMA.names).write.csv(f"{root}/in/{sequence}", header=True)
         with event_log(spark, root / f"log-{sequence}") as file:
-            job(Namespace(spark, root / "dev", listed=False), f"{root}/in", stream_csv(spark, f"{root}/in", CHANGE_SCHEMA))
+            job(namespace, f"{root}/in", stream_csv(spark, f"{root}/in", CHANGE_SCHEMA))
         return file
 
     run(spark.range(keys), 1)

@@ -33,7 +33,8 @@ def test_names_follow_each_refresh_and_a_failed_table_keeps_its_rows(spark, name
     sizes = {"orders_bronze": 5, "orders_silver": 3, "customer_order_summary": 3, "customers_cdc_bronze": 4}
     assert {table: spark.table(f"dev.{table}").count() for table in sizes} == sizes
     assert comment(spark, "dev.customers_cdc_bronze") == DESCRIPTIONS["customers_cdc_bronze"]
-    assert comment(spark, "pull_7.orders_silver") == "it's another's" and spark.table("pull_7.orders_silver").count() == 1
+    assert comment(spark, "pull_7.orders_silver") == "it's another's"
+    assert spark.table("pull_7.orders_silver").count() == 1
 
 
 def test_a_name_widens_with_its_table_and_comes_back_in_a_catalog_that_lacks_it(spark, tmp_path):

@@ -40,10 +40,10 @@ def test_line_breaks_in_fields_can_be_allowed(spark, tmp_path):
 
 @pytest.mark.parametrize("options", [None, MULTILINE], ids=["lines", "multiline"])
 def test_no_record_is_lost_whatever_the_line_endings(spark, namespace, tmp_path, options):
-    lines = [" ", ORDER_HEADER, "1,1,1,Oslo", "\t", "", "2,2,2,Bergen" + ",x" * 21_000, " \x00\x1f", '3,3,3,"Å, Lofoten"']
+    lines = [" ", ORDER_HEADER, "1,1,1,Oslo", "\t", "", "2,2,2,Bergen" + ",x" * 21_000, " \x00\x1f", '3,3,3,"Å, Nord"']
     write_lines(tmp_path / "in" / "lf.csv", *lines)
     write_lines(tmp_path / "in" / "crlf.csv", *(f"{line}\r" for line in lines))
-    expected = [(1, 1, 1, "Oslo"), (2, 2, 2, "Bergen"), (3, 3, 3, "Å, Lofoten"), (None,) * 4, (None,) * 4] * 2
+    expected = [(1, 1, 1, "Oslo"), (2, 2, 2, "Bergen"), (3, 3, 3, "Å, Nord"), (None,) * 4, (None,) * 4] * 2
     assert_rows(read_csv(spark, str(tmp_path / "in"), ORDER_SCHEMA, options), expected)
     append_stream(stream_csv(spark, str(tmp_path / "in"), ORDER_SCHEMA, options), namespace, "streamed")
     assert_rows(namespace.read("streamed"), expected)
