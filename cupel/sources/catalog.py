@@ -26,28 +26,27 @@ class CatalogSchema:
 
     def __init__(self, root: Folder):
         self.name = re.sub("[^a-z0-9]", "_", root.uri.rpartition("/")[2].lower())
-        self._folder = root / "_catalog"
+        self._descriptions, self._location = root / "_catalog/descriptions", root / "_catalog/schema"
 
     def descriptions(self) -> dict[str, str]:
         """The stored description of each table."""
-        latest = self._folder.latest_version()
+        latest = self._descriptions.latest_version()
         return latest.read_json(_FILE) if latest else {}
 
     def describe(self, descriptions: Mapping[str, str]) -> None:
         """Store descriptions. They outlast every refresh."""
         stored = self.descriptions()
         if not descriptions.items() <= stored.items():
-            with self._folder.next_version() as staged:
+            with self._descriptions.next_version() as staged:
                 staged.write_json(_FILE, {**stored, **descriptions})
 
     def point(self, table: str, description: str, query: str, schema: StructType) -> None:
         """Make a table's name stand for a query, unless it does already."""
-        spark, view = self._folder.spark, f"{quoted(self.name)}.{quoted(table)}"
+        spark, view = self._location.spark, f"{quoted(self.name)}.{quoted(table)}"
         fingerprint = hashlib.sha256(repr((description, query, schema)).encode()).hexdigest()
         with _altering:
             if not spark.catalog.tableExists(view):
-                location = literal((self._folder / "schema").uri)
-                spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} LOCATION {location}")
+                spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} LOCATION {literal(self._location.uri)}")
             elif spark.sql(f"SHOW TBLPROPERTIES {view} ('{_FINGERPRINT}')").first().value == fingerprint:
                 return
             spark.sql(
