@@ -5,8 +5,9 @@ For a threshold t, bounds that follow from the sizes of the sets cut the product
 1. A row of n shingles must share t*n of them with other rows. Row blocks learn from the column blocks how common each
    of their columns is; most rows drop out here, and the others keep only their shared columns.
 2. Rows that are then equal in size and columns, such as copies or fillings of one template, become one *class*.
-3. Two linked rows have a common column among the n - t*n + 1 rarest of each, and their sizes differ by at most the
-   factor t. Classes are put in blocks with similar ones, and a class meets only the blocks for which both hold.
+3. Two linked rows have a first common column among the n - t*n + 1 rarest of each, and enough columns from there on for
+   an overlap of t / (1 + t) times their summed sizes. Classes are put in blocks with similar ones, and a class meets
+   only the blocks for which both can hold.
 
 Each remaining tile of the product is one bounded piece of work. It accumulates the overlap counts, discards the pairs
 below the threshold, and hands on one row per class rather than the pairs. Shingles are compared by 64-bit hash.
@@ -29,6 +30,8 @@ from cupel.sources.scratch import Stored, materialize, store
 
 # What a document weighs beside its text, so that a row block of tiny documents is bounded too.
 _BYTES_PER_ROW = 64
+# A column is crowded if its classes fill more than this many blocks; from there on, two rounds cost less than one.
+_CROWDED = 4
 
 
 class JaccardJoin:
@@ -52,44 +55,37 @@ class JaccardJoin:
             raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
         ship_package(docs.sparkSession)
         self.threshold = Fraction(threshold).limit_denominator(10**6)
+        self._block_side = block_side
         self._rows = _reduced_rows(docs, width, self.threshold, block_bytes)
-        self._classes = _blocked_classes(self._rows, block_side)
+        self._classes = self._in_blocks(_classes_of(self._rows))
 
     def groups(self) -> DataFrame:
-        """Per document: ``doc_id``, ``text_key``, ``n_shingles``, ``n_links``, ``component_id`` and ``kept``.
+        """Per document: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id``, ``group_size`` and ``kept``.
 
         ``component_id`` is the smallest id that links lead to. One row of each component is ``kept``: one with that id.
         """
-        threshold = self.threshold
-        found = materialize(self._tiles().applyInArrow(lambda t: Tile.multiply(t, threshold).links(), incidence.LINKS))
-        linked = store(found.groupBy("node").agg(F.sum("links").alias("links"), F.min("root").alias("leader")))
-        # Tiles have joined up most of each component already. What is left is a much smaller graph of their roots.
-        merged = connected_components(lookup_join(found.drop("links"), linked, ["node"]), "leader", "root")
-        nodes = lookup_join(linked.frame, merged.withColumnRenamed("node", "leader"), ["leader"])
-
-        among_twins = F.when(self._twins_link(), F.col("members") - 1).otherwise(0)
-        classes = materialize(
-            self._classes.frame.join(nodes, "node", "left")
-            .select(
-                "twins",
-                "first",
-                F.coalesce("component", "leader", "node").alias("component"),
-                (F.coalesce("links", F.lit(0)) + among_twins).alias("n_links"),
-            )
-            .where("n_links > 0")
-        )
-        firsts = classes.groupBy("component").agg(F.min("first").alias("first"))
-        verdicts = lookup_join(classes.drop("first"), firsts, ["component"]).select("twins", "n_links", "first")
-        alone = F.isnull("n_links")
+        labelled = self._classes.frame.join(self._components(), "node", "left")
+        grouped = labelled.where(F.isnotnull("component") | self._twins_link())
+        classes = materialize(grouped.selectExpr("twins", "first", "members", "coalesce(component, node) AS component"))
+        totals = classes.groupBy("component").agg(F.min("first").alias("first"), F.sum("members").alias("group_size"))
+        verdicts = lookup_join(classes.select("twins", "component"), totals, ["component"]).drop("component")
+        alone = F.isnull("group_size")
         return lookup_join(self._rows, verdicts, ["twins"]).select(
             "doc_id",
             "text_key",
             F.col("size").alias("n_shingles"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
             F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
             (alone | (F.col("row") == F.col("first.row"))).alias("kept"),
         )
 
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` with its ``n_links``. Like :meth:`pairs`, this needs every tile of a large group."""
+        links = self._links(self._all_tiles()).groupBy("node").agg(F.sum("links").alias("links"))
+        n_links = F.coalesce("links", F.lit(0)) + F.when(self._twins_link(), F.col("members") - 1).otherwise(0)
+        counts = self._classes.frame.join(links, "node", "left").select("twins", n_links.alias("n_links"))
+        return lookup_join(self._rows, counts, ["twins"]).selectExpr("doc_id", "coalesce(n_links, 0) AS n_links")
+
     def members(self) -> DataFrame:
         """The ``class`` of each ``doc_id``, for use with :meth:`pairs`. The numbers hold for this object only."""
         classes = lookup_join(self._rows, self._classes.frame.select("twins", "node"), ["twins"])
@@ -101,42 +97,100 @@ class JaccardJoin:
         A class is paired with itself if it has several members and those are linked.
         """
         threshold = self.threshold
-        between = self._tiles().applyInArrow(lambda t: Tile.multiply(t, threshold).pairs(), incidence.PAIRS)
-        within = self._classes.frame.where(self._twins_link() & (F.col("members") > 1))
+        between = self._all_tiles().applyInArrow(lambda rows: Tile.multiply(rows, threshold).pairs(), incidence.PAIRS)
+        within = self._classes.frame.where(self._twins_link())
         return between.union(within.selectExpr("node", "node", "shared / (2 * size - shared)"))
 
-    def _twins_link(self) -> Column:
-        return self._reaches(F.col("shared"), 2 * F.col("size") - F.col("shared"))
-
-    def _reaches(self, part: Column, whole: Column) -> Column:
-        return part * self.threshold.denominator >= whole * self.threshold.numerator
+    def _components(self) -> DataFrame:
+        """The ``component`` of each ``node`` that is linked with another.
 
-    def _tiles(self) -> GroupedData:
-        """The classes that take part in the product of each ``low_block`` and ``high_block``."""
+        A huge group of near copies fills many blocks that would all meet. On such a *crowded* column, classes first
+        meet only its fullest block, which connects most of them. A second round makes up for all skipped meetings but
+        those within the column's largest component, where a further link would change nothing.
+        """
+        shared = self._shared_prefixes(self._classes)
+        crowded = store(_heaviest(shared, "block").where(F.col("weight") > _CROWDED * self._block_side**2))
+        pivoting = lookup_join(shared.drop("weight"), crowded, ["column"])
+        found = materialize(self._links(self._tiles(self._classes, pivoting, F.col("block") != F.col("heaviest"))))
+        if not crowded.rows:
+            return _connect(found)
+
+        involved = lookup_join(shared, crowded, ["column"], "left_semi").select("node").distinct()
+        labelled = self._classes.frame.join(involved, "node").join(_connect(found), "node", "left")
+        labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+        # Large components get blocks of their own, so that the few classes outside them lie in few blocks.
+        weights = labelled.groupBy("component").agg(F.sum("weight").alias("large"))
+        sorted_out = lookup_join(labelled, weights.where(F.col("large") > self._block_side**2), ["component"])
+        anchor = F.xxhash64("anchor", F.when(F.isnotnull("large"), F.col("component")))
+        classes = self._in_blocks(sorted_out.withColumn("anchor", anchor))
+
+        remaining = lookup_join(self._shared_prefixes(classes, "component"), crowded, ["column"], "left_semi")
+        remaining = lookup_join(remaining, _heaviest(remaining, "component").drop("weight"), ["column"])
+        more = self._links(self._tiles(classes, remaining, F.col("component") == F.col("heaviest")))
+        return _connect(found.union(materialize(more)))
+
+    def _in_blocks(self, classes: DataFrame) -> Stored:
+        """Give each class its ``block``. Those with one anchor share a block, or as many as their ``weight`` needs."""
+        weighed = classes.withColumn("weight", F.col("shared") + self._block_side)
+        ways = F.ceil(F.sum("weight") / self._block_side**2).alias("ways")
+        sharing = weighed.groupBy("anchor").agg(ways, F.count("*").alias("count")).where("count > 1").drop("count")
+        block = F.xxhash64("anchor", F.pmod(F.xxhash64("twins"), "ways"))
+        placed = lookup_join(weighed, sharing, ["anchor"])
+        return store(placed.withColumns({"block": block, "has_company": F.isnotnull("ways")}).drop("ways"))
+
+    def _matrix(self, classes: Stored) -> DataFrame:
         listed = self._rows.where("anchor IS NOT NULL").select(F.col("row").alias("node"), "columns")
-        matrix = lookup_join(listed, self._classes, ["node"], "inner")
-        needed = F.expr(f"(size * {self.threshold.numerator} - 1) DIV {self.threshold.denominator} + 1")
-        rarest = F.explode(F.slice("columns", 1, (F.col("shared") - needed + 1).cast("int")))
-        prefixes = matrix.select("node", "block", "size", rarest.alias("column"))
+        return lookup_join(listed, classes, ["node"], "inner")
+
+    def _shared_prefixes(self, classes: Stored, *carried: str) -> DataFrame:
+        """Each ``column`` that could be the first a class has in common with a linked one in another block.
 
-        spanning = prefixes.groupBy("column").agg((F.min("block") != F.max("block")).alias("spans")).where("spans")
-        crossing = materialize(lookup_join(prefixes, spanning.select("column"), ["column"], "left_semi"))
-        offers = crossing.groupBy("column", F.col("block").alias("other")).agg(
-            F.min("size").alias("least"), F.max("size").alias("most")
+        ``rest`` is the number of the class's columns from this one on.
+        """
+        needed = F.expr(f"(size * {self.threshold.numerator} - 1) DIV {self.threshold.denominator} + 1")
+        rarest = F.posexplode(F.slice("columns", 1, (F.col("shared") - needed + 1).cast("int")))
+        entries = self._matrix(classes).select("*", rarest.alias("place", "column"))
+        prefixes = entries.selectExpr("column", "node", "block", "size", "weight", "shared - place AS rest", *carried)
+        spanning = prefixes.groupBy("column").agg(F.expr("min(block) <> max(block)"), F.min("size"))
+        least = spanning.toDF("column", "spans", "least").where("spans").drop("spans")
+        shared = lookup_join(prefixes, least, ["column"], "inner")
+        return materialize(shared.where(self._suffices(F.col("rest"), F.col("size") + F.col("least"))).drop("least"))
+
+    def _all_tiles(self) -> GroupedData:
+        return self._tiles(self._classes, self._shared_prefixes(self._classes), F.lit(False))
+
+    def _tiles(self, classes: Stored, prefixes: DataFrame, passive: Column) -> GroupedData:
+        """The classes in the product of each ``low_block`` and ``high_block``. Two ``passive`` entries do not meet."""
+        entries = prefixes.withColumn("passive", F.coalesce(passive, F.lit(False)))
+        open_to = F.explode(F.when(F.col("passive"), F.lit([False])).otherwise(F.lit([False, True])))
+        offers = (
+            entries.withColumn("passive", open_to)
+            .groupBy("column", "passive", F.col("block").alias("other"))
+            .agg(F.min("size").alias("least"), F.max("rest").alias("most"))
         )
-        fitting = self._reaches(F.col("size"), F.col("least")) & self._reaches(F.col("most"), F.col("size"))
-        away = lookup_join(crossing, offers, ["column"], "inner").where(fitting & (F.col("block") != F.col("other")))
-        at_home = self._classes.frame.where("has_company").select("node", F.col("block").alias("other"))
+        possible = self._suffices(F.least("rest", "most"), F.col("size") + F.col("least"))
+        away = lookup_join(entries, offers, ["column", "passive"], "inner").where(possible).where("block <> other")
+        at_home = classes.frame.where("has_company").select("node", "block")
         meetings = away.select("node", "other").distinct().union(at_home)
 
         sides = [F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")]
-        placed = lookup_join(matrix, meetings, ["node"], "inner")
+        placed = lookup_join(self._matrix(classes), meetings, ["node"], "inner")
         return placed.select(*sides, "block", "node", "members", "size", "columns").groupBy("low_block", "high_block")
 
+    def _links(self, tiles: GroupedData) -> DataFrame:
+        threshold = self.threshold
+        return tiles.applyInArrow(lambda rows: Tile.multiply(rows, threshold).links(), incidence.LINKS)
+
+    def _twins_link(self) -> Column:
+        return (F.col("members") > 1) & self._suffices(F.col("shared"), 2 * F.col("size"))
+
+    def _suffices(self, overlap: Column, summed_sizes: Column) -> Column:
+        return overlap * self.threshold.denominator >= (summed_sizes - overlap) * self.threshold.numerator
+
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The documents with only the one of the smallest id from each group that :class:`JaccardJoin` connects."""
-    return keep_chosen(docs, JaccardJoin(docs, width, threshold).groups().where("n_links > 0"))
+    return keep_chosen(docs, JaccardJoin(docs, width, threshold).groups().where("group_size > 1"))
 
 
 def _reduced_rows(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
@@ -162,12 +216,9 @@ def _reduced_rows(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _blocked_classes(rows: DataFrame, block_side: int) -> Stored:
-    """One row per class of twins, with the ``node`` that lists its columns, its ``first`` member and its ``block``.
-
-    Classes with one anchor share a block, or as many blocks as their weight needs.
-    """
-    classes = materialize(
+def _classes_of(rows: DataFrame) -> DataFrame:
+    """One row per class of twins, with the ``node`` that lists its columns and its ``first`` member."""
+    return materialize(
         rows.where("twins IS NOT NULL")
         .groupBy("twins", "size", "shared")
         .agg(
@@ -177,7 +228,18 @@ def _blocked_classes(rows: DataFrame, block_side: int) -> Stored:
             F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key", "row")).alias("first"),
         )
     )
-    ways = F.ceil(F.sum(F.col("shared") + block_side) / block_side**2).alias("ways")
-    crowded = classes.groupBy("anchor").agg(ways, F.count("*").alias("classes")).where("classes > 1").drop("classes")
-    placing = {"block": F.xxhash64("anchor", F.pmod(F.xxhash64("twins"), "ways")), "has_company": F.isnotnull("ways")}
-    return store(lookup_join(classes, crowded, ["anchor"]).withColumns(placing).drop("anchor", "ways"))
+
+
+def _heaviest(prefixes: DataFrame, part: str) -> DataFrame:
+    """Per ``column``, the ``weight`` of its classes and the value of ``part`` that is ``heaviest`` among them."""
+    parts = prefixes.groupBy("column", part).agg(F.sum("weight").alias("weight"))
+    heaviest = F.max(F.struct("weight", part))[part].alias("heaviest")
+    return parts.groupBy("column").agg(F.sum("weight").alias("weight"), heaviest)
+
+
+def _connect(found: DataFrame) -> DataFrame:
+    """Components from the roots within tiles. Those have joined up most nodes, so only a graph of roots is left."""
+    leaders = store(found.groupBy("node").agg(F.min("root").alias("leader")))
+    merged = connected_components(lookup_join(found, leaders, ["node"]), "leader", "root")
+    labelled = lookup_join(leaders.frame, merged.withColumnRenamed("node", "leader"), ["leader"])
+    return labelled.selectExpr("node", "coalesce(component, leader) AS component")

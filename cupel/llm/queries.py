@@ -43,9 +43,9 @@ def tokenizer_file() -> Path:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its group under a Jaccard similarity of 0.85 on four-word shingles, and its number of links."""
+    """Per document, its group under a Jaccard similarity of 0.85 on four-word shingles, and that group's size."""
     groups = jaccard.JaccardJoin(read_raw(spark, data_dir, "documents"), width=4, threshold=0.85).groups()
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    return groups.select("doc_id", "n_shingles", "component_id", "group_size")
 
 
 NEAR_DUPLICATES_SQL = r"""
@@ -63,10 +63,10 @@ links AS MATERIALIZED (
     SELECT a.doc, b.doc AS other FROM entries a JOIN entries b ON a.shingle = b.shingle AND a.doc <> b.doc
     GROUP BY a.doc, b.doc, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
 reached AS (
-    SELECT doc, doc_id FROM sets UNION SELECT links.other, reached.doc_id FROM reached JOIN links USING (doc))
-SELECT doc_id, len(shingles) AS n_shingles, (SELECT min(doc_id) FROM reached WHERE doc = sets.doc) AS component_id,
-    (SELECT count(*) FROM links WHERE doc = sets.doc) AS n_links
-FROM sets
+    SELECT doc, doc AS origin, doc_id FROM sets
+    UNION SELECT links.other, origin, reached.doc_id FROM reached JOIN links USING (doc))
+SELECT doc_id, len(shingles) AS n_shingles, component_id, group_size
+FROM sets JOIN (SELECT doc, min(doc_id) AS component_id, count(*) AS group_size FROM reached GROUP BY doc) USING (doc)
 """
 
 

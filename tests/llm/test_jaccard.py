@@ -62,11 +62,13 @@ def groups_of(rows, width, threshold):
         component.update(dict.fromkeys(joined, joined))
     for row, (doc_id, _) in enumerate(rows):
         first = min(component[row], key=lambda member: (rows[member][0] is None, rows[member][0], member))
-        yield doc_id, len(sets[row]), sum(row in pair for pair in links), rows[first][0], row == first
+        yield doc_id, len(sets[row]), rows[first][0], len(component[row]), row == first
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark):
-    assert_rows(JaccardJoin(frame(spark, ROWS), 4, 0.85).groups().drop("text_key"), groups_of(ROWS, 4, 0.85))
+    join, (_, links) = JaccardJoin(frame(spark, ROWS), 4, 0.85), links_of(ROWS, 4, 0.85)
+    assert_rows(join.groups().drop("text_key"), groups_of(ROWS, 4, 0.85))
+    assert_rows(join.link_counts(), [(row[0], sum(place in pair for pair in links)) for place, row in enumerate(ROWS)])
 
 
 def test_tiny_blocks_and_salted_joins_give_the_same_groups(spark, strained):
@@ -74,6 +76,16 @@ def test_tiny_blocks_and_salted_joins_give_the_same_groups(spark, strained):
     assert_rows(join.groups().drop("text_key"), groups_of(ROWS, 5, 0.8))
 
 
+def test_a_crowded_group_is_exact_without_all_its_tiles(spark, monkeypatch):
+    rows, tile_counts, links = list(enumerate(variants(5, 400, 70, 2))), [], JaccardJoin._links
+    monkeypatch.setattr(
+        JaccardJoin, "_links", lambda join, tiles: tile_counts.append(tiles.count().count()) or links(join, tiles)
+    )
+    join = JaccardJoin(frame(spark, rows), 4, 0.8, block_side=16)
+    assert_rows(join.groups().drop("text_key"), groups_of(rows, 4, 0.8))
+    assert len(tile_counts) == 2 and sum(tile_counts) < join._all_tiles().count().count() / 2
+
+
 def test_pairs_of_classes_stand_for_every_link_including_one_right_at_the_threshold(spark):
     rows = list(enumerate([numbered(0, 20), numbered(0, 23), numbered(0, 24), *TEXTS]))
     join = JaccardJoin(frame(spark, rows), 4, 0.85)
