@@ -69,7 +69,7 @@ def test_personal_data_and_no_findings_from_chance_contexts(spark, data_dir, doc
     assert_rows(queries.personal_data_findings(spark, data_dir), expected)
 
 
-def test_licences(spark, data_dir, documents):
+def test_licence_names(spark, data_dir, documents):
     expected = []
     for doc_id, row in documents.items():
         n_words, places = test_licences.by_brute_force(row["text"])
