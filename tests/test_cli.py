@@ -77,7 +77,8 @@ REPORT_SIZES = {
     "pass-rates": 7,
     "lineage": 9,
     "skip-causes": 1,
-    "suggested-rules": 15,
+    # Proposed rules, and lists that are withheld with a reason.
+    "suggested-rules": 15 + 6,
 }
 
 
