@@ -37,7 +37,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined with OR, as a balanced tree so that many of them stay shallow; false if there are none."""
     listed = list(conditions) or [F.lit(False)]
     half = len(listed) // 2
-    return any_of(listed[:half]) | any_of(listed[half:]) if half else listed[0]
+    return any_of(listed[:-half]) | any_of(listed[-half:]) if half else listed[0]
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -67,7 +67,10 @@ def _records(
         configured = reader().format(source).schema("value string").options(**{**options, **own_options})
         return configured.load(path).select("value", *of_file)
 
-    if MULTILINE.items() <= options.items():
+    given = {name.lower(): str(value).lower() for name, value in options.items()}
+    if fixed := given.keys() & {"header", "sep", "delimiter", "quote", "escape"}:
+        raise ValueError(f"the CSV dialect is fixed, so {', '.join(sorted(fixed))} cannot be set")
+    if given.get("multiline") == "true":
         records = F.filter(split_records(F.col("value")), lambda _, place: place > 0)
         lines, split = load("text", wholetext=True).withColumn("value", F.explode(records)), split_multiline_fields
     else:

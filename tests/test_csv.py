@@ -49,6 +49,11 @@ def test_no_record_is_lost_whatever_the_line_endings(spark, namespace, tmp_path,
     assert_rows(namespace.read("streamed"), expected)
 
 
+def test_another_dialect_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="sep"):
+        read_csv(spark, str(tmp_path), ORDER_SCHEMA, {"sep": ";"})
+
+
 def test_the_parse_loss_accounts_for_every_null_of_a_load(spark, tmp_path):
     path = write_lines(tmp_path / "orders.csv", ORDER_HEADER, "\t", "x,,1" + "," * 21_000, '1,2,"1,5"', "7")
     loss = parse_loss(HeadedFiles.from_path(spark, path), ORDER_SCHEMA)
