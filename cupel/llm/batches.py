@@ -29,12 +29,20 @@ NOT_SPACE_OR_PUNCTUATION = np.array([byte >= 0x80 or chr(byte).isalnum() for byt
 
 _FOLD_ASCII = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipping = Lock()
 _shipped_to: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, so that it need only be installed where the job is started."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the executors, so that it need only be installed where the job is started.
+
+    Unless the session has its own limit, Arrow batches are also kept small: the JVM and the worker each hold a batch
+    twice, outside the heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "6m")
 
     def modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
         for entry in folder.iterdir():
@@ -58,7 +66,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def per_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The result of ``function`` for each document's text. It is called with one chunk of texts at a time."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for _, chunk in chunks(texts)])

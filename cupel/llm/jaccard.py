@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cupel.llm import incidence
-from cupel.llm.batches import ship_package
+from cupel.llm.batches import prepare_workers
 from cupel.llm.corpus import keep_chosen, task_count, text_key, whole_text
 from cupel.llm.incidence import Tile
 from cupel.operators.graphs import connected_components
@@ -53,7 +53,7 @@ class JaccardJoin:
     ):
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         self.threshold = Fraction(threshold).limit_denominator(10**6)
         self._block_side = block_side
         self._rows = _reduced_rows(docs, width, self.threshold, block_bytes)

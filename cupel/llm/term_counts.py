@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import lists, owners_of, per_text, ship_package, text_chunks
+from cupel.llm.batches import lists, owners_of, per_text, prepare_workers, text_chunks
 from cupel.llm.corpus import uniform, valid_text
 from cupel.operators.joins import lookup_join
 from cupel.sources.scratch import materialize, store
@@ -66,7 +66,7 @@ def inverse_document_frequencies(docs: DataFrame, count_terms: Counter, term_cou
         seen = np.flatnonzero(sums)
         yield pa.record_batch({"term": seen, "documents": sums[seen]})
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial = docs.select(valid_text()).mapInArrow(sum_up, "term bigint, documents bigint")
     totals = partial.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
     frequencies = np.zeros(term_count + 1)

@@ -27,7 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import lists, ship_package, text_chunks
+from cupel.llm.batches import lists, prepare_workers, text_chunks
 from cupel.llm.corpus import task_count, whole_text
 from cupel.llm.tokenizing import shared_encoder
 from cupel.operators.windows import earlier, with_running
@@ -65,7 +65,7 @@ def write_token_files(
     target = Folder(spark, folder)
     if (target / MANIFEST).exists():
         raise FileExistsError(f"{target.path} already holds token files")
-    ship_package(spark)
+    prepare_workers(spark)
     uri = target.create().uri
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -106,7 +106,7 @@ def read_documents(spark: SparkSession, folder: str | PathLike[str], *, with_ids
 
     ``start`` is the number of ids before the document. The checksum is over its ids as little-endian 32-bit integers.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     uri = Folder(spark, folder).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

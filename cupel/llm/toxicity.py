@@ -27,7 +27,7 @@ from cupel.llm.batches import (
     offsets_of,
     owners_of,
     per_text,
-    ship_package,
+    prepare_workers,
     split_words,
     text_chunks,
 )
@@ -202,7 +202,7 @@ def _select_cues(
         parts = ((toxic, n_toxic), (clean, n_clean))
         return sum(F.when(seen > 0, 2 * seen * F.log(seen / (share * texts))).otherwise(0.0) for seen, texts in parts)
 
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     per_chunk = labelled.select(valid_text(), "label").mapInArrow(count_by_label, "term string, toxic long, clean long")
     counts = per_chunk.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
