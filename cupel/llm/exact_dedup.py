@@ -109,6 +109,7 @@ def _merge(runs: DataFrame) -> DataFrame:
 
 def _compare_texts(docs: DataFrame, groups: Stored) -> None:
     """Raise if a group holds different texts. Each task sends on a group's text only once."""
-    copies = lookup_join(docs.select(*_digests(), whole_text().alias("text")), groups, ["digest", "text_key"], "left_semi")
+    texts = docs.select(*_digests(), whole_text().alias("text"))
+    copies = lookup_join(texts, groups, ["digest", "text_key"], "left_semi")
     if copies.distinct().count() != groups.rows:
         raise DigestCollision("a group of copies holds different texts, or the documents changed while being read")
