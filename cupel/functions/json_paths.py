@@ -11,16 +11,22 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: Column | str) -> Column:
+def parse_document(text: Column | str, sealed: Column | str | None = None) -> Column:
     """JSON text as a variant, or null if it is not exactly one valid value; see also :func:`allow_repeated_keys`.
 
-    Spark stops reading after the first complete value. So the text is parsed in a list, followed by its own hash, which
-    it cannot forge: it is one whole value only if that hash comes out as the second item.
+    This looks at :func:`parse_sealed` twice, so on large tables pass a column that holds its result as ``sealed``.
     """
-    seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    sealed = F.filter(F.array(parsed), lambda items: F.try_variant_get(items, "$[1]", "bigint") == seal)
-    return F.try_variant_get(F.get(sealed, 0), "$[0]", "variant")
+    items = parse_sealed(text) if sealed is None else sealed
+    whole = F.try_variant_get(items, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(whole, F.try_variant_get(items, "$[0]", "variant"))
+
+
+def parse_sealed(text: Column | str) -> Column:
+    """A JSON list of the text and its own hash, which the text cannot forge.
+
+    Spark stops reading after the first complete value. The text is one whole value only if the hash comes out second.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
 def string_at(document: Column | str, path: str = "$") -> Column:

@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import any_of
-from cupel.functions.json_paths import allow_repeated_keys, integer_at, items_at, parse_document, string_at
+from cupel.functions.json_paths import (
+    allow_repeated_keys,
+    integer_at,
+    items_at,
+    parse_document,
+    parse_sealed,
+    string_at,
+)
 from cupel.operators.frames import computed_once
 
 LOG_SCHEMA = (
@@ -55,13 +62,14 @@ def decode(log: DataFrame, *event_types: str) -> DataFrame:
         "origin.flow_name AS table_name",
         "details",
     )
-    body = F.when(F.col("event_type").isin(*event_types), parse_document("details"))
+    sealed = computed_once(events, {"sealed": F.when(F.col("event_type").isin(*event_types), parse_sealed("details"))})
+    parsed = computed_once(sealed, {"body": parse_document("details", "sealed")})
     reported = {}
     for event_type in event_types:
         applies = F.col("event_type") == event_type
         for name, (read, path) in _FIELDS[event_type].items():
             reported[name] = F.when(applies, read("body", f"$.{event_type}.{path}"))
-    return computed_once(events, {"body": body}).withColumns(reported).drop("details", "body")
+    return parsed.withColumns(reported).drop("details", "sealed", "body")
 
 
 def events_of(log: DataFrame, event_type: str) -> DataFrame:
