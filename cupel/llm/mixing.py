@@ -1,8 +1,9 @@
 """Mixing sources to target weights by Poisson replication. Only built-in functions are used.
 
 A source's repetition rate is its target size over its present size. Every document is repeated a Poisson-distributed
-number of times with that mean, so thinning and repeating are one step that needs no ranking within a source. The only
-shuffle of the texts is the final one, whose keys are random and hence never skewed by a large source.
+number of times with that mean, so thinning and repeating are one step that needs no ranking within a source. Rows that
+repeat both an id and a text are numbered first, so that each draws for itself. All other texts are shuffled only once,
+at the end, by random keys that no large source or group of copies can skew.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import unused_name
+from cupel.functions.columns import named, unused_name
 from cupel.llm.corpus import task_count, uniform, whole_text
 from cupel.llm.spans import let
-from cupel.operators.frames import computed_once
+from cupel.operators.frames import computed_once, union_all
 from cupel.operators.joins import lookup_join
-from cupel.sources.scratch import materialize
+from cupel.operators.windows import with_places
+from cupel.sources.scratch import materialize, store
 
 # A Poisson variable is further than this many standard deviations, plus as many units, from its mean less than
 # once in 10^15 draws, which is below the resolution of the uniform numbers.
@@ -62,35 +64,55 @@ def mix_sources(
     """The documents, each repeated for its ``source`` as in :func:`repetition_rates`, in one random order.
 
     ``with_details`` adds the number of the ``copy``, from 0, and the source's ``rate`` and ``target_share``. Counts and
-    order depend only on the seed, the ids and the texts; rows that agree in both id and text draw the same count. Where
-    a rate exceeds ``copies_per_task``, a document's copies are made by several tasks.
+    order depend on the seed and the rows, not on their partitioning. Every row draws its own count, even if it is
+    repeated or has no id. Where a rate exceeds ``copies_per_task``, a document's copies are made by several tasks.
     """
     details = {name: unused_name(f"_{name}", docs.columns) for name in ("copy", "rate", "target_share")}
-    helpers = [unused_name(name, docs.columns) for name in ("_source", "_cumulative", "_count", "_first", "_place")]
-    (copy, rate, share), (key, cumulative, count, first, place) = details.values(), helpers
+    helpers = [unused_name(name, docs.columns) for name in ("_source", "_cumulative", "_count", "_first", "_repeat")]
+    (copy, rate, share), (key, cumulative, count, first, repeat) = details.values(), helpers
+    place = unused_name("_place", docs.columns)
     rates = repetition_rates(docs, weights, default_weight=default_weight, epochs=epochs).where("rate > 0")
     mix_size, top_rate = rates.agg(F.sum(F.col("size") * F.col("rate")), F.max("rate")).first()
     partitions = task_count(docs.sparkSession, mix_size or 0, partition_bytes)
 
     source_key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))
     tables = rates.select(source_key, "rate", "target_share", _cumulative(F.col("rate")))
-    planned = lookup_join(docs.withColumn(key, source_key), tables.toDF(key, rate, share, cumulative), [key], "inner")
-    draw = uniform(F.lit(seed), "doc_id", whole_text())
+    keyed = _with_repeats(docs, repeat).withColumn(key, source_key)
+    planned = lookup_join(keyed, tables.toDF(key, rate, share, cumulative), [key], "inner")
+    seeds = (F.lit(seed), "doc_id", whole_text(), repeat)
+    draw = uniform(*seeds)
     inverted = _least_count(F.col(rate)) + let(draw, lambda drawn: F.size(F.filter(cumulative, lambda p: p <= drawn)))
     counted = computed_once(planned, {count: inverted}).where(F.col(count) > 0)
 
     lots = counted.withColumn(first, F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(copies_per_task))))
     if (top_rate or 0) > copies_per_task:
-        lots = lots.repartition(partitions, F.xxhash64("doc_id", "text", first))
+        lots = lots.repartition(partitions, F.xxhash64(*seeds, first))
     last = F.least(F.col(first) + copies_per_task, F.col(count)) - 1
-    copies = lots.withColumn(copy, F.explode(F.sequence(first, last))).drop(*helpers)
-    placed = copies.withColumn(place, uniform(F.lit(seed), "doc_id", whole_text(), copy))
+    copies = lots.withColumn(copy, F.explode(F.sequence(first, last)))
+    placed = copies.withColumn(place, uniform(*seeds, copy)).drop(*helpers)
     # The places are uniform, so their ranges are known without the sampling pass that a global sort would make.
     dealt = placed.repartitionById(partitions, (F.col(place) * partitions).cast("int")).sortWithinPartitions(place)
     added = {name: F.col(helper) for name, helper in details.items() if with_details}
     return dealt.withColumns(added).drop(place, *details.values())
 
 
+def _with_repeats(docs: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, which tells apart the rows that agree in id and text: null for the first, then "2", "3" and so on.
+
+    Only hashes are counted to find them, and a large group is numbered by several tasks.
+    """
+    identity = F.xxhash64("doc_id", whole_text()).alias("identity")
+    repeated = store(docs.groupBy(identity).count().where("count > 1").drop("count"))
+    if not repeated.rows:
+        return docs.withColumn(name, F.lit(None).cast("string"))
+    rows = docs.select(identity, F.struct(*map(named, docs.columns)).alias("row"))
+    single, several = (lookup_join(rows, repeated, ["identity"], how) for how in ("left_anti", "left_semi"))
+    # The turn decides only between rows that are equal in all their values.
+    order = {"values": F.xxhash64(F.to_json("row")), "turn": F.monotonically_increasing_id()}
+    numbered = with_places(several.withColumns(order), ["identity"], list(order)).select("row", "place")
+    return union_all([single, numbered]).select("row.*", F.nullif("place", F.lit(1)).cast("string").alias(name))
+
+
 def _reach(rate: Column) -> Column:
     return _SPREAD * (F.sqrt(rate) + 1)
 

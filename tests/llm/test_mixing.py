@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cupel.llm.corpus import uniform, whole_text
 from cupel.llm.mixing import mix_sources, repetition_rates
+from cupel.session import SLICE_ROWS
 from tests.comparing import assert_rows
-from tests.helpers import plan_of
+from tests.helpers import plan_of, settings
 from tests.llm.documents import frame, with_odd_rows
 
 
@@ -54,6 +55,21 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(docs):
     assert order(docs.repartition(5), partition_bytes=100) == order(docs) != order(docs, seed=1)
 
 
+def test_a_mass_of_repeated_rows_reaches_its_weight_and_is_spread_over_all_partitions(spark):
+    rows = [(None, "123456789", "mirror")] * 1000 + [(doc_id, "123456789", "web") for doc_id in range(2000)]
+    docs = frame(spark, rows, "source")
+
+    def mix(some):
+        mixed = mix_sources(some, {"mirror": 1, "web": 1}, partition_bytes=3000)
+        return mixed.select("doc_id", "source", F.spark_partition_id().alias("part")).collect()
+
+    mixed = mix(docs)
+    assert Counter(row.source for row in mixed) == pytest.approx({"mirror": 1500, "web": 1500}, rel=0.1)
+    assert max(Counter(row.part for row in mixed if row.source == "mirror").values()) < 250
+    with settings(spark, {SLICE_ROWS: "100"}):
+        assert mix(docs.repartition(5)) == mixed
+
+
 def test_odd_rows_are_repeated_with_all_their_columns(spark, strained):
     rows = with_odd_rows([])
     docs = frame(spark, [(*row, None) for row in rows], "source")
