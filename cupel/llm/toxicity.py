@@ -83,7 +83,7 @@ class ToxicityModel:
         flat = np.concatenate(examples)
         evidence = [self.doc_ids.take(flat), self.toxic[flat], np.concatenate(cosines)]
         fields = {
-            "score": _sigmoid(self.slope * np.array(votes) + self.intercept),
+            "score": np.where(counted.sizes > 0, _sigmoid(self.slope * np.array(votes) + self.intercept), 0.0),
             "cues": lists(self.cues.take(counted.terms[counted.terms < len(self.cues)]), (counted.sizes - 1).clip(0)),
             "neighbours": lists(
                 pa.StructArray.from_arrays(evidence, ["doc_id", "toxic", "cosine"]), list(map(len, examples))
@@ -137,7 +137,7 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the struct ``toxicity``: a ``score`` from 0 to 1 and, as evidence, the text's ``cues`` and ``neighbours``.
 
-    It depends on the text alone. A text without words has no neighbours and the lowest score.
+    It depends on the text alone. A text without words has no neighbours and a score of 0, whatever the labels were.
     """
     return docs.withColumn("toxicity", _judged(docs.sparkSession, model))
 

@@ -1,6 +1,7 @@
 """Toxicity scores. The insults are made up for the test."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -87,3 +88,9 @@ def test_without_toxic_examples_everything_stays(spark, labels, usable):
     docs = frame(spark, ROWS[:20])
     model = fit_toxicity(docs, labels.where(usable))
     assert drop_toxic(docs, model).count() == 20 and score_toxicity(frame(spark, []), model).collect() == []
+
+
+def test_wordless_texts_stay_even_where_the_labels_make_every_other_text_toxic(spark, model):
+    docs = frame(spark, [(1, None), (2, ""), (3, " ?! "), (4, "harmless")])
+    kept = drop_toxic(docs, replace(model, slope=0.0, intercept=5.0))
+    assert_rows(ids_and_texts(kept, docs), [(1, None), (2, ""), (3, " ?! ")])
