@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import seconds_between
 from cupel.operators.joins import lookup_join
-from cupel.plans.run_trends import SERIES, completed_updates
+from cupel.plans.run_trends import SERIES, completed_updates, join_updates
 from cupel.sources.event_log import FLOW_PROGRESS, UPDATE_KEY, events_of
 from cupel.sources.scratch import materialize, store
 
@@ -42,7 +42,7 @@ def duration_fit(log: DataFrame, least_updates: int = 5) -> DataFrame:
     """Each completed update's duration beside the one that a straight line on input rows, per deployment, expects."""
     inputs = bronze_volumes(log).groupBy(*UPDATE_KEY).agg(F.sum("actual_rows").alias("input_rows"))
     duration = seconds_between(F.col("first_progress_at"), F.col("last_progress_at")).alias("duration_seconds")
-    runs = materialize(inputs.join(completed_updates(log).select(*UPDATE_KEY, duration), UPDATE_KEY))
+    runs = materialize(join_updates(inputs, completed_updates(log).select(*UPDATE_KEY, duration)))
     lines = runs.groupBy("deployment").agg(
         F.expr(f"count(*) >= {least_updates} AND min(input_rows) < max(input_rows) AS can_fit"),
         F.regr_slope("duration_seconds", "input_rows").alias("slope"),
@@ -59,17 +59,13 @@ def duration_fit(log: DataFrame, least_updates: int = 5) -> DataFrame:
 def volume_forecast(log: DataFrame, held_out_days: int = 14, least_runs: int = 7) -> DataFrame:
     """The bronze volumes of the log's last days, each beside the ``predicted_rows`` learned from the time before."""
     cutoff = log.agg(F.max("event_time")).scalar() - F.make_dt_interval(F.lit(held_out_days))
-    observed = (
-        bronze_volumes(log)
-        .join(completed_updates(log), UPDATE_KEY)
-        .select(
-            *UPDATE_KEY,
-            "table_name",
-            "actual_rows",
-            (F.col("started_at") < cutoff).alias("training"),
-            (seconds_between(cutoff, F.col("started_at")) / 86_400).alias("day"),
-            F.weekday(F.col("started_at").cast("date")).alias("weekday"),
-        )
+    observed = join_updates(bronze_volumes(log), completed_updates(log)).select(
+        *UPDATE_KEY,
+        "table_name",
+        "actual_rows",
+        (F.col("started_at") < cutoff).alias("training"),
+        (seconds_between(cutoff, F.col("started_at")) / 86_400).alias("day"),
+        F.weekday(F.col("started_at").cast("date")).alias("weekday"),
     )
     runs = materialize(observed)
     predicted = predict_volumes(runs.where("training"), runs.where("NOT training"), least_runs)

@@ -47,11 +47,20 @@ def completed_updates(log: DataFrame) -> DataFrame:
     return updates.where("completed").drop("completed")
 
 
+def join_updates(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows that belong to one of the ``updates``, with that update's columns.
+
+    Both sides grow with the log, so they are shuffled. Spark estimates them from the log's compressed size, far too
+    low, and without the hint would collect one of them to broadcast it.
+    """
+    return rows.join(updates.hint("merge"), UPDATE_KEY)
+
+
 def volume_drift(log: DataFrame, tolerated_percent: int = 20) -> DataFrame:
     """Each table's row count in each completed update, against its count in the one before."""
     counts = counted_table_events(log).groupBy(*UPDATE_KEY, "table_name").agg(F.max("output_rows").alias("output_rows"))
     paired = with_neighbours(
-        counts.join(completed_updates(log).select(*UPDATE_KEY, "started_at"), UPDATE_KEY),
+        join_updates(counts, completed_updates(log).select(*UPDATE_KEY, "started_at")),
         SERIES,
         RUN_ORDER,
         lambda window: {"previous_rows": F.lag("output_rows").over(window)},
@@ -80,7 +89,7 @@ def pass_rates(log: DataFrame, runs: int = 7) -> DataFrame:
         trailing = _ratio(F.sum(passed).over(recent), F.sum(judged).over(recent))
         return {"pass_rate": _ratio(passed, judged), "trailing_pass_rate": trailing}
 
-    dated = counts.join(update_starts(log), UPDATE_KEY)
+    dated = join_updates(counts, update_starts(log))
     return with_neighbours(dated, [*SERIES, "rule_name"], RUN_ORDER, rates, before=runs - 1).drop("started_at")
 
 
@@ -95,7 +104,7 @@ def drop_spikes(log: DataFrame, factor: float = 3.0, runs: int = 10, least_runs:
         .where("drop_share IS NOT NULL")
     )
     with_past = with_neighbours(
-        shares.join(update_starts(log), UPDATE_KEY),
+        join_updates(shares, update_starts(log)),
         SERIES,
         RUN_ORDER,
         lambda window: {"past": F.sort_array(F.collect_list("drop_share").over(window.rowsBetween(-runs, -1)))},

@@ -85,6 +85,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def event_log(spark: SparkSession, folder: Path) -> Iterator[Path]:
+    """The file that holds Spark's event log of a block, once the block has ended."""
+    folder.mkdir()
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield folder / "events"
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+
+
 def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict[str, Future]:
     """For a fixture: run a check for the ``name`` of every selected test that uses it, several at a time.
 

@@ -1,7 +1,6 @@
 """A small batch costs the same however much state there is, as Spark's event log counts rows."""
 
 import json
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from cupel.plans.retail import CHANGE_SCHEMA, CITY_HISTORY, CUSTOMER_CHANGE_JOB
 from cupel.plans.run_watch import FailureAlerts, StalledUpdates
 from cupel.sources.declared_csv import stream_csv
 from cupel.sources.tables import Namespace
+from tests.helpers import event_log
 
 
 def as_orders(changes):
@@ -36,25 +36,6 @@ JOBS = {
 }
 
 
-@contextmanager
-def event_log(spark, folder):
-    folder.mkdir()
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
-    )
-    listener.start()
-    context.listenerBus().waitUntilEmpty()
-    context.addSparkListener(listener)
-    try:
-        yield folder / "events"
-    finally:
-        context.listenerBus().waitUntilEmpty()
-        context.removeSparkListener(listener)
-        listener.stop()
-
-
 def rows_moved(spark, root, job, keys):
     """The rows that a batch of three events reads, shuffles and writes on top of so many keys."""
     namespace = Namespace(spark, root / "dev", listed=False)
