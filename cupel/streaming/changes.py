@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,7 @@ from cupel.operators.changes import IS_DELETED, ChangeFeed, compact, stays, step
 from cupel.operators.frames import union_all
 from cupel.operators.joins import lookup_join
 from cupel.sources.declared_csv import CsvOptions, stream_csv
-from cupel.sources.scratch import Stored, materialize, store
+from cupel.sources.scratch import materialize, store
 from cupel.sources.tables import Derived, Namespace, Table, TableVersion, file_stream
 from cupel.streaming.runner import append_stream, drain
 from cupel.streaming.state import KeyedTable, MergedTable, key_ranges
@@ -120,7 +120,7 @@ class TrackedHistory:
 
     A late event can split, extend or join stored ranges, so the counting events are kept too. A batch recomputes
     only the keys that it touches, and those only from its earliest event onwards. Both tables are stored in key order,
-    so it also reads only the pages around those keys.
+    so a batch of a few keys also reads only the pages around them.
     """
 
     name: str
@@ -140,17 +140,20 @@ class TrackedHistory:
         inputs = namespace.table(f"{self.name}_inputs")
         counting = MergedTable(inputs, partial(steps, feed=self.feed), [*keys, sequence])
         counting.add(events, batch)
-        earliest = store(counting.added_by(batch).groupBy(*keys).agg(F.min(sequence).alias("_since")))
-        nearby = key_ranges(earliest, keys[0])
-        tail = counting.read(
-            lambda rows: lookup_join(rows.where(nearby), earliest, keys, "inner").where(f"{sequence} >= _since")
-        )
-
         ranges = self._ranges(namespace)
         if not ranges.table.exists():
-            ranges.write(stays(tail, self.feed, self.tracked), batch)
+            ranges.write(stays(counting.read(), self.feed, self.tracked), batch)
             return
-        outdated = self._outdated(ranges, earliest, nearby)
+
+        earliest = store(counting.added_by(batch).groupBy(*keys).agg(F.min(sequence).alias("_since")))
+        nearby = key_ranges(earliest, keys[0])
+
+        def touched(rows: DataFrame) -> DataFrame:
+            """The rows of the batch's keys, each with its key's earliest new event, ``_since``."""
+            return lookup_join(rows.where(nearby), earliest, keys, "inner")
+
+        tail = counting.read(lambda rows: touched(rows).where(f"{sequence} >= _since"))
+        outdated = materialize(ranges.read(touched).where("end_sequence IS NULL OR end_sequence >= _since"))
         # The range that was open when the tail begins stands in for all events before it.
         open_before = outdated.where("start_sequence < _since").select(
             *keys, F.col("start_sequence").alias(sequence), F.lit(False).alias(IS_DELETED), *self.tracked
@@ -159,12 +162,6 @@ class TrackedHistory:
         withdrawn = outdated.select(*ranges.keys, F.lit(True).alias("_withdrawn"))
         ranges.write(union_all([recomputed, withdrawn]), batch, delete_when="_withdrawn")
 
-    def _outdated(self, ranges: KeyedTable, earliest: Stored, nearby: Column) -> DataFrame:
-        """The stored ranges that had not ended before their key's earliest new event, ``_since``."""
-        touched = ranges.read(lambda rows: lookup_join(rows.where(nearby), earliest, self.feed.keys, "left_semi"))
-        dated = lookup_join(touched, earliest, self.feed.keys, "inner")
-        return materialize(dated.where("end_sequence IS NULL OR end_sequence >= _since"))
-
     def _ranges(self, namespace: Namespace) -> KeyedTable:
         table = namespace.table(f"{self.name}_state")
         return KeyedTable(table, [*self.feed.keys, "start_sequence"], [*self.tracked, "end_sequence"], ordered=True)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import any_of, total
-from cupel.operators.clustering import equal_groups
 from cupel.operators.frames import greatest_per
 from cupel.sources.scratch import Stored, materialize
 from cupel.sources.tables import Table
@@ -96,12 +95,17 @@ class KeyedTable:
         self._writes.append(rows.withColumns(marks).select(*self.keys, *marks, *self.values), batch)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
-        """The present rows; ``narrow`` is as in :meth:`MergedTable.read`."""
-        return self._writes.read(narrow).where("_live").select(*self.keys, *self.values)
+        """The present rows. ``narrow`` is as in :meth:`MergedTable.read`, and the columns that it adds are kept."""
+        rows = self._writes.read(narrow).where("_live")
+        return rows.select(*self.keys, *self._carried(rows))
+
+    def _carried(self, rows: DataFrame) -> list[str]:
+        stored = (*self.keys, "_written_by", "_live", *self.values)
+        return [*self.values, *(name for name in rows.columns if name not in stored)]
 
     def _last_writes(self, rows: DataFrame) -> DataFrame:
         """This always sees all writes of a key, so a delete can be forgotten along with what it deleted."""
-        return greatest_per(rows, self.keys, ["_written_by", "_live", *self.values]).where("_live")
+        return greatest_per(rows, self.keys, ["_written_by", "_live", *self._carried(rows)]).where("_live")
 
 
 class FirstSightings:
@@ -129,12 +133,12 @@ class FirstSightings:
 
 
 def key_ranges(keys: Stored, key: str) -> Column:
-    """A condition that Parquet can skip pages by and that all these keys meet. A few keys get a range each."""
-    if keys.rows <= _KEY_RANGES:
-        ranges = keys.frame.select(key, key)
-    else:
-        parts = equal_groups(keys.frame.select(key).distinct(), [key], _KEY_RANGES, "_range")
-        ranges = parts.groupBy("_range").agg(F.min(key), F.max(key)).drop("_range")
+    """A condition that Parquet can skip pages by and that all these keys meet.
+
+    A few keys get a range each. Many share one: they leave few pages to skip, and testing a row against a long list
+    of ranges costs far more than reading it.
+    """
+    ranges = keys.frame.select(key, key) if keys.rows <= _KEY_RANGES else keys.frame.agg(F.min(key), F.max(key))
     return any_of(F.col(key).between(least, greatest) for least, greatest in ranges.collect())
 
 

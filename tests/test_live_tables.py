@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 
 from cupel.errors import FatalRows
-from cupel.operators.changes import stays, steps
+from cupel.operators.changes import stays, steps, usable_events
 from cupel.operators.rules import rule_counts
 from cupel.plans.live_tables import CurrentOrders, DailyTotals, LiveSummary
 from cupel.plans.retail import CITY_HISTORY, CUSTOMER_CHANGES, ORDERS
@@ -84,6 +84,21 @@ def test_late_events_split_extend_and_join_stored_stays(spark, namespace, odd_di
     assert_rows(CITY_HISTORY.read(namespace), stays(counting, CUSTOMER_CHANGES, ["city"]).collect())
 
 
+def test_late_events_of_many_customers_give_the_stays_of_the_whole_feed(spark, namespace, tmp_path):
+    feed = spark.range(6000).selectExpr(
+        "pmod(id, 600) * 7 AS customer_id",
+        "string(pmod(hash(id, 1), 3)) AS customer_name",
+        "string(nullif(pmod(hash(id, 2), 3), 0)) AS city",
+        "'' AS customer_email",
+        "if(pmod(hash(id, 3), 8) = 0, 'DELETE', 'UPDATE') AS change_type",
+        "bigint(pmod(hash(id, 4), 12)) AS sequence_num",
+    )
+    for stream in in_waves(feed, tmp_path / "changes", 3):
+        CITY_HISTORY.update(stream, namespace)
+    counting = steps(usable_events(feed, CUSTOMER_CHANGES), CUSTOMER_CHANGES)
+    assert_rows(CITY_HISTORY.read(namespace), stays(counting, CUSTOMER_CHANGES, ["city"]).collect())
+
+
 def test_the_last_landed_record_wins_whenever_it_is_processed(namespace, tmp_path, despite_stops):
     folder, orders = tmp_path / "landing", CurrentOrders(namespace)
     for day, records in {2: ["O1,,1,", "O1,,2,"], 1: ["O1,C1,9,", "o1,C1,9,"], 3: ["O1,C1,pending,"]}.items():

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from cupel.errors import FullRefreshRequired, MissingTable
 from cupel.sources.scratch import scratch_scope, shared_folder, store
 from cupel.streaming import state
-from cupel.streaming.state import FirstSightings, KeyedTable, MergedTable, sums_by
+from cupel.streaming.state import FirstSightings, KeyedTable, MergedTable, key_ranges, sums_by
 from tests.comparing import assert_rows
 from tests.helpers import plan_of
 
@@ -108,6 +108,23 @@ def test_a_keyed_table_upserts_deletes_and_revives(spark, namespace):
     assert_rows(table.read(), [(1, "a"), (3, "b")])
 
 
+def test_a_keyed_table_keeps_the_columns_that_narrowing_adds(spark, namespace):
+    table = KeyedTable(namespace.table("keyed"), ["key"], ["value"])
+    wanted = spark.sql("VALUES (1, 'note') AS t(key, added)")
+    for batch, value in enumerate("za"):
+        table.write(spark.sql(f"VALUES (1, '{value}'), (2, '{value}') AS t(key, value)"), str(batch))
+        assert_rows(table.read(lambda rows: rows.join(wanted, "key")), [(1, value, "note")])
+
+
+@pytest.mark.parametrize(("step", "ranges", "passing"), [(1000, 4, 4), (3, 1, 3001)], ids=["few", "many"])
+def test_a_few_keys_get_a_range_each_and_many_share_one(spark, step, ranges, passing):
+    keys = spark.range(100, 3101, step)
+    nearby = key_ranges(store(keys), "id")
+    assert keys.where(~nearby).isEmpty()
+    assert spark.range(5000).where(nearby).count() == passing
+    assert str(nearby).count(">=") == ranges
+
+
 def test_first_sightings_are_the_same_when_a_batch_comes_again(spark, namespace):
     seen = FirstSightings(namespace.table("seen"), "id")
     assert_rows(seen.admit(spark.range(3).union(spark.range(3)), "1"), [(0,), (1,), (2,)])
