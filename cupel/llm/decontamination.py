@@ -22,7 +22,8 @@ from cupel.operators.joins import lookup_join
 from cupel.session import broadcast_bytes
 from cupel.sources.scratch import BYTES_PER_VALUE, Stored, store
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one: Java looks single characters up in a table, but tries ranges in turn, which is many times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 

@@ -1,5 +1,7 @@
 """Benchmark decontamination."""
 
+import re
+
 import pytest
 
 from cupel.llm.decontamination import contamination, cut_contaminated, drop_contaminated
@@ -61,6 +63,16 @@ def test_hits_equal_those_of_a_plain_search(spark, benchmark, limits):
     assert "Python" not in plan_of(found)
 
 
+def test_every_character_is_classed_rightly_without_slow_ranges(spark, benchmark):
+    # Made up for the test: one character of every kind, control characters too, between the words of an item.
+    rows = [(code, f"AGAIN{chr(code)}again") for code in (*range(0x180), 0x2028, 0x212A, 0x1F600)]
+    found = contamination(frame(spark, rows), benchmark).select("doc_id", "n_words", "n_hit", "items")
+    assert_rows(found, [(doc_id, *by_brute_force(text)) for doc_id, text in rows])
+    classes = re.findall(r"\[\^(.+?)\]\+", plan_of(found))
+    assert classes
+    assert not any("-" in members for members in classes)
+
+
 def test_only_clean_documents_stay(spark, benchmark):
     docs = frame(spark, ROWS)
     clean = [row for row in ROWS if not by_brute_force(row[1])[1]]
